@@ -57,10 +57,15 @@ def municipality_provider_counts(linked: DataFrame, uncovered: DataFrame) -> Dat
     uncovered registry row with 0.
     """
     per_pop = linked.groupBy(*PLACE_KEYS, "Poblacion").agg(F.count("*").alias("_c"))
+    return municipality_rows(per_pop, uncovered)
+
+
+def municipality_rows(per_pop: DataFrame, uncovered: DataFrame) -> DataFrame:
+    """Municipality rows from site counts per place keys and population (``_c``)."""
     # Groups of this window are one municipality's few population values.
     w = Window.partitionBy(*PLACE_KEYS)
     covered = per_pop.select(*PLACE_KEYS, "Poblacion",
-                             F.sum("_c").over(w).alias("Prestadores"))
+                             F.sum("_c").over(w).cast("bigint").alias("Prestadores"))
     zeros = uncovered.select(
         "Region", F.col("Departamento").alias("depa_nombre"),
         F.col("Municipio").alias("muni_nombre"), "Depmun", "Poblacion",

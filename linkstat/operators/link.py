@@ -263,7 +263,8 @@ def attach_dimension(resolution: DataFrame, dim: DataFrame,
 
 def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
                  mun: str = "muni_nombre", entity: str = "nits_nit",
-                 exact: bool = True, resolution: DataFrame | None = None) -> DataFrame:
+                 exact: bool = True, resolution: DataFrame | None = None,
+                 count_entities: bool = True) -> DataFrame:
     """Link every fact row to the dimension and count rows per entity.
 
     Output: the fact columns (names replaced by the resolved names), the
@@ -285,6 +286,8 @@ def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
         *[F.col("to_dep").alias(c) if c == dep else F.col("to_mun").alias(c) if c == mun
           else F.col(c) for c in fact_cols],
         *DIMENSION_ATTRIBUTES, "tCruce")
+    if not count_entities:
+        return linked
     counts = linked.groupBy(F.col(entity).alias("_e")).agg(F.count("*").alias("no_sedes"))
     return (linked.join(counts, F.col(entity).eqNullSafe(F.col("_e")), "inner")
             .drop("_e"))

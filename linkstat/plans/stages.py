@@ -29,6 +29,8 @@ _INPUTS = {
     "linked_base": ["municipios", "prestadores"],
     "municipality_table": ["municipios", "prestadores"],
     "municipality_segments": ["municipios", "prestadores"],
+    "provider_file_rows": ["archivo_prestadores"],
+    "linked_delivered_files": ["archivo_prestadores", "municipios"],
 }
 
 
