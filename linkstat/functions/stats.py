@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ERF = F.lit("org.apache.commons.math3.special.Erf")
+_ERF_CLASS = "org.apache.commons.math3.special.Erf"
 
 
 def _col(c: Column | str | float) -> Column:
@@ -27,16 +27,16 @@ def _col(c: Column | str | float) -> Column:
 def normal_quantile(p: Column | str | float) -> Column:
     """Inverse standard normal CDF: ``sqrt(2) * erfInv(2p - 1)``."""
     x = 2.0 * _col(p) - 1.0
-    return math.sqrt(2.0) * F.reflect(_ERF, F.lit("erfInv"), x.cast("double")).cast("double")
+    return math.sqrt(2.0) * F.reflect(F.lit(_ERF_CLASS), F.lit("erfInv"), x.cast("double")).cast("double")
 
 
 def normal_cdf(z: Column | str | float) -> Column:
     """Standard normal CDF ``Φ(z) = erfc(-z / sqrt 2) / 2``."""
     x = -_col(z) / math.sqrt(2.0)
-    return 0.5 * F.reflect(_ERF, F.lit("erfc"), x.cast("double")).cast("double")
+    return 0.5 * F.reflect(F.lit(_ERF_CLASS), F.lit("erfc"), x.cast("double")).cast("double")
 
 
 def upper_tail(z: Column | str | float) -> Column:
     """``1 - Φ(z)`` computed without cancellation: ``erfc(z / sqrt 2) / 2``."""
     x = _col(z) / math.sqrt(2.0)
-    return 0.5 * F.reflect(_ERF, F.lit("erfc"), x.cast("double")).cast("double")
+    return 0.5 * F.reflect(F.lit(_ERF_CLASS), F.lit("erfc"), x.cast("double")).cast("double")
