@@ -148,8 +148,10 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     ``left`` has distinct non-null ``l_dep, l_mun``; ``right`` has distinct
     non-null ``r_dep, r_mun`` and the tie-break key ``r_key``.  Returns
     ``l_dep, l_mun, r_dep, r_mun, score`` with one row per fact pair.  With
-    ``exact=False`` only stage one runs (pairs without a candidate take the
-    overall tie-break winner), which is cheaper and nearly always exact.
+    ``exact=False`` stage two skips the department-character candidates --
+    the one step whose cost can approach all pairs for a badly mangled
+    name -- so such a pair may get a near-best choice; every returned
+    score is still the pair's true score.
     """
     R = _right_side(right)
     L = _left_side(left)
@@ -159,10 +161,6 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
 
     first = _best(_candidates(_prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)),
                               mun_index))
-    if not exact:
-        rest = L.join(first, ["l_dep", "l_mun"], "left_anti")
-        return _finish(first.unionByName(_fallback_best(rest, right)))
-
     # Stage one is read twice below; a reliable checkpoint keeps it from
     # being recomputed and survives executor loss.
     first = first.checkpoint()
@@ -174,19 +172,16 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
                    F.greatest(1.0 - 2.0 * (F.col("best.score") + TIE_SLACK), F.lit(0.0)),
                    F.lit(0.0)))
                .drop("best"))
-    mun_cands = _candidates(_prefix_tokens(pending, freq, "ls_mun", F.col("tau")), mun_index)
-    wide = pending.filter(F.col("tau") <= 0.0)
-    dep_cands = _candidates(
-        wide.select("*", F.explode("ls_dep").alias("ch")), _inverted(R, "rs_dep"))
-    second = _best(mun_cands.unionByName(dep_cands))
+    cands = _candidates(_prefix_tokens(pending, freq, "ls_mun", F.col("tau")), mun_index)
+    if exact:
+        wide = pending.filter(F.col("tau") <= 0.0)
+        cands = cands.unionByName(_candidates(
+            wide.select("*", F.explode("ls_dep").alias("ch")), _inverted(R, "rs_dep")))
+    second = _best(cands)
     orphans = pending.join(second, ["l_dep", "l_mun"], "left_anti")
     return _finish(settled.unionByName(second).unionByName(_fallback_best(orphans, right)))
 
 
-# ---------------------------------------------------------------------------
-# Linkage of facts to the dimension
-# ---------------------------------------------------------------------------
-
 def dimension_pairs(dim: DataFrame, dep: str = "Departamento", mun: str = "Municipio",
                     key: str = "Depmun") -> DataFrame:
     """Distinct non-null name pairs of the dimension with their smallest key."""
