@@ -92,18 +92,33 @@ def _best(candidates: DataFrame) -> DataFrame:
     return scored.groupBy("l_dep", "l_mun").agg(F.min("best").alias("best"))
 
 
-def _prefix_tokens(left: DataFrame, freq: DataFrame, set_col: str, tau: Column) -> DataFrame:
-    """Explode each fact pair's rarest characters: the prefix for similarity ``tau``."""
+def _prefix_len(set_col: str, tau: Column) -> Column:
+    """Length of the prefix that must share a character with any set of similarity >= tau."""
     size = F.size(set_col)
     need = F.greatest(F.ceil(tau * size - TIE_SLACK), F.lit(0))
-    prefix_len = F.least(size - need + 1, size)
-    tokens = (left.select("*", F.explode(set_col).alias("ch"))
-              .join(F.broadcast(freq), "ch", "left")
-              .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("l_dep", "l_mun")
-                  .orderBy(F.coalesce("freq", F.lit(0)), "ch")))
-              .filter(F.col("_rank") <= prefix_len))
-    return tokens.drop("_rank", "freq")
+    return F.least(size - need + 1, size)
+
+
+def _ranked_tokens(left: DataFrame, freq: DataFrame, set_col: str) -> DataFrame:
+    """Each fact pair's characters ranked rarest first (``_rank``).
+
+    Characters that no dimension name holds can never produce a candidate,
+    so they rank last; the order is otherwise by dimension frequency.  The
+    frequency table has one row per distinct character (bounded by the
+    alphabet), so it is broadcast.
+    """
+    return (left.select("*", F.explode(set_col).alias("ch"))
+            .join(F.broadcast(freq), "ch", "left")
+            .withColumn("_rank", F.row_number().over(
+                Window.partitionBy("l_dep", "l_mun")
+                .orderBy(F.col("freq").isNull(), F.col("freq"), F.col("ch"))))
+            .drop("freq"))
+
+
+def _prefix_tokens(left: DataFrame, freq: DataFrame, set_col: str, tau: Column) -> DataFrame:
+    """Explode each fact pair's rarest characters: the prefix for similarity ``tau``."""
+    tokens = _ranked_tokens(left, freq, set_col)
+    return tokens.filter(F.col("_rank") <= _prefix_len(set_col, tau)).drop("_rank")
 
 
 def _inverted(right: DataFrame, set_col: str) -> DataFrame:
@@ -148,38 +163,147 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     ``left`` has distinct non-null ``l_dep, l_mun``; ``right`` has distinct
     non-null ``r_dep, r_mun`` and the tie-break key ``r_key``.  Returns
     ``l_dep, l_mun, r_dep, r_mun, score`` with one row per fact pair.  With
-    ``exact=False`` stage two skips the department-character candidates --
-    the one step whose cost can approach all pairs for a badly mangled
-    name -- so such a pair may get a near-best choice; every returned
-    score is still the pair's true score.
+    ``exact=False`` the final stage skips candidates that share no
+    municipality character -- the one step whose cost can approach a whole
+    department per badly mangled name -- so such a pair may get a near-best
+    choice; every returned score is still the pair's true score.
     """
-    R = _right_side(right)
-    L = _left_side(left)
+    # Both sides are read by several joins below; checkpointing them keeps
+    # the planner from re-deriving them (and their upstream joins) each time.
+    R = _right_side(right).checkpoint()
+    L = _left_side(left).checkpoint()
     freq = (R.select(F.explode("rs_mun").alias("ch")).groupBy("ch")
             .agg(F.count("*").alias("freq")))
     mun_index = _inverted(R, "rs_mun")
-
+    departments = _department_vocabulary(R)
+    if departments == []:
+        # No complete dimension pair: nothing can be chosen.
+        return L.select("l_dep", "l_mun", F.lit(None).cast("string").alias("r_dep"),
+                        F.lit(None).cast("string").alias("r_mun"),
+                        F.lit(None).cast("double").alias("score"))
+    if departments is None:
+        return _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact)
+
+    per_dep = _department_distances(L, departments)
+    ranked = _ranked_tokens(L.select("l_dep", "l_mun", "ls_mun"), freq, "ls_mun") \
+        .select("l_dep", "l_mun", "ch", "_rank").checkpoint()
+
+    # Seed: the prefix probe inside the nearest department(s) of each pair;
+    # a pair without a seed candidate scans its nearest departments whole.
+    w = Window.partitionBy("l_dep", "l_mun")
+    nearest = (per_dep.withColumn("_dmin", F.min("_d").over(w))
+               .filter(F.col("_d") <= F.col("_dmin") + TIE_SLACK)
+               .select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep"))
+    probe = (nearest.join(ranked, ["l_dep", "l_mun"])
+             .filter(F.col("_rank") <= _prefix_len("ls_mun", F.lit(first_similarity)))
+             .drop("_rank"))
+    seeded = _best(_probe_candidates(probe, mun_index)).checkpoint()
+    unseeded = nearest.join(seeded.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
+    whole = _best(_department_members(unseeded, R))
+    first = seeded.unionByName(whole).checkpoint()
+
+    # Exact pass: every pair that can beat the seed's score is a candidate.
+    bounds = first.select("l_dep", "l_mun", (F.col("best.score") + TIE_SLACK).alias("bound"))
+    final = _best(_department_candidates(per_dep, bounds, ranked, mun_index, R, exact))
+    missing = L.join(final, ["l_dep", "l_mun"], "left_anti")
+    return _finish(final.unionByName(_fallback_best(missing, right)))
+
+
+def _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact):
+    """Two-stage search used when the department vocabulary is too large to attach."""
     first = _best(_candidates(_prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)),
-                              mun_index))
-    # Stage one is read twice below; a reliable checkpoint keeps it from
-    # being recomputed and survives executor loss.
-    first = first.checkpoint()
+                              mun_index)).checkpoint()
     done_bound = (1.0 - first_similarity) / 2.0 - TIE_SLACK
     settled = first.filter(F.col("best.score") <= done_bound)
     pending = (L.join(settled.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
                .join(first, ["l_dep", "l_mun"], "left")
-               .withColumn("tau", F.coalesce(
-                   F.greatest(1.0 - 2.0 * (F.col("best.score") + TIE_SLACK), F.lit(0.0)),
-                   F.lit(0.0)))
+               # Without a candidate the bound is the largest possible score.
+               .withColumn("bound", F.coalesce(F.col("best.score"), F.lit(1.0)) + TIE_SLACK)
                .drop("best"))
+    second = _best(_wide_candidates(pending, freq, mun_index, R, exact))
+    orphans = pending.join(second, ["l_dep", "l_mun"], "left_anti")
+    return _finish(settled.unionByName(second).unionByName(_fallback_best(orphans, right)))
+
+
+# Largest department vocabulary that is attached to rows as a literal array.
+MAX_DEPARTMENTS = 5_000
+
+
+def _department_vocabulary(R: DataFrame) -> list[tuple[str, list[str]]] | None:
+    """Distinct dimension department names with their character sets, if few enough."""
+    rows = R.select("r_dep", "rs_dep").distinct().limit(MAX_DEPARTMENTS + 1).collect()
+    if len(rows) > MAX_DEPARTMENTS:
+        return None
+    return [(r["r_dep"], list(r["rs_dep"])) for r in rows]
+
+
+def _department_distances(L: DataFrame, departments) -> DataFrame:
+    """Each fact pair against every dimension department name: ``r_dep, _d``.
+
+    The vocabulary is a small, size-checked list attached as a literal array.
+    """
+    vocab = F.array(*[F.struct(F.lit(d).alias("d"),
+                               F.array(*[F.lit(c) for c in cs]).cast("array<string>")
+                               .alias("ds")) for d, cs in departments])
+    return (L.select("l_dep", "l_mun", "ls_dep", "ls_mun", F.explode(vocab).alias("_dv"))
+            .select("l_dep", "l_mun", "ls_dep", "ls_mun", F.col("_dv.d").alias("r_dep"),
+                    jaccard_distance("ls_dep", "_dv.ds").alias("_d")))
+
+
+_CANDIDATE_COLUMNS = ["l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "r_mun", "r_key",
+                      "rs_dep", "rs_mun"]
+
+
+def _probe_candidates(probe: DataFrame, mun_index: DataFrame) -> DataFrame:
+    """Dimension pairs of the probed department holding one of the probed characters."""
+    return probe.join(mun_index, ["r_dep", "ch"]).select(*_CANDIDATE_COLUMNS)
+
+
+def _department_members(rows: DataFrame, R: DataFrame) -> DataFrame:
+    """Every dimension pair of each row's department."""
+    return rows.select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep").join(R, "r_dep") \
+        .select(*_CANDIDATE_COLUMNS)
+
+
+def _department_candidates(per_dep: DataFrame, bounds: DataFrame, ranked: DataFrame,
+                           mun_index: DataFrame, R: DataFrame, exact: bool) -> DataFrame:
+    """Every pair that can score ``<= bound``, one department at a time.
+
+    A pair of department ``D`` can only score ``<= bound`` when its
+    municipality distance is at most ``t = 2 bound - D(a_dep, D)``.  A
+    department with ``t < 0`` is skipped; otherwise the municipality
+    prefix for similarity ``1 - t`` is probed against that department's
+    names only.  When ``t >= 1`` every name of the department qualifies.
+    """
+    limits = (per_dep.join(bounds, ["l_dep", "l_mun"])
+              .withColumn("_t", 2.0 * F.col("bound") - F.col("_d"))
+              .filter(F.col("_t") >= 0)
+              .select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "_t"))
+    narrow = limits.filter(F.col("_t") < 1.0)
+    probe = (narrow.join(ranked, ["l_dep", "l_mun"])
+             .filter(F.col("_rank") <= _prefix_len("ls_mun", 1.0 - F.col("_t")))
+             .select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "ch"))
+    cands = _probe_candidates(probe, mun_index)
+    if exact:
+        cands = cands.unionByName(_department_members(limits.filter(F.col("_t") >= 1.0), R))
+    return cands
+
+
+def _wide_candidates(pending: DataFrame, freq: DataFrame, mun_index: DataFrame, R: DataFrame,
+                     exact: bool) -> DataFrame:
+    """Stage two without a department vocabulary: one prefix for ``1 - 2 bound``.
+
+    When that similarity reaches 0, pairs sharing no municipality character
+    can still win through the department name, so candidates also come
+    from shared department characters.
+    """
+    pending = pending.withColumn("tau", F.greatest(1.0 - 2.0 * F.col("bound"), F.lit(0.0)))
     cands = _candidates(_prefix_tokens(pending, freq, "ls_mun", F.col("tau")), mun_index)
     if exact:
         wide = pending.filter(F.col("tau") <= 0.0)
         cands = cands.unionByName(_candidates(
             wide.select("*", F.explode("ls_dep").alias("ch")), _inverted(R, "rs_dep")))
-    second = _best(cands)
-    orphans = pending.join(second, ["l_dep", "l_mun"], "left_anti")
-    return _finish(settled.unionByName(second).unionByName(_fallback_best(orphans, right)))
+    return cands
 
 
 def dimension_pairs(dim: DataFrame, dep: str = "Departamento", mun: str = "Municipio",

@@ -159,3 +159,15 @@ def test_link_keeps_every_provider_row(spark, request, folder):
     assert linked.count() >= facts
     per_entity = linked.groupBy("nits_nit").agg(F.count("*").alias("c"), F.max("no_sedes").alias("s"))
     assert per_entity.filter("c != s").count() == 0
+
+
+def test_search_without_department_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(link, "MAX_DEPARTMENTS", 1)
+    rng = random.Random(11)
+
+    def word(n):
+        return "".join(rng.choice("abcdeñfgh ijk") for _ in range(n))
+    right = list({(word(4), word(6)): None for _ in range(40)})
+    right = [(d, m, f"{i:03d}") for i, (d, m) in enumerate(right)]
+    left = list({(word(rng.randint(1, 6)), word(rng.randint(1, 8))) for _ in range(40)})
+    _check_against_brute_force(spark, left, right)
