@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstat.functions.text import char_set, jaccard_distance
+from linkstat.sources.sinks import materialize
 
 # Slack added to a best score before deriving a search bound, so that
 # pairs tied with it after rounding to 12 places are always candidates.
@@ -168,10 +169,11 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     department per badly mangled name -- so such a pair may get a near-best
     choice; every returned score is still the pair's true score.
     """
-    # Both sides are read by several joins below; checkpointing them keeps
-    # the planner from re-deriving them (and their upstream joins) each time.
-    R = _right_side(right).checkpoint()
-    L = _left_side(left).checkpoint()
+    # Both sides are read by several joins below; writing them once keeps
+    # the planner from re-deriving them (and their upstream joins) each
+    # time, and a lost executor re-reads files instead of recomputing.
+    R = materialize(_right_side(right), "search_right")
+    L = materialize(_left_side(left), "search_left")
     freq = (R.select(F.explode("rs_mun").alias("ch")).groupBy("ch")
             .agg(F.count("*").alias("freq")))
     mun_index = _inverted(R, "rs_mun")
@@ -186,7 +188,8 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
 
     per_dep = _department_distances(L, departments)
     ranked = _ranked_tokens(L.select("l_dep", "l_mun", "ls_mun"), freq, "ls_mun") \
-        .select("l_dep", "l_mun", "ch", "_rank").checkpoint()
+        .select("l_dep", "l_mun", "ch", "_rank")
+    ranked = materialize(ranked, "search_tokens")
 
     # Seed: the prefix probe inside the nearest department(s) of each pair;
     # a pair without a seed candidate scans its nearest departments whole.
@@ -197,10 +200,10 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     probe = (nearest.join(ranked, ["l_dep", "l_mun"])
              .filter(F.col("_rank") <= _prefix_len("ls_mun", F.lit(first_similarity)))
              .drop("_rank"))
-    seeded = _best(_probe_candidates(probe, mun_index)).checkpoint()
+    seeded = materialize(_best(_probe_candidates(probe, mun_index)), "search_seeds")
     unseeded = nearest.join(seeded.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
     whole = _best(_department_members(unseeded, R))
-    first = seeded.unionByName(whole).checkpoint()
+    first = materialize(seeded.unionByName(whole), "search_bounds")
 
     # Exact pass: every pair that can beat the seed's score is a candidate.
     bounds = first.select("l_dep", "l_mun", (F.col("best.score") + TIE_SLACK).alias("bound"))
@@ -211,8 +214,8 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
 
 def _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact):
     """Two-stage search used when the department vocabulary is too large to attach."""
-    first = _best(_candidates(_prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)),
-                              mun_index)).checkpoint()
+    first = materialize(_best(_candidates(
+        _prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)), mun_index)), "search_first")
     done_bound = (1.0 - first_similarity) / 2.0 - TIE_SLACK
     settled = first.filter(F.col("best.score") <= done_bound)
     pending = (L.join(settled.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
@@ -407,6 +410,9 @@ def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
         *DIMENSION_ATTRIBUTES, "tCruce")
     if not count_entities:
         return linked
+    # The count and the rows both read the linked table; writing it once
+    # keeps the facts from being scanned and joined twice.
+    linked = materialize(linked, "linked_rows")
     counts = linked.groupBy(F.col(entity).alias("_e")).agg(F.count("*").alias("no_sedes"))
     return (linked.join(counts, F.col(entity).eqNullSafe(F.col("_e")), "inner")
             .drop("_e"))
