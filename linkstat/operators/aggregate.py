@@ -67,17 +67,49 @@ def category_count_map(c: str, keys: list[str]) -> Column:
                              F.array(*counts) if counts else F.array().cast("array<bigint>"))
 
 
-def row_count_within(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
+# A key holding more rows than this is joined through a broadcast of the
+# hot keys.  Their number is at most rows / HOT_KEY_ROWS, so the broadcast
+# side has a proven bound.
+HOT_KEY_ROWS = 1_000_000
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], renamed: list[str]):
+    cond = None
+    for k, r in zip(keys, renamed):
+        c = left[k].eqNullSafe(right[r])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def join_counts_back(df: DataFrame, counts: DataFrame, keys: list[str],
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join per-key counts (keys renamed ``_k0..``) back to the rows, hot keys apart.
+
+    Keys with more than ``hot_rows`` rows are few and are broadcast, so
+    their rows are never gathered into one shuffle partition; the other
+    keys join with an ordinary shuffle join.
+    """
+    renamed = [f"_k{i}" for i in range(len(keys))]
+    count_col = [c for c in counts.columns if c not in renamed][0]
+    hot = counts.filter(F.col(count_col) > hot_rows)
+    cold = counts.filter(F.col(count_col) <= hot_rows)
+    hot_b = F.broadcast(hot)
+    hot_rows_df = df.join(hot_b, _null_safe_on(df, hot_b, keys, renamed), "inner")
+    rest = df.join(F.broadcast(hot.select(*renamed)),
+                   _null_safe_on(df, hot.select(*renamed), keys, renamed), "left_anti")
+    cold_rows_df = rest.join(cold, _null_safe_on(rest, cold, keys, renamed), "inner")
+    return hot_rows_df.unionByName(cold_rows_df).drop(*renamed)
+
+
+def row_count_within(df: DataFrame, keys: list[str], name: str = "n",
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Attach to every row the number of rows sharing ``keys`` (nulls equal).
 
-    A grouped count joined back, rather than a window: the count is
-    combined map-side, so one hot key does not land whole in one task.
+    A grouped count (combined map-side) joined back, rather than a window
+    that would put a hot key's rows in one task; hot keys join through a
+    broadcast (see :func:`join_counts_back`).
     """
     renamed = [f"_k{i}" for i in range(len(keys))]
     counts = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
         F.count("*").alias(name))
-    cond = None
-    for k, r in zip(keys, renamed):
-        c = df[k].eqNullSafe(counts[r])
-        cond = c if cond is None else cond & c
-    return df.join(counts, cond, "inner").drop(*renamed)
+    return join_counts_back(df, counts, keys, hot_rows)

@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstat.functions.text import char_set, jaccard_distance
+from linkstat.operators.aggregate import HOT_KEY_ROWS, row_count_within
 from linkstat.sources.sinks import materialize
 
 # Slack added to a best score before deriving a search bound, so that
@@ -47,6 +48,9 @@ TIE_SLACK = 1e-9
 # Precision at which two scores count as tied.
 TIE_DIGITS = 12
 
+# Largest name-pair resolution joined to the facts by broadcast.
+MAX_BROADCAST_PAIRS = 2_000_000
+
 # Dimension attributes attached to each linked fact row.
 DIMENSION_ATTRIBUTES = ["Dep", "Depmun", "Superficie", "Poblacion", "Irural", "Region"]
 
@@ -386,7 +390,7 @@ def attach_dimension(resolution: DataFrame, dim: DataFrame,
 def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
                  mun: str = "muni_nombre", entity: str = "nits_nit",
                  exact: bool = True, resolution: DataFrame | None = None,
-                 count_entities: bool = True) -> DataFrame:
+                 count_entities: bool = True, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Link every fact row to the dimension and count rows per entity.
 
     Output: the fact columns (names replaced by the resolved names), the
@@ -394,13 +398,20 @@ def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
     ``entity`` (null is one group).  Only distinct name pairs are resolved;
     the facts are joined to the resolution once.  ``no_sedes`` is a grouped
     count joined back, so a hot entity value is combined map-side instead
-    of being gathered into one window partition.
+    of being gathered into one window partition, and entities with more
+    than ``hot_rows`` rows join through a broadcast.
     """
     if resolution is None:
         pairs = facts.select(dep, mun).distinct()
         resolution = resolve_pairs(pairs, dim, dep, mun, exact)
-    keyed = attach_dimension(resolution, dim).withColumnRenamed(dep, "_fd") \
-        .withColumnRenamed(mun, "_fm")
+    keyed = materialize(attach_dimension(resolution, dim).withColumnRenamed(dep, "_fd")
+                        .withColumnRenamed(mun, "_fm"), "keyed_resolution")
+    # One row per distinct name pair (and registry repeat): usually far
+    # smaller than the facts.  Broadcast it when its counted size allows, so
+    # a hot name pair never lands in one shuffle partition; otherwise the
+    # planner's shuffle join with adaptive skew splitting applies.
+    if keyed.count() <= MAX_BROADCAST_PAIRS:
+        keyed = F.broadcast(keyed)
     fact_cols = [c for c in facts.columns]
     cond = F.col(dep).eqNullSafe(F.col("_fd")) & F.col(mun).eqNullSafe(F.col("_fm"))
     joined = facts.join(keyed, cond, "inner")
@@ -413,9 +424,7 @@ def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
     # The count and the rows both read the linked table; writing it once
     # keeps the facts from being scanned and joined twice.
     linked = materialize(linked, "linked_rows")
-    counts = linked.groupBy(F.col(entity).alias("_e")).agg(F.count("*").alias("no_sedes"))
-    return (linked.join(counts, F.col(entity).eqNullSafe(F.col("_e")), "inner")
-            .drop("_e"))
+    return row_count_within(linked, [entity], "no_sedes", hot_rows)
 
 
 def uncovered_dimension(dim: DataFrame, resolution: DataFrame) -> DataFrame:

@@ -171,3 +171,11 @@ def test_search_without_department_vocabulary(spark, monkeypatch):
     right = [(d, m, f"{i:03d}") for i, (d, m) in enumerate(right)]
     left = list({(word(rng.randint(1, 6)), word(rng.randint(1, 8))) for _ in range(40)})
     _check_against_brute_force(spark, left, right)
+
+
+def test_hot_entities_give_the_same_counts(spark, small_registry):
+    dim, facts = small_registry
+    normal = {r["codigo_habilitacion"]: r["no_sedes"] for r in link.link_records(facts, dim).collect()}
+    split = {r["codigo_habilitacion"]: r["no_sedes"]
+             for r in link.link_records(facts, dim, hot_rows=1).collect()}
+    assert normal == split
