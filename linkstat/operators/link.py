@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstat.functions.text import char_set, jaccard_distance
-from linkstat.operators.aggregate import HOT_KEY_ROWS, row_count_within
+from linkstat.operators.aggregate import HOT_KEY_ROWS, join_counts_back
 from linkstat.sources.sinks import materialize
 
 # Slack added to a best score before deriving a search bound, so that
@@ -410,7 +410,8 @@ def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
     # smaller than the facts.  Broadcast it when its counted size allows, so
     # a hot name pair never lands in one shuffle partition; otherwise the
     # planner's shuffle join with adaptive skew splitting applies.
-    if keyed.count() <= MAX_BROADCAST_PAIRS:
+    broadcastable = keyed.count() <= MAX_BROADCAST_PAIRS
+    if broadcastable:
         keyed = F.broadcast(keyed)
     fact_cols = [c for c in facts.columns]
     cond = F.col(dep).eqNullSafe(F.col("_fd")) & F.col(mun).eqNullSafe(F.col("_fm"))
@@ -421,10 +422,16 @@ def link_records(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
         *DIMENSION_ATTRIBUTES, "tCruce")
     if not count_entities:
         return linked
-    # The count and the rows both read the linked table; writing it once
-    # keeps the facts from being scanned and joined twice.
-    linked = materialize(linked, "linked_rows")
-    return row_count_within(linked, [entity], "no_sedes", hot_rows)
+    # Linked rows per entity, counted from a pruned scan of the facts: each
+    # fact row yields as many linked rows as its pair has registry rows.
+    mult = keyed.groupBy("_fd", "_fm").agg(F.count("*").alias("_mult"))
+    fact_keys = facts.select(dep, mun, entity)
+    counts = (fact_keys.join(F.broadcast(mult) if broadcastable else mult,
+                             F.col(dep).eqNullSafe(F.col("_fd"))
+                             & F.col(mun).eqNullSafe(F.col("_fm")), "inner")
+              .groupBy(F.col(entity).alias("_k0"))
+              .agg(F.sum("_mult").cast("bigint").alias("no_sedes")))
+    return join_counts_back(linked, counts, [entity], hot_rows)
 
 
 def uncovered_dimension(dim: DataFrame, resolution: DataFrame) -> DataFrame:
