@@ -143,3 +143,26 @@ def test_plans_have_no_python_evaluation(spark, sf001, capsys):
         plan = capsys.readouterr().out
         assert "Scan parquet" in plan
         assert "EvalPython" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    facts = stages.clean_prestadores(spark, sf0001)
+    dim = stages.clean_municipios(spark, sf0001)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            pairs = facts.repartition(int(parts)).select("depa_nombre", "muni_nombre").distinct()
+            res = link.resolve_pairs(pairs, dim)
+            linked = link.link_records(facts, dim, resolution=res)
+            rows = indicators.municipality_provider_counts(
+                linked, link.uncovered_dimension(dim, res))
+            seg = indicators.municipality_segments(indicators.municipality_table(linked))
+            results.append((_rows(indicators.region_indicator(rows).collect()),
+                            _rows(indicators.band_fences(seg).collect()),
+                            _rows(linked.select("codigo_habilitacion", "Depmun", "no_sedes")
+                                  .collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
