@@ -4,6 +4,10 @@ The staged tables are registered as views under their own names.  Tests
 run these statements with DuckDB and compare them with the Spark jobs.
 """
 
+# Unicode white space, as matched by Java's (?U)\s.
+_WHITE_SPACE = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
 # Canonical place name of the text expression @X@: lower-case, strip
 # % > & ! ' # ? *, collapse white space, fold á é í ó ú, trim, then
 # upper-case each letter not preceded by a letter or digit.
@@ -12,7 +16,7 @@ _NORM = (
     "generate_series(1, length(s)), lambda i: CASE WHEN i > 1 AND "
     "regexp_matches(substr(s, i - 1, 1), '[\\pL\\p{Nd}]') THEN lower(substr(s, i, 1)) "
     "ELSE upper(substr(s, i, 1)) END), '') END FROM (SELECT trim(translate(regexp_replace("
-    "regexp_replace(lower(@X@), '[%>&!''#?*]', '', 'g'), '\\s+', ' ', 'g'), "
+    "regexp_replace(lower(@X@), '[%>&!''#?*]', '', 'g'), '" + _WHITE_SPACE + "+', ' ', 'g'), "
     "'áéíóú', 'aeiou')) AS s))"
 )
 # A plain decimal number with optional sign, exponent and surrounding spaces.
@@ -83,3 +87,98 @@ FROM m
 GROUP BY Departamento, Municipio
 HAVING count(*) >= 2
 """
+
+
+# Text of the Latin-1 bytes @B@: each byte value is the code point.
+_LATIN1 = (
+    "(CASE WHEN @B@ IS NULL THEN NULL ELSE array_to_string(list_transform("
+    "range(octet_length(@B@)), lambda i: chr(CAST(('0x' || substr(hex(@B@), 2 * i + 1, 2)) "
+    "AS INTEGER))), '') END)"
+)
+
+
+def _latin1(col: str) -> str:
+    return _LATIN1.replace("@B@", col)
+
+
+_CLEAN_PRESTADORES_BODY = f"""
+WITH d AS (
+  SELECT nullif({_norm(_latin1('depa_nombre'))}, '') AS depa,
+         nullif({_norm(_latin1('muni_nombre'))}, '') AS muni_nombre,
+         nullif(codigo_habilitacion, '') AS codigo_habilitacion,
+         nullif(nits_nit, '') AS nits_nit,
+         nullif({_latin1('razon_social')}, '') AS razon_social,
+         nullif({_latin1('clpr_nombre')}, '') AS clpr_nombre,
+         nullif(nivel, '') AS nivel,
+         nullif(caracter, '') AS caracter,
+         nullif(fecha_radicacion, '') AS fecha_radicacion,
+         nullif(fecha_vencimiento, '') AS fecha_vencimiento,
+         nullif(clase_persona, '') AS clase_persona,
+         nullif({_latin1('naju_nombre')}, '') AS naju_nombre
+  FROM prestadores)
+SELECT CASE depa WHEN 'Cali' THEN 'Valle Del Cauca' WHEN 'Buenaventura' THEN 'Valle Del Cauca'
+                 WHEN 'Barranquilla' THEN 'Atlantico' WHEN 'Santa Marta' THEN 'Magdalena'
+                 WHEN 'Cartagena' THEN 'Bolivar' ELSE depa END AS depa_nombre,
+       muni_nombre, codigo_habilitacion, nits_nit, razon_social, clpr_nombre, nivel, caracter,
+       fecha_radicacion, fecha_vencimiento, clase_persona, naju_nombre
+FROM d
+"""
+
+CLEAN_PRESTADORES_SQL = _CLEAN_PRESTADORES_BODY
+
+PROVIDER_CLASS_FREQUENCY_SQL = f"""
+SELECT {_latin1('clpr_nombre')} AS clpr_nombre, count(*) AS n
+FROM prestadores
+GROUP BY 1
+"""
+
+TAX_ID_NAME_CONFLICTS_SQL = f"""
+WITH p AS ({_CLEAN_PRESTADORES_BODY}),
+pairs AS (SELECT DISTINCT nits_nit, razon_social FROM p)
+SELECT a.nits_nit, a.razon_social, b.n
+FROM pairs a
+JOIN (SELECT nits_nit, count(*) AS n FROM pairs GROUP BY nits_nit) b
+  ON a.nits_nit IS NOT DISTINCT FROM b.nits_nit
+WHERE b.n >= 2
+"""
+
+ENTITY_SITE_COUNTS_SQL = f"""
+WITH p AS ({_CLEAN_PRESTADORES_BODY})
+SELECT nits_nit, count(*) AS sedes, count(DISTINCT codigo_habilitacion) AS codigos,
+       count(DISTINCT coalesce(razon_social, chr(0))) AS razones
+FROM p
+GROUP BY nits_nit
+"""
+
+AUDIT_PRESTADORES_SQL = f"""
+WITH p AS ({_CLEAN_PRESTADORES_BODY}),
+pairs AS (SELECT DISTINCT nits_nit, razon_social FROM p),
+per_nit AS (SELECT nits_nit, count(*) AS k FROM pairs GROUP BY nits_nit)
+SELECT count(*) AS filas,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT codigo_habilitacion FROM p))
+         AS codigo_repetidos,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT nits_nit FROM p)) AS nit_repetidos,
+       (SELECT count(*) FROM pairs a JOIN per_nit b ON a.nits_nit IS NOT DISTINCT FROM b.nits_nit
+        WHERE b.k > 1) AS nit_multirazon,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS filas_repetidas
+FROM p
+"""
+
+REPEATED_TAX_ID_ROWS_SQL = f"""
+WITH p AS ({_CLEAN_PRESTADORES_BODY})
+SELECT p.*, c.n
+FROM p
+JOIN (SELECT nits_nit, count(*) AS n FROM p GROUP BY nits_nit) c
+  ON p.nits_nit IS NOT DISTINCT FROM c.nits_nit
+WHERE c.n >= 2
+"""
+
+NORMALIZE_PLACE_NAMES_SQL = f"""
+WITH raw AS (
+  SELECT Departamento AS crudo FROM municipios
+  UNION SELECT Municipio FROM municipios
+  UNION SELECT {_latin1('depa_nombre')} FROM prestadores
+  UNION SELECT {_latin1('muni_nombre')} FROM prestadores)
+SELECT crudo, nullif({_norm('crudo')}, '') AS limpio
+FROM raw
+"""

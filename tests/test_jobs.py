@@ -19,6 +19,13 @@ REFERENCE_SQL = {
     registry_jobs.code_prefix_violations: duckdb_sql.CODE_PREFIX_VIOLATIONS_SQL,
     registry_jobs.audit_municipios: duckdb_sql.AUDIT_MUNICIPIOS_SQL,
     registry_jobs.dimension_name_pair_repeats: duckdb_sql.DIMENSION_NAME_PAIR_REPEATS_SQL,
+    registry_jobs.clean_prestadores: duckdb_sql.CLEAN_PRESTADORES_SQL,
+    registry_jobs.provider_class_frequency: duckdb_sql.PROVIDER_CLASS_FREQUENCY_SQL,
+    registry_jobs.tax_id_name_conflicts: duckdb_sql.TAX_ID_NAME_CONFLICTS_SQL,
+    registry_jobs.entity_site_counts: duckdb_sql.ENTITY_SITE_COUNTS_SQL,
+    registry_jobs.audit_prestadores: duckdb_sql.AUDIT_PRESTADORES_SQL,
+    registry_jobs.repeated_tax_id_rows: duckdb_sql.REPEATED_TAX_ID_ROWS_SQL,
+    registry_jobs.normalize_place_names: duckdb_sql.NORMALIZE_PLACE_NAMES_SQL,
 }
 
 
