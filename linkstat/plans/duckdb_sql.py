@@ -182,3 +182,131 @@ WITH raw AS (
 SELECT crudo, nullif({_norm('crudo')}, '') AS limpio
 FROM raw
 """
+
+
+def _chars(x: str) -> str:
+    return f"list_distinct(string_split({x}, ''))"
+
+
+def _jaccard(a: str, b: str) -> str:
+    union = f"len(list_distinct(list_concat({_chars(a)}, {_chars(b)})))"
+    inter = f"len(list_intersect({_chars(a)}, {_chars(b)}))"
+    return f"(CASE WHEN {union} = 0 THEN 0.0 ELSE 1.0 - {inter} / {union} END)"
+
+
+# Linkage by definition, for checking the jobs on small tables: exact
+# null-safe match, else the nearest registry pair found by scoring all
+# pairs (rounded score, then smallest Depmun, then names).  The Spark jobs
+# never score all pairs.
+_LINKED_CTES = f"""
+p AS ({_CLEAN_PRESTADORES_BODY}),
+m AS ({_CLEAN_MUNICIPIOS_BODY}),
+mp AS (SELECT Departamento, Municipio, min(Depmun) AS k FROM m
+       WHERE Departamento IS NOT NULL AND Municipio IS NOT NULL GROUP BY 1, 2),
+mn AS (SELECT DISTINCT Departamento, Municipio FROM m),
+pp AS (SELECT DISTINCT depa_nombre, muni_nombre FROM p),
+un AS (SELECT * FROM pp WHERE NOT EXISTS (
+         SELECT 1 FROM mn WHERE mn.Departamento IS NOT DISTINCT FROM pp.depa_nombre
+                            AND mn.Municipio IS NOT DISTINCT FROM pp.muni_nombre)),
+sc AS (SELECT u.depa_nombre, u.muni_nombre, mp.Departamento, mp.Municipio, mp.k,
+              ({_jaccard('u.depa_nombre', 'mp.Departamento')}
+               + {_jaccard('u.muni_nombre', 'mp.Municipio')}) / 2 AS d
+       FROM un u CROSS JOIN mp
+       WHERE u.depa_nombre IS NOT NULL AND u.muni_nombre IS NOT NULL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (
+           PARTITION BY depa_nombre, muni_nombre
+           ORDER BY round(d, 12), k NULLS LAST, Departamento, Municipio) AS r FROM sc)
+         WHERE r = 1),
+cw AS (SELECT u.depa_nombre, u.muni_nombre, b.Departamento, b.Municipio, b.d AS distProm
+       FROM un u LEFT JOIN best b ON u.depa_nombre IS NOT DISTINCT FROM b.depa_nombre
+                                 AND u.muni_nombre IS NOT DISTINCT FROM b.muni_nombre),
+ex AS (SELECT p.*, m.Dep, m.Depmun, m.Superficie, m.Poblacion, m.Irural, m.Region,
+              'Exacto' AS tCruce
+       FROM p JOIN m ON p.depa_nombre IS NOT DISTINCT FROM m.Departamento
+                    AND p.muni_nombre IS NOT DISTINCT FROM m.Municipio),
+rp AS (SELECT cw.Departamento AS depa_nombre, cw.Municipio AS muni_nombre,
+              p.codigo_habilitacion, p.nits_nit, p.razon_social, p.clpr_nombre, p.nivel,
+              p.caracter, p.fecha_radicacion, p.fecha_vencimiento, p.clase_persona,
+              p.naju_nombre, m.Dep, m.Depmun, m.Superficie, m.Poblacion, m.Irural, m.Region,
+              'Distancia' AS tCruce
+       FROM p JOIN cw ON p.depa_nombre IS NOT DISTINCT FROM cw.depa_nombre
+                     AND p.muni_nombre IS NOT DISTINCT FROM cw.muni_nombre
+       LEFT JOIN m ON m.Departamento = cw.Departamento AND m.Municipio = cw.Municipio),
+lk AS (SELECT *, count(*) OVER (PARTITION BY nits_nit) AS no_sedes
+       FROM (SELECT * FROM ex UNION ALL SELECT * FROM rp)),
+reached AS (SELECT DISTINCT depa_nombre AS d, muni_nombre AS mu FROM ex
+            UNION SELECT Departamento, Municipio FROM cw WHERE Departamento IS NOT NULL),
+muni_no AS (SELECT * FROM m WHERE NOT EXISTS (
+              SELECT 1 FROM reached WHERE reached.d IS NOT DISTINCT FROM m.Departamento
+                                      AND reached.mu IS NOT DISTINCT FROM m.Municipio)),
+rows AS (SELECT DISTINCT Region, depa_nombre, muni_nombre, Depmun, Poblacion,
+                count(*) OVER (PARTITION BY Region, depa_nombre, muni_nombre, Depmun) AS Prestadores
+         FROM lk
+         UNION ALL
+         SELECT Region, Departamento, Municipio, Depmun, Poblacion, 0 FROM muni_no),
+reg AS (SELECT Region,
+               count(DISTINCT Depmun) + max(CASE WHEN Depmun IS NULL THEN 1 ELSE 0 END) AS nMun,
+               CAST(sum(Prestadores) AS BIGINT) AS PrestadoresR,
+               CASE WHEN count(Poblacion) = count(*) THEN sum(Poblacion) END AS PoblacionR
+        FROM rows GROUP BY Region),
+regi AS (SELECT *, CASE WHEN PrestadoresR = 0 THEN NULL ELSE PoblacionR / PrestadoresR END
+                     AS IndicadorR FROM reg)
+"""
+
+EXACT_MATCHES_SQL = f"WITH {_LINKED_CTES} SELECT * FROM ex"
+
+UNMATCHED_PROVIDERS_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT p.* FROM p JOIN un ON p.depa_nombre IS NOT DISTINCT FROM un.depa_nombre
+                         AND p.muni_nombre IS NOT DISTINCT FROM un.muni_nombre
+"""
+
+NAME_CROSSWALK_SQL = f"WITH {_LINKED_CTES} SELECT * FROM cw"
+
+REPAIRED_PROVIDERS_SQL = f"WITH {_LINKED_CTES} SELECT * FROM rp"
+
+LINK_PROVIDERS_SQL = f"WITH {_LINKED_CTES} SELECT * FROM lk"
+
+MUNICIPALITIES_WITHOUT_PROVIDERS_SQL = f"WITH {_LINKED_CTES} SELECT * FROM muni_no"
+
+MUNICIPALITY_PROVIDER_COUNTS_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT Region, depa_nombre, muni_nombre, Depmun, Poblacion, CAST(Prestadores AS BIGINT) AS Prestadores,
+       CASE WHEN Prestadores = 0 THEN NULL ELSE Poblacion / Prestadores END AS Indicador
+FROM rows
+"""
+
+REGION_INDICATOR_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT Region, nMun, PrestadoresR, PoblacionR, IndicadorR,
+       CAST(row_number() OVER (ORDER BY IndicadorR NULLS LAST, Region NULLS LAST) AS INTEGER)
+         AS orden
+FROM regi
+"""
+
+DEPARTMENT_INDICATOR_SQL = f"""
+WITH {_LINKED_CTES},
+dep AS (SELECT Region, depa_nombre, CAST(sum(Prestadores) AS BIGINT) AS PrestadoresD,
+               CASE WHEN count(Poblacion) = count(*) THEN sum(Poblacion) END AS PoblacionD
+        FROM rows GROUP BY Region, depa_nombre)
+SELECT d.Region, d.depa_nombre, d.PrestadoresD, d.PoblacionD,
+       CASE WHEN d.PrestadoresD = 0 THEN NULL ELSE d.PoblacionD / d.PrestadoresD END AS IndicadorD,
+       r.nMun, r.PrestadoresR, r.PoblacionR, r.IndicadorR,
+       CAST(row_number() OVER (ORDER BY d.Region NULLS LAST,
+            CASE WHEN d.PrestadoresD = 0 THEN NULL ELSE d.PoblacionD / d.PrestadoresD END NULLS LAST,
+            d.depa_nombre NULLS LAST) AS INTEGER) AS orden
+FROM dep d LEFT JOIN regi r ON d.Region IS NOT DISTINCT FROM r.Region
+"""
+
+LINK_MATCH_SUMMARY_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT tCruce, count(*) AS filas,
+       count(DISTINCT (depa_nombre, muni_nombre)) AS pares,
+       count(*) FILTER (WHERE Depmun IS NULL) AS sin_municipio
+FROM lk GROUP BY tCruce
+"""
+
+SITES_PER_ENTITY_DISTRIBUTION_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT no_sedes, count(*) AS n FROM lk GROUP BY no_sedes
+"""

@@ -26,6 +26,17 @@ REFERENCE_SQL = {
     registry_jobs.audit_prestadores: duckdb_sql.AUDIT_PRESTADORES_SQL,
     registry_jobs.repeated_tax_id_rows: duckdb_sql.REPEATED_TAX_ID_ROWS_SQL,
     registry_jobs.normalize_place_names: duckdb_sql.NORMALIZE_PLACE_NAMES_SQL,
+    registry_jobs.exact_matches: duckdb_sql.EXACT_MATCHES_SQL,
+    registry_jobs.unmatched_providers: duckdb_sql.UNMATCHED_PROVIDERS_SQL,
+    registry_jobs.name_crosswalk: duckdb_sql.NAME_CROSSWALK_SQL,
+    registry_jobs.repaired_providers: duckdb_sql.REPAIRED_PROVIDERS_SQL,
+    registry_jobs.link_providers: duckdb_sql.LINK_PROVIDERS_SQL,
+    registry_jobs.municipalities_without_providers: duckdb_sql.MUNICIPALITIES_WITHOUT_PROVIDERS_SQL,
+    registry_jobs.municipality_provider_counts: duckdb_sql.MUNICIPALITY_PROVIDER_COUNTS_SQL,
+    registry_jobs.region_indicator: duckdb_sql.REGION_INDICATOR_SQL,
+    registry_jobs.department_indicator: duckdb_sql.DEPARTMENT_INDICATOR_SQL,
+    registry_jobs.link_match_summary: duckdb_sql.LINK_MATCH_SUMMARY_SQL,
+    registry_jobs.sites_per_entity_distribution: duckdb_sql.SITES_PER_ENTITY_DISTRIBUTION_SQL,
 }
 
 
