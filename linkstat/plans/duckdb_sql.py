@@ -310,3 +310,73 @@ SITES_PER_ENTITY_DISTRIBUTION_SQL = f"""
 WITH {_LINKED_CTES}
 SELECT no_sedes, count(*) AS n FROM lk GROUP BY no_sedes
 """
+
+# Municipality table (one row per place keys) with its size band and the
+# band's quartile fence.
+_SEGMENT_CTES = _LINKED_CTES + """,
+mt AS (SELECT Region, depa_nombre, muni_nombre, Depmun, min(Poblacion) AS Poblacion,
+              count(*) AS Prestadores, min(Poblacion) / count(*) AS Indicador
+       FROM lk GROUP BY Region, depa_nombre, muni_nombre, Depmun),
+sg AS (SELECT *, CASE WHEN Poblacion > -1 AND Poblacion <= 50000 THEN '(0-50k]'
+                      WHEN Poblacion > 50000 AND Poblacion <= 100000 THEN '(50k-100k]'
+                      WHEN Poblacion > 100000 AND Poblacion <= 200000 THEN '(100k-200k]'
+                      WHEN Poblacion > 200000 AND Poblacion <= 20000000 THEN '200k+' END AS cat_tam
+       FROM mt),
+fe AS (SELECT cat_tam, count(Indicador) AS n,
+              quantile_cont(Indicador, 0.25) AS Q1, quantile_cont(Indicador, 0.75) AS Q3
+       FROM sg GROUP BY cat_tam),
+fz AS (SELECT *, Q3 - Q1 AS IQR, Q3 + 1.5 * (Q3 - Q1) AS cerca FROM fe),
+sf AS (SELECT sg.*, CASE WHEN sg.Indicador IS NULL THEN NULL
+                         WHEN sg.Indicador > fz.cerca THEN 'Atípico' ELSE 'No atípico' END
+                      AS indOutlier
+       FROM sg LEFT JOIN fz ON sg.cat_tam IS NOT DISTINCT FROM fz.cat_tam)
+"""
+
+BAND_QUARTILE_FENCES_SQL = f"""
+WITH {_SEGMENT_CTES}
+SELECT fz.cat_tam, fz.n, fz.Q1, fz.Q3, fz.IQR, fz.cerca,
+       (SELECT count(*) FROM sg WHERE sg.cat_tam IS NOT DISTINCT FROM fz.cat_tam
+                                  AND sg.Indicador > fz.cerca) AS atipicos
+FROM fz
+"""
+
+TOP_INDICATOR_PER_BAND_SQL = f"""
+WITH {_SEGMENT_CTES}
+SELECT cat_tam, CAST(rango AS INTEGER) AS rango, Region, depa_nombre, muni_nombre, Depmun,
+       Indicador, indOutlier
+FROM (SELECT *, row_number() OVER (PARTITION BY cat_tam ORDER BY Indicador DESC NULLS LAST,
+                                   Depmun ASC NULLS LAST, muni_nombre ASC NULLS LAST) AS rango
+      FROM sf)
+WHERE rango <= 2
+"""
+
+
+def _box_sql(group: str, table: str) -> str:
+    return f"""
+WITH {_SEGMENT_CTES},
+v AS (SELECT {group} AS g, Indicador AS x FROM {table} WHERE Indicador IS NOT NULL),
+q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS mediana,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY g),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.g AS {group}, f.n, f.q1, f.mediana, f.q3,
+       min(v.x) FILTER (WHERE v.x >= f.lo) AS bigote_inf,
+       max(v.x) FILTER (WHERE v.x <= f.hi) AS bigote_sup,
+       count(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS atipicos
+FROM f JOIN v ON f.g IS NOT DISTINCT FROM v.g
+GROUP BY f.g, f.n, f.q1, f.mediana, f.q3
+"""
+
+
+REGION_BOX_SUMMARY_SQL = _box_sql("Region", "mt")
+BAND_BOX_SUMMARY_SQL = _box_sql("cat_tam", "sg")
+
+MUNICIPALITY_ATTRIBUTE_CONFLICTS_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT Region, depa_nombre, muni_nombre, Depmun,
+       count(DISTINCT Poblacion) + max(CASE WHEN Poblacion IS NULL THEN 1 ELSE 0 END) AS n_poblacion,
+       count(DISTINCT Irural) + max(CASE WHEN Irural IS NULL THEN 1 ELSE 0 END) AS n_irural,
+       count(DISTINCT Superficie) + max(CASE WHEN Superficie IS NULL THEN 1 ELSE 0 END)
+         AS n_superficie
+FROM lk GROUP BY Region, depa_nombre, muni_nombre, Depmun
+HAVING n_poblacion > 1 OR n_irural > 1 OR n_superficie > 1
+"""

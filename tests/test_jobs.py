@@ -37,6 +37,11 @@ REFERENCE_SQL = {
     registry_jobs.department_indicator: duckdb_sql.DEPARTMENT_INDICATOR_SQL,
     registry_jobs.link_match_summary: duckdb_sql.LINK_MATCH_SUMMARY_SQL,
     registry_jobs.sites_per_entity_distribution: duckdb_sql.SITES_PER_ENTITY_DISTRIBUTION_SQL,
+    registry_jobs.band_quartile_fences: duckdb_sql.BAND_QUARTILE_FENCES_SQL,
+    registry_jobs.top_indicator_per_band: duckdb_sql.TOP_INDICATOR_PER_BAND_SQL,
+    registry_jobs.region_box_summary: duckdb_sql.REGION_BOX_SUMMARY_SQL,
+    registry_jobs.band_box_summary: duckdb_sql.BAND_BOX_SUMMARY_SQL,
+    registry_jobs.municipality_attribute_conflicts: duckdb_sql.MUNICIPALITY_ATTRIBUTE_CONFLICTS_SQL,
 }
 
 
