@@ -380,3 +380,54 @@ SELECT Region, depa_nombre, muni_nombre, Depmun,
 FROM lk GROUP BY Region, depa_nombre, muni_nombre, Depmun
 HAVING n_poblacion > 1 OR n_irural > 1 OR n_superficie > 1
 """
+
+
+# Columns of the linked base, in output order.
+_LINKED_COLUMNS = ['depa_nombre', 'muni_nombre', 'codigo_habilitacion', 'nits_nit', 'razon_social', 'clpr_nombre', 'nivel', 'caracter', 'fecha_radicacion', 'fecha_vencimiento', 'clase_persona', 'naju_nombre', 'Dep', 'Depmun', 'Superficie', 'Poblacion', 'Irural', 'Region', 'tCruce', 'no_sedes']
+
+LINKED_NULL_PROFILE_SQL = f"""
+WITH {_LINKED_CTES},
+nc AS (SELECT CAST(count(*) FILTER (WHERE depa_nombre IS NULL) AS BIGINT) AS depa_nombre,
+                CAST(count(*) FILTER (WHERE muni_nombre IS NULL) AS BIGINT) AS muni_nombre,
+                CAST(count(*) FILTER (WHERE codigo_habilitacion IS NULL) AS BIGINT) AS codigo_habilitacion,
+                CAST(count(*) FILTER (WHERE nits_nit IS NULL) AS BIGINT) AS nits_nit,
+                CAST(count(*) FILTER (WHERE razon_social IS NULL) AS BIGINT) AS razon_social,
+                CAST(count(*) FILTER (WHERE clpr_nombre IS NULL) AS BIGINT) AS clpr_nombre,
+                CAST(count(*) FILTER (WHERE nivel IS NULL) AS BIGINT) AS nivel,
+                CAST(count(*) FILTER (WHERE caracter IS NULL) AS BIGINT) AS caracter,
+                CAST(count(*) FILTER (WHERE fecha_radicacion IS NULL) AS BIGINT) AS fecha_radicacion,
+                CAST(count(*) FILTER (WHERE fecha_vencimiento IS NULL) AS BIGINT) AS fecha_vencimiento,
+                CAST(count(*) FILTER (WHERE clase_persona IS NULL) AS BIGINT) AS clase_persona,
+                CAST(count(*) FILTER (WHERE naju_nombre IS NULL) AS BIGINT) AS naju_nombre,
+                CAST(count(*) FILTER (WHERE Dep IS NULL) AS BIGINT) AS Dep,
+                CAST(count(*) FILTER (WHERE Depmun IS NULL) AS BIGINT) AS Depmun,
+                CAST(count(*) FILTER (WHERE Superficie IS NULL) AS BIGINT) AS Superficie,
+                CAST(count(*) FILTER (WHERE Poblacion IS NULL) AS BIGINT) AS Poblacion,
+                CAST(count(*) FILTER (WHERE Irural IS NULL) AS BIGINT) AS Irural,
+                CAST(count(*) FILTER (WHERE Region IS NULL) AS BIGINT) AS Region,
+                CAST(count(*) FILTER (WHERE tCruce IS NULL) AS BIGINT) AS tCruce,
+                CAST(count(*) FILTER (WHERE no_sedes IS NULL) AS BIGINT) AS no_sedes
+       FROM lk)
+SELECT columna, nulos
+FROM (UNPIVOT nc ON COLUMNS(*) INTO NAME columna VALUE nulos)
+WHERE nulos > 0
+"""
+
+LINK_RECONCILIATION_SQL = f"""
+WITH {_LINKED_CTES}
+SELECT 'distancia_filas' AS chequeo,
+       (SELECT count(*) FROM p JOIN un ON p.depa_nombre IS NOT DISTINCT FROM un.depa_nombre
+                                     AND p.muni_nombre IS NOT DISTINCT FROM un.muni_nombre)
+         AS esperado,
+       (SELECT count(*) FROM lk WHERE tCruce = 'Distancia') AS real
+UNION ALL
+SELECT 'total_filas', (SELECT count(*) FROM p), (SELECT count(*) FROM lk)
+UNION ALL
+SELECT 'columnas_extra', 0, 0
+"""
+
+LINK_RECONCILIATION_SQL = f"""
+SELECT chequeo, CAST(esperado AS BIGINT) AS esperado, CAST(real AS BIGINT) AS real,
+       esperado = real AS ok
+FROM ({LINK_RECONCILIATION_SQL})
+"""

@@ -42,6 +42,8 @@ REFERENCE_SQL = {
     registry_jobs.region_box_summary: duckdb_sql.REGION_BOX_SUMMARY_SQL,
     registry_jobs.band_box_summary: duckdb_sql.BAND_BOX_SUMMARY_SQL,
     registry_jobs.municipality_attribute_conflicts: duckdb_sql.MUNICIPALITY_ATTRIBUTE_CONFLICTS_SQL,
+    registry_jobs.linked_null_profile: duckdb_sql.LINKED_NULL_PROFILE_SQL,
+    registry_jobs.link_reconciliation: duckdb_sql.LINK_RECONCILIATION_SQL,
 }
 
 
