@@ -191,3 +191,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_delivered_file_summary_adds_up(spark, sf001):
+    rows = file_jobs.delivered_file_summary(spark, sf001).collect()
+    assert rows and all(r["filas"] + r["rechazadas"] == r["lineas"] for r in rows)
+    assert sum(r["filas"] for r in rows) == file_jobs.load_provider_files(spark, sf001).count()
+
+
+def test_new_delivered_sites_are_unknown_codes(spark, sf001):
+    new = file_jobs.new_delivered_sites(spark, sf001)
+    known = stages.clean_prestadores(spark, sf001).select("codigo_habilitacion")
+    assert new.join(known, "codigo_habilitacion", "left_semi").count() == 0
+    total = file_jobs.link_delivered_files(spark, sf001).count()
+    assert 0 < new.count() < total
