@@ -16,18 +16,19 @@ its first ``|A| - ceil(t|A|) + 1``.  Characters are ordered rarest first
 (by their frequency on the dimension side), so these prefixes are short
 and select few candidates through an equi-join on the character.
 
-Since ``D >= 0``, a pair with ``score <= u`` has ``D(a_mun, b_mun) <= 2u``,
-that is a municipality similarity of at least ``1 - 2u``:
-
-1. Stage one probes every fact pair with the prefix for a fixed
-   similarity ``t1`` and keeps the best candidate score ``u``.  Pairs with
-   ``u <= (1 - t1) / 2`` are exact: every better pair was a candidate.
-2. Stage two probes each remaining pair with its own prefix for
-   ``1 - 2u``.  When that bound reaches 0 (a poor best, or no candidate),
-   pairs sharing no municipality character can still win through the
-   department name, so candidates also come from department characters.
-   A pair that shares no character with any dimension pair scores 1
-   against all of them and takes the global tie-break winner.
+1. Seed: inside each fact pair's nearest dimension department(s), probe
+   the municipality prefix for a fixed similarity; a pair without a seed
+   candidate scans those departments whole.  The best seed score ``u`` is
+   an upper bound of the answer.
+2. Exact pass: a pair of department ``B`` can only score ``<= u`` when its
+   municipality distance is at most ``t = 2u - D(a_dep, B)``.  Departments
+   with ``t < 0`` are skipped; the others are probed with the prefix for
+   similarity ``1 - t`` (every name of the department when ``t >= 1``).
+   Every pair that can tie or beat the seed is therefore scored.
+
+The department vocabulary (distinct dimension department names) is
+attached to rows as a literal array after a size check; when it is too
+large a vocabulary-free two-stage search runs instead.
 
 Ties are broken after rounding the score to 12 places, by the smallest
 dimension key (``Depmun``), then by the names.
