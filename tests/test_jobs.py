@@ -205,3 +205,24 @@ def test_new_delivered_sites_are_unknown_codes(spark, sf001):
     assert new.join(known, "codigo_habilitacion", "left_semi").count() == 0
     total = file_jobs.link_delivered_files(spark, sf001).count()
     assert 0 < new.count() < total
+
+
+def test_streamed_region_indicator_resumes_after_restart(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf0001, "prestadores.parquet"))
+    src = str(tmp_path / "arrivals")
+    first, second = raw.randomSplit([0.5, 0.5], seed=4)
+    first.coalesce(1).write.parquet(os.path.join(src, "part0"))
+    dim = stages.clean_municipios(spark, sf0001)
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = (spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        return stream_region.stream_region_indicator(stream, dim, state, ckpt)
+
+    partial = {r["Region"]: r["PrestadoresR"] for r in run().collect()}
+    second.coalesce(1).write.parquet(os.path.join(src, "part1"))
+    final = run()
+    want = registry_jobs.region_indicator(spark, sf0001)
+    assert _rows(final.collect()) == _rows(want.collect())
+    assert sum(partial.values()) < sum(r["PrestadoresR"] for r in want.collect())
