@@ -23,7 +23,8 @@ from linkstat.streaming.state import read_all, read_snapshot, run_available, wri
 def _process(state_dir: str, dim: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        facts = clean.clean_prestadores(batch.select(*PRESTADOR_COLUMNS))
+        # The cleaned batch is read for its name pairs and for the linkage.
+        facts = clean.clean_prestadores(batch.select(*PRESTADOR_COLUMNS)).persist()
         pairs = facts.select("depa_nombre", "muni_nombre").distinct()
         if batch_id > 0:
             known = read_snapshot(spark, state_dir, "resolution", batch_id - 1)
@@ -45,6 +46,7 @@ def _process(state_dir: str, dim: DataFrame):
         write_snapshot(counts, state_dir, "counts", batch_id)
         counts = read_snapshot(spark, state_dir, "counts", batch_id)
 
+        facts.unpersist()
         result = region_table(counts, link.uncovered_dimension(dim, resolution))
         write_snapshot(result, state_dir, "result", batch_id)
     return process
