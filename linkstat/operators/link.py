@@ -353,6 +353,9 @@ def resolve_pairs(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombre
     dimension names it resolves to), ``tCruce`` (``Exacto`` or
     ``Distancia``) and ``distProm`` (null for exact pairs).
     """
+    # The distinct pairs are split in two below; writing them once keeps
+    # the facts from being scanned and de-duplicated twice.
+    fact_pairs = materialize(fact_pairs, "fact_name_pairs")
     dim_names = dim.select(F.col("Departamento").alias("_d"),
                            F.col("Municipio").alias("_m")).distinct()
     cond = F.col(dep).eqNullSafe(F.col("_d")) & F.col(mun).eqNullSafe(F.col("_m"))
