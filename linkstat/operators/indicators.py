@@ -92,8 +92,10 @@ def department_indicator(muni_rows: DataFrame, regions: DataFrame) -> DataFrame:
         F.sum("Prestadores").cast("bigint").alias("PrestadoresD"),
         strict_sum("Poblacion").alias("PoblacionD"))
     agg = agg.withColumn("IndicadorD", ratio("PoblacionD", "PrestadoresD"))
+    # No broadcast hint: the number of regions has no bound in the data, and
+    # AQE turns this into a broadcast join once it has measured the region table.
     reg = regions.select("Region", "nMun", "PrestadoresR", "PoblacionR", "IndicadorR")
-    out = _join_on(agg, F.broadcast(reg), ["Region"], "left")
+    out = _join_on(agg, reg, ["Region"], "left")
     w = Window.orderBy(F.col("Region").asc_nulls_last(), F.col("IndicadorD").asc_nulls_last(),
                        F.col("depa_nombre").asc_nulls_last())
     return out.withColumn("orden", F.row_number().over(w).cast("int")).select(
@@ -133,11 +135,22 @@ def size_band(c: str = "Poblacion", bands=SIZE_BANDS):
     return expr
 
 
-def flag_outliers(df: DataFrame, group: str, value: str, flag: str = "indOutlier") -> DataFrame:
+def _per_group(table: DataFrame, bounded: bool) -> DataFrame:
+    """A per-group table about to be joined back to the rows of its groups.
+
+    It is hinted for broadcast only when the caller knows the number of
+    groups is bounded (the population bands are a fixed list); otherwise
+    AQE decides from the table's measured size at run time.
+    """
+    return F.broadcast(table) if bounded else table
+
+
+def flag_outliers(df: DataFrame, group: str, value: str, flag: str = "indOutlier",
+                  bounded_groups: bool = False) -> DataFrame:
     """Flag values strictly above ``Q3 + 1.5 IQR`` of their group (no lower fence)."""
     q = exact_quantiles(df, [group], value, [0.25, 0.75], ["_q1", "_q3"])
     fence = q.select(group, (F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1"))).alias("_fence"))
-    out = _join_on(df, F.broadcast(fence), [group], "left")
+    out = _join_on(df, _per_group(fence, bounded_groups), [group], "left")
     val = F.col(value)
     return out.withColumn(flag, F.when(val.isNull(), F.lit(None).cast("string"))
                           .when(val > F.col("_fence"), OUTLIER)
@@ -147,7 +160,7 @@ def flag_outliers(df: DataFrame, group: str, value: str, flag: str = "indOutlier
 def municipality_segments(table: DataFrame) -> DataFrame:
     """Municipality table plus population band ``cat_tam`` and outlier flag."""
     banded = table.withColumn("cat_tam", size_band("Poblacion"))
-    flagged = flag_outliers(banded, "cat_tam", "Indicador")
+    flagged = flag_outliers(banded, "cat_tam", "Indicador", bounded_groups=True)
     return flagged.select(*PLACE_KEYS, "Indicador", "Poblacion", "Irural", "Superficie",
                           "naturaleza", "clase", "cat_tam", "indOutlier")
 
@@ -173,13 +186,14 @@ def band_fences(segments: DataFrame, exact: bool = True) -> DataFrame:
         F.coalesce("atipicos", F.lit(0)).cast("bigint").alias("atipicos"))
 
 
-def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:
+def box_summary(df: DataFrame, group: str, value: str,
+                bounded_groups: bool = False) -> DataFrame:
     """Box-plot figures per group: quartiles, whiskers and outliers on both sides."""
     q = exact_quantiles(df, [group], value, [0.25, 0.5, 0.75], ["q1", "mediana", "q3"])
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     vals = df.select(group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    j = _join_on(vals, F.broadcast(q.select(group, "_lo", "_hi")), [group])
+    j = _join_on(vals, _per_group(q.select(group, "_lo", "_hi"), bounded_groups), [group])
     w = j.groupBy(group).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("bigote_inf"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("bigote_sup"),

@@ -236,7 +236,7 @@ def region_box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def band_box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot figures of the indicator by size band."""
     return indicators.box_summary(stages.municipality_segments(spark, tables_dir),
-                                  "cat_tam", "Indicador")
+                                  "cat_tam", "Indicador", bounded_groups=True)
 
 
 def top_indicator_per_band(spark: SparkSession, tables_dir: str) -> DataFrame:
