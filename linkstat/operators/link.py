@@ -82,6 +82,18 @@ def _left_side(left: DataFrame) -> DataFrame:
         char_set("l_dep").alias("ls_dep"), char_set("l_mun").alias("ls_mun"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-spread fact pairs over every core before the search writes them.
+
+    The search is CPU-bound per fact pair (set intersections of every
+    candidate), while its tables are small in bytes, so adaptive coalescing
+    would otherwise pack them into a few tasks.  An explicit partition
+    count keeps one task per core; the count follows the cluster, not the
+    data.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "l_dep", "l_mun")
+
+
 def _best(candidates: DataFrame) -> DataFrame:
     """Best candidate per fact pair, with the tie-break order of the module."""
     score = (jaccard_distance("ls_dep", "rs_dep") + jaccard_distance("ls_mun", "rs_mun")) / 2.0
@@ -178,7 +190,7 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     # the planner from re-deriving them (and their upstream joins) each
     # time, and a lost executor re-reads files instead of recomputing.
     R = materialize(_right_side(right), "search_right")
-    L = materialize(_left_side(left), "search_left")
+    L = materialize(_spread(_left_side(left)), "search_left")
     freq = (R.select(F.explode("rs_mun").alias("ch")).groupBy("ch")
             .agg(F.count("*").alias("freq")))
     mun_index = _inverted(R, "rs_mun")
@@ -191,10 +203,12 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     if departments is None:
         return _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact)
 
-    per_dep = _department_distances(L, departments)
+    # Spread by fact pair: the window, the joins on the pair and the
+    # per-pair minimum below then reuse this partitioning.
+    per_dep = _spread(_department_distances(L, departments))
     ranked = _ranked_tokens(L.select("l_dep", "l_mun", "ls_mun"), freq, "ls_mun") \
         .select("l_dep", "l_mun", "ch", "_rank")
-    ranked = materialize(ranked, "search_tokens")
+    ranked = materialize(_spread(ranked), "search_tokens")
 
     # Seed: the prefix probe inside the nearest department(s) of each pair;
     # a pair without a seed candidate scans its nearest departments whole.
