@@ -49,8 +49,10 @@ TIE_SLACK = 1e-9
 # Precision at which two scores count as tied.
 TIE_DIGITS = 12
 
-# Largest name-pair resolution joined to the facts by broadcast.
-MAX_BROADCAST_PAIRS = 2_000_000
+# Largest name-pair resolution joined to the facts by broadcast.  A row is
+# the two name pairs, the branch, the distance and six attributes, about
+# 150 bytes, so the broadcast stays under about 40 MB per executor.
+MAX_BROADCAST_PAIRS = 250_000
 
 # Dimension attributes attached to each linked fact row.
 DIMENSION_ATTRIBUTES = ["Dep", "Depmun", "Superficie", "Poblacion", "Irural", "Region"]
