@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from linkstat.operators import clean, indicators, link
+from linkstat.operators import clean, indicators, link, quality
 from linkstat.plans import duckdb_sql, file_jobs, registry_jobs, report_jobs, stages
 from linkstat.streaming import region_indicator as stream_region
 
@@ -226,3 +227,61 @@ def test_streamed_region_indicator_resumes_after_restart(spark, sf0001, tmp_path
     want = registry_jobs.region_indicator(spark, sf0001)
     assert _rows(final.collect()) == _rows(want.collect())
     assert sum(partial.values()) < sum(r["PrestadoresR"] for r in want.collect())
+
+
+def _changes_by_brute_force(new_rows, old_rows, key, fields):
+    """Per new row with a known key: is each field's value absent from the key's old values?"""
+    seen = {}
+    for r in old_rows:
+        for f in fields:
+            seen.setdefault((r[key], f), set()).add(r[f])
+    out = {}
+    for r in new_rows:
+        if not any(o[key] == r[key] for o in old_rows):
+            continue
+        out[r["id"]] = tuple(r[f] not in seen[(r[key], f)] for f in fields)
+    return out
+
+
+def test_field_changes_match_brute_force(spark):
+    # Made-up rows: a key with several old rows, nulls on both sides, a
+    # repeated new row and a key the old table lacks.
+    old = [("k1", "a", "x"), ("k1", "b", None), ("k1", "b", "y"), ("k2", None, "z"),
+           (None, "a", "x")]
+    new = [(1, "k1", "a", "q"), (2, "k1", "c", None), (3, "k1", "c", None),
+           (4, "k2", None, "z"), (5, "k2", "a", None), (6, "k3", "a", "x"),
+           (7, None, "a", "x")]
+    old_df = spark.createDataFrame(old, "k string, f1 string, f2 string")
+    new_df = spark.createDataFrame(new, "id int, k string, f1 string, f2 string")
+    got = {r["id"]: (r["c1"], r["c2"], r["n_cambios"]) for r in quality.field_changes(
+        new_df, old_df, "k", {"f1": "c1", "f2": "c2"}).collect()}
+    want = _changes_by_brute_force(
+        [dict(zip(["id", "k", "f1", "f2"], r)) for r in new if r[1] is not None],
+        [dict(zip(["k", "f1", "f2"], r)) for r in old if r[0] is not None], "k", ["f1", "f2"])
+    assert got == {i: (a, b, int(a) + int(b)) for i, (a, b) in want.items()}
+
+
+def test_delivered_site_changes_match_brute_force(spark, sf001):
+    fields = list(file_jobs.SITE_CHANGE_FIELDS)
+    delivered = file_jobs.link_delivered_files(spark, sf001)
+    new_rows = [dict(r.asDict(), id=(r["archivo"], r["linea"])) for r in delivered.select(
+        "archivo", "linea", "codigo_habilitacion", *fields).collect()]
+    old_rows = [r.asDict() for r in stages.linked_base(spark, sf001).select(
+        "codigo_habilitacion", *fields).collect()]
+    # A blank licence code identifies nothing, so it is never a known code.
+    known = {r["codigo_habilitacion"] for r in old_rows} - {None}
+    seen = {}
+    for r in old_rows:
+        for f in fields:
+            seen.setdefault((r["codigo_habilitacion"], f), set()).add(r[f])
+    # A delivered line can be linked more than once (copies of a line, a
+    # repeated registry name pair), so rows are compared as multisets.
+    want = Counter((r["id"], tuple(r[f] not in seen[(r["codigo_habilitacion"], f)]
+                                   for f in fields))
+                   for r in new_rows if r["codigo_habilitacion"] in known)
+    flags = list(file_jobs.SITE_CHANGE_FIELDS.values())
+    got_rows = file_jobs.delivered_site_changes(spark, sf001).collect()
+    got = Counter(((r["archivo"], r["linea"]), tuple(r[f] for f in flags)) for r in got_rows)
+    assert sum(want.values()) > 0
+    assert got == want
+    assert all(r["n_cambios"] == sum(r[f] for f in flags) for r in got_rows)
