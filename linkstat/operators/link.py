@@ -176,8 +176,17 @@ def _finish(best: DataFrame) -> DataFrame:
         F.col("best.score").alias("score"))
 
 
+def _recorder(scored: list | None):
+    """Pass candidate frames through, keeping them in ``scored`` when it is a list."""
+    def keep(candidates: DataFrame) -> DataFrame:
+        if scored is not None:
+            scored.append(candidates.select("l_dep", "l_mun", "r_dep", "r_mun"))
+        return candidates
+    return keep
+
+
 def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0.8,
-                  exact: bool = True) -> DataFrame:
+                  exact: bool = True, scored: list | None = None) -> DataFrame:
     """Nearest dimension pair for every fact pair, by mean Jaccard distance.
 
     ``left`` has distinct non-null ``l_dep, l_mun``; ``right`` has distinct
@@ -186,8 +195,11 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     ``exact=False`` the final stage skips candidates that share no
     municipality character -- the one step whose cost can approach a whole
     department per badly mangled name -- so such a pair may get a near-best
-    choice; every returned score is still the pair's true score.
+    choice; every returned score is still the pair's true score.  When
+    ``scored`` is a list, the candidate frames the search scores
+    (``l_dep, l_mun, r_dep, r_mun``) are appended to it.
     """
+    keep = _recorder(scored)
     # Both sides are read by several joins below; writing them once keeps
     # the planner from re-deriving them (and their upstream joins) each
     # time, and a lost executor re-reads files instead of recomputing.
@@ -203,7 +215,8 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
                         F.lit(None).cast("string").alias("r_mun"),
                         F.lit(None).cast("double").alias("score"))
     if departments is None:
-        return _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact)
+        return _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity,
+                                           exact, keep)
 
     # Spread by fact pair: the window, the joins on the pair and the
     # per-pair minimum below then reuse this partitioning.
@@ -221,22 +234,24 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     probe = (nearest.join(ranked, ["l_dep", "l_mun"])
              .filter(F.col("_rank") <= _prefix_len("ls_mun", F.lit(first_similarity)))
              .drop("_rank"))
-    seeded = materialize(_best(_probe_candidates(probe, mun_index)), "search_seeds")
+    seeded = materialize(_best(keep(_probe_candidates(probe, mun_index))), "search_seeds")
     unseeded = nearest.join(seeded.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
-    whole = _best(_department_members(unseeded, R))
+    whole = _best(keep(_department_members(unseeded, R)))
     first = materialize(seeded.unionByName(whole), "search_bounds")
 
     # Exact pass: every pair that can beat the seed's score is a candidate.
     bounds = first.select("l_dep", "l_mun", (F.col("best.score") + TIE_SLACK).alias("bound"))
-    final = _best(_department_candidates(per_dep, bounds, ranked, mun_index, R, exact))
+    final = _best(keep(_department_candidates(per_dep, bounds, ranked, mun_index, R, exact)))
     missing = L.join(final, ["l_dep", "l_mun"], "left_anti")
     return _finish(final.unionByName(_fallback_best(missing, right)))
 
 
-def _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact):
+def _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact,
+                                keep=_recorder(None)):
     """Two-stage search used when the department vocabulary is too large to attach."""
-    first = materialize(_best(_candidates(
-        _prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)), mun_index)), "search_first")
+    first = materialize(_best(keep(_candidates(
+        _prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)), mun_index))),
+        "search_first")
     done_bound = (1.0 - first_similarity) / 2.0 - TIE_SLACK
     settled = first.filter(F.col("best.score") <= done_bound)
     pending = (L.join(settled.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
@@ -244,7 +259,7 @@ def _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity,
                # Without a candidate the bound is the largest possible score.
                .withColumn("bound", F.coalesce(F.col("best.score"), F.lit(1.0)) + TIE_SLACK)
                .drop("best"))
-    second = _best(_wide_candidates(pending, freq, mun_index, R, exact))
+    second = _best(keep(_wide_candidates(pending, freq, mun_index, R, exact)))
     orphans = pending.join(second, ["l_dep", "l_mun"], "left_anti")
     return _finish(settled.unionByName(second).unionByName(_fallback_best(orphans, right)))
 
@@ -361,6 +376,36 @@ def name_crosswalk(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombr
     return chosen.unionByName(incomplete)
 
 
+def candidate_counts(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
+                     mun: str = "muni_nombre", first_similarity: float = 0.8) -> DataFrame:
+    """How many registry name pairs the exact search scores for each fact pair.
+
+    ``fact_pairs`` holds distinct ``dep, mun`` values (pairs with a null
+    name are not searched).  Returns ``dep, mun``, ``candidatos`` (distinct
+    registry pairs scored over all passes; 0 for a pair that shares no
+    character and takes the overall tie-break), ``pares_registro`` (all
+    registry pairs) and ``fraccion`` = their ratio: the share of an
+    all-pairs search that the pruning still pays for.
+    """
+    complete = fact_pairs.filter(F.col(dep).isNotNull() & F.col(mun).isNotNull())
+    left = complete.select(F.col(dep).alias("l_dep"), F.col(mun).alias("l_mun"))
+    right = dimension_pairs(dim)
+    total = right.count()
+    scored: list[DataFrame] = []
+    nearest_pairs(left, right, first_similarity, True, scored=scored)
+    cands = scored[0]
+    for more in scored[1:]:
+        cands = cands.unionByName(more)
+    per_pair = cands.distinct().groupBy("l_dep", "l_mun").agg(
+        F.count("*").alias("candidatos"))
+    out = left.join(per_pair, ["l_dep", "l_mun"], "left")
+    n = F.coalesce(F.col("candidatos"), F.lit(0)).cast("bigint")
+    return out.select(
+        F.col("l_dep").alias(dep), F.col("l_mun").alias(mun), n.alias("candidatos"),
+        F.lit(total).cast("bigint").alias("pares_registro"),
+        (n / F.lit(total)).alias("fraccion"))
+
+
 def resolve_pairs(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
                   mun: str = "muni_nombre", exact: bool = True) -> DataFrame:
     """Resolve each distinct fact name pair: exact match, else the crosswalk.

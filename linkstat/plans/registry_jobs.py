@@ -150,6 +150,13 @@ def approx_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link.name_crosswalk(pairs, stages.clean_municipios(spark, tables_dir), exact=False)
 
 
+def name_candidate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unmatched provider name pair, how many registry pairs the exact search scores."""
+    res = stages.name_resolution(spark, tables_dir).filter(F.col("tCruce") == "Distancia")
+    return link.candidate_counts(res.select("depa_nombre", "muni_nombre"),
+                                 stages.clean_municipios(spark, tables_dir))
+
+
 def repaired_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmatched provider rows with the crosswalk's names and the municipality attached."""
     linked = stages.linked_base(spark, tables_dir)

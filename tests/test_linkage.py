@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkstat.operators import clean, indicators, link
 from linkstat.plans import registry_jobs, stages
 
-from brute_force import nearest
+from brute_force import jaccard, nearest
 
 MUNI_SCHEMA = ("Departamento string, Dep string, Municipio string, Depmun string, "
                "Superficie string, Poblacion string, Irural string, Region string")
@@ -179,3 +179,49 @@ def test_hot_entities_give_the_same_counts(spark, small_registry):
     split = {r["codigo_habilitacion"]: r["no_sedes"]
              for r in link.link_records(facts, dim, hot_rows=1).collect()}
     assert normal == split
+
+
+def test_scored_candidates_hold_every_best_pair(spark):
+    # Random made-up names: whatever the search prunes, every registry pair
+    # that reaches the best score must be among the pairs it scored.
+    rng = random.Random(5)
+    alphabet = "abcdeñfgh ijklmAB"
+
+    def word(n):
+        return "".join(rng.choice(alphabet) for _ in range(n))
+    right_rows = list({(word(rng.randint(3, 8)), word(rng.randint(1, 10))): None
+                       for _ in range(50)})
+    right_rows = [(d, m, f"{i:05d}") for i, (d, m) in enumerate(right_rows)]
+    left_rows = list({(word(rng.randint(1, 8)), word(rng.randint(1, 10))) for _ in range(60)})
+    left_rows.append(("XYZ", "WVU"))  # shares no character with any registry name
+    left = spark.createDataFrame(left_rows, "l_dep string, l_mun string")
+    right = spark.createDataFrame(right_rows, "r_dep string, r_mun string, r_key string")
+    scored = []
+    link.nearest_pairs(left, right, 0.8, scored=scored)
+    seen = set()
+    for frame in scored:
+        seen |= {tuple(r) for r in frame.collect()}
+    for ld, lm in left_rows:
+        scores = {(rd, rm): (jaccard(ld, rd) + jaccard(lm, rm)) / 2 for rd, rm, _ in right_rows}
+        best = min(scores.values())
+        if best == 1.0:
+            continue
+        for (rd, rm), s in scores.items():
+            if round(s, 12) == round(best, 12):
+                assert (ld, lm, rd, rm) in seen, (ld, lm, rd, rm)
+
+
+def test_candidate_stats_cover_every_unmatched_pair(spark, sf001):
+    stats = registry_jobs.name_candidate_stats(spark, sf001)
+    rows = stats.collect()
+    unmatched = registry_jobs.name_crosswalk(spark, sf001).filter(
+        F.col("depa_nombre").isNotNull() & F.col("muni_nombre").isNotNull())
+    assert len(rows) == unmatched.count() > 0
+    total = rows[0]["pares_registro"]
+    assert total == stages.clean_municipios(spark, sf001).filter(
+        F.col("Departamento").isNotNull() & F.col("Municipio").isNotNull()).select(
+        "Departamento", "Municipio").distinct().count()
+    assert all(0 <= r["candidatos"] <= total for r in rows)
+    assert all(r["fraccion"] == pytest.approx(r["candidatos"] / total) for r in rows)
+    # The pruning scores far fewer pairs than an all-pairs search.
+    assert sum(r["candidatos"] for r in rows) < 0.5 * total * len(rows)
