@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstat.llm.tables import small
 from linkstat.llm.words import lower_ascii, split_words
 
 #: ASCII characters other than digits and letters end a word.
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-#: Rows up to which a side of a join is broadcast; beyond, Spark shuffles both sides.
-BROADCAST_ROWS = 200_000
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
@@ -52,7 +51,7 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, items: DataFrame,
     windows = item_windows(items, item_id_col, item_text_col, length).checkpoint()
 
     item_words = windows.select(F.explode("window").alias("word")).distinct()
-    frequency = (rows.select(F.explode("words").alias("word")).join(_small(item_words), "word")
+    frequency = (rows.select(F.explode("words").alias("word")).join(small(item_words), "word")
                  .groupBy("word").count())
     # A window with a word that the corpus lacks occurs nowhere.
     rarest = (windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
@@ -66,7 +65,7 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, items: DataFrame,
     start = F.col("at") - F.col("offset")
     candidates = (rows.select("text_hash", F.size("words").alias("n_words"),
                               F.posexplode("words").alias("at", "word"))
-                  .join(_small(rarest), "word")
+                  .join(small(rarest), "word")
                   .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
                   .groupBy("text_hash")
                   .agg(F.collect_set(F.struct(start.alias("start"), "window", "items"))
@@ -74,7 +73,7 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, items: DataFrame,
 
     hits = F.filter("candidates", lambda c: F.slice("words", c["start"] + 1, F.size(c["window"]))
                     == c["window"])
-    found = (rows.join(_small(candidates), "text_hash", "left")
+    found = (rows.join(small(candidates), "text_hash", "left")
              .select("id", F.size("words").cast("long").alias("n_words"),
                      F.coalesce(hits, F.array()).alias("hits")))
     inside = F.flatten(F.transform(
@@ -84,11 +83,6 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str, items: DataFrame,
                         F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"))
 
 
-def _small(side: DataFrame) -> DataFrame:
-    """Mark a side of a join for broadcast if its rows are counted to be few enough."""
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
-
-
 def is_contaminated(share_of_words: int = 20) -> Column:
     """Whether at least one in ``share_of_words`` words lies inside item passages."""
     return (F.col("n_hit") > 0) & (share_of_words * F.col("n_hit") >= F.col("n_words"))

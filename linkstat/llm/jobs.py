@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstat.llm import (
-    bpe, decontamination, language_id, quality, sharding, simhash, url_filter)
+    bpe, decontamination, language_id, quality, sharding, simhash, substrings,
+    url_filter)
 from linkstat.llm.tables import read_table
 
 #: Decisions that hold whatever the list of repeated addresses says.
@@ -128,3 +129,11 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         held_out("id", 4).alias("held_out"),
         F.col("lang").alias("lang_pred"), "score")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that the corpus has more than once."""
+    left = substrings.remove_repeated_passages(
+        read_table(spark, tables_dir, "documents"), "doc_id", "text", length=35)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
+                       F.sha2("text", 256).alias("kept_sha256"))

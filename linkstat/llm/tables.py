@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows up to which a side of a join is broadcast; beyond, Spark shuffles both sides.
+BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -13,6 +18,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def small(side: DataFrame) -> DataFrame:
+    """Mark a side of a join for broadcast if its rows are counted to be few enough.
+
+    ``side`` is best a written or checkpointed table, as counting reads it.
+    """
+    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+
+
 def text_slices(batches: Iterator[pa.RecordBatch],
                 max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``max_bytes``, or one row.
@@ -26,3 +39,34 @@ def text_slices(batches: Iterator[pa.RecordBatch],
         rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], key: str,
+             limit: int) -> Iterator[tuple[list[pa.RecordBatch], bool]]:
+    """Runs of at least two rows with equal ``key``, from batches sorted by it.
+
+    Yields the run's rows, in parts, and True.  Of a run of more than
+    ``limit`` rows, parts come as they arrive, with False, so that no more
+    is held at once.
+    """
+    parts: list[pa.RecordBatch] = []
+    held, current = 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        starts, stops = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(keys)]))
+        edge = (starts == 0) | (stops == len(keys))  # may go on in the next batch or from the last
+        for i in np.flatnonzero(edge | (stops - starts > 1)):
+            if current is None or keys[starts[i]] != current:
+                if 1 < held <= limit:
+                    yield parts, True
+                parts, held, current = [], 0, keys[starts[i]]
+            parts.append(batch.slice(starts[i], stops[i] - starts[i]))
+            held += int(stops[i] - starts[i])
+            if held > limit:
+                yield parts, False
+                parts = []
+    if 1 < held <= limit:
+        yield parts, True
