@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstat.llm import (
-    bpe, decontamination, language_id, quality, sharding, simhash, substrings,
+    bpe, decontamination, language_id, language_model, quality, sharding, simhash, substrings,
     url_filter)
 from linkstat.llm.tables import read_table
 
@@ -137,3 +137,12 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "documents"), "doc_id", "text", length=35)
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_model.fit(spark, docs.where(~held_out("doc_id", 7)), "text")
+    return language_model.score(docs, "doc_id", "text", model).select(
+        F.col("id").alias("doc_id"), held_out("id", 7).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
