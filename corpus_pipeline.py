@@ -2,6 +2,7 @@
 
 ``STAGES`` lists the stages in order.  A stage takes what the one before it
 kept and returns the columns of ``documents``; the last returns token ids.
+Repeated rows and null ids are documents like any other.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstat.llm import bpe, decontamination, jobs, quality, simhash
-from linkstat.llm.tables import read_table
+from linkstat.llm import bpe, decontamination, jobs, quality, simhash, substrings
+from linkstat.llm.tables import read_table, small
 from linkstat.sources.sinks import materialize
 
 
@@ -21,28 +22,49 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text", shingle_words=4, distance=4)
-    first = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = simhash.near_duplicate_groups(keyed, "_key", "text", shingle_words=4, distance=4)
+    rows = (groups.groupBy(F.col("id").alias("_key"))
+            .agg(F.first(F.col("id").eqNullSafe(F.col("component_id"))).alias("first"),
+                 F.count("*").alias("rows")))
+    # Most documents are the first of their group and occur once: only the others are joined.
+    others = rows.where("NOT first OR rows > 1").checkpoint()
+    marked = keyed.join(small(others), keyed["_key"].eqNullSafe(others["_key"]), "left")
+    once = marked.where("first IS NULL").select(docs.columns)
+    repeated = marked.where("first").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.union(repeated)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of 35 words or more that occur again; none that is then empty."""
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    keyed = docs.select(F.struct(*others).alias("_row"), "text")
+    left = substrings.remove_repeated_passages(keyed, "_row", "text", length=35)
+    return (left.where("text != ''").select("id.*", "text")
+            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies inside benchmark passages."""
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), "text")
     found = decontamination.find_passages(
-        docs, "doc_id", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    bad = found.where(decontamination.is_contaminated()).select(F.col("id").alias("doc_id"))
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+        keyed, "_row", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
+    return found.where(~decontamination.is_contaminated()).select("id.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, for which decoding returned the text."""
+    """Token ids of every document, and whether decoding them returns its text."""
     vocabulary = jobs.default_vocabulary(spark)
-    return bpe.encode(docs, "doc_id", "text", vocabulary).withColumnRenamed("id", "doc_id")
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_key"), "text")
+    tokens = bpe.decode(bpe.encode(keyed, "_key", "text", vocabulary), vocabulary)
+    return tokens.select("id.doc_id", "ids", (F.xxhash64("decoded") == F.col("id.text_hash"))
+                         .alias("lossless"))
 
 
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near-duplicates", keep_one_of_near_duplicates),
+    ("repeated passages", remove_repeated_passages),
     ("benchmark decontamination", drop_contaminated),
     ("BPE encoding", encode_tokens),
 ]

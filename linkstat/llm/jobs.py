@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstat.llm import (
-    bpe, decontamination, language_id, language_model, quality, sharding, simhash, substrings,
-    url_filter)
+    bpe, decontamination, html_text, language_id, language_model, quality,
+    sharding, simhash, substrings, url_filter)
 from linkstat.llm.tables import read_table
 
 #: Decisions that hold whatever the list of repeated addresses says.
@@ -135,8 +135,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that the corpus has more than once."""
     left = substrings.remove_repeated_passages(
         read_table(spark, tables_dir, "documents"), "doc_id", "text", length=35)
+    kept = F.array_join(quality.words(F.col("text")), " ")
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
-                       F.sha2("text", 256).alias("kept_sha256"))
+                       F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,3 +147,10 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, "doc_id", "text", model).select(
         F.col("id").alias("doc_id"), held_out("id", 7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return html_text.extract(pages, "page", "html").select(
+        "id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))

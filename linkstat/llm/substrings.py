@@ -170,8 +170,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, length
     """``id``, ``n_words``, ``n_removed`` and ``text`` of every row, without repeated passages.
 
     Each word inside a window of ``length`` consecutive words that also
-    begins anywhere else, in the same or another row, is removed; the words
-    left are joined by one space.  Windows are judged on the input, so no
+    begins anywhere else, in the same or another row, is removed, and the
+    words left are joined by one space; a text that loses none stays as it is.  Windows are judged on the input, so no
     copy of a passage stays.  Words are separated by ASCII white space and
     compared as they are written.  A null or empty text has no words, one of
     fewer than ``length`` words is left whole.  Repeated rows stay and count
@@ -208,7 +208,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, length
                     kept += words[at:]
                 total.append(len(words))
                 removed.append(len(words) - len(kept))
-                texts.append(b" ".join(kept).decode())
+                texts.append(b" ".join(kept).decode() if len(kept) < len(words) else row["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.string())], names=["id", "n_words", "n_removed", "text"])
