@@ -188,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, length
     spans = (repeated_spans(searched, length, limit).groupBy("text_key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")).checkpoint())
     joined = (rows.join(small(copied.select("text_key", "copies")), "text_key", "left")
-              .join(small(spans), "text_key", "left")
+              .join(small(spans, 1 + F.size("spans")), "text_key", "left")
               .select("id", "text", F.col("copies").isNotNull().alias("copied"),
                       F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops")))
 

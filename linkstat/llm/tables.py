@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows up to which a side of a join is broadcast; beyond, Spark shuffles both sides.
-BROADCAST_ROWS = 500_000
+#: Values up to which a side of a join is broadcast; beyond, Spark shuffles both sides.
+BROADCAST_VALUES = 1_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,12 +18,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def small(side: DataFrame) -> DataFrame:
-    """Mark a side of a join for broadcast if its rows are counted to be few enough.
+def small(side: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Mark a side of a join for broadcast if it is counted to be small enough.
 
+    ``weight`` is the number of values in a row, for rows with long arrays.
     ``side`` is best a written or checkpointed table, as counting reads it.
     """
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+    values = side.agg(F.sum(weight if isinstance(weight, Column) else F.lit(weight))).first()[0]
+    return F.broadcast(side) if (values or 0) <= BROADCAST_VALUES else side
 
 
 def text_slices(batches: Iterator[pa.RecordBatch],
