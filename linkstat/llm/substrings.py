@@ -15,7 +15,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstat.llm.tables import key_runs, small, text_slices
@@ -53,30 +53,45 @@ def minimiser_runs(words: list[bytes], length: int, group: int) -> tuple[np.ndar
     return starts, np.concatenate((starts[1:], [len(place)])), groups[place[starts]]
 
 
+_PLACE = pa.struct([("text_key", pa.binary()), ("start", pa.int64())])
+_PLACES = "array<struct<text_key: binary, start: long>>"
+
+
+def _with_places(names: dict[str, pa.Array], places: list[list[dict]]) -> pa.RecordBatch:
+    """A batch of the given columns and of lists of places."""
+    return pa.RecordBatch.from_arrays([*names.values(), pa.array(places, pa.list_(_PLACE))],
+                                      names=[*names, "places"])
+
+
 def _pack(length: int):
-    """One row for every minimiser run of a text, with the words that its windows cover."""
+    """Minimiser runs: bucket, the words that the run's windows cover, and its places.
+
+    Equal runs of the texts at hand are one row, so that a passage of many
+    texts is sent a few times only.  One with several places comes as two
+    rows, the first place and the others: what repeats has two rows or more.
+    """
     group = min(MINIMISER_WORDS, length)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4_000_000):
-            texts, firsts, buckets, strings = [], [], [], []
-            for key, text in zip(batch.column("text_key"), batch.column("text")):
+            runs: dict[bytes, tuple[int, list[dict]]] = {}
+            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
                 words = (text.as_py() or "").encode().split()
                 if len(words) < length:
                     continue
                 starts, stops, hashes = minimiser_runs(words, length, group)
                 joined = b" ".join(words)
                 at = np.cumsum([0, *(len(w) + 1 for w in words)])
-                strings += [joined[i:j] for i, j in zip(at[starts].tolist(),
-                                                        (at[stops + length - 1] - 1).tolist())]
-                firsts.append(starts)
-                buckets.append(hashes)
-                texts += [key.as_py()] * len(starts)
-            if texts:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(buckets).view(np.int64)), pa.array(strings, pa.binary()),
-                     pa.array(texts, pa.binary()), pa.array(np.concatenate(firsts))],
-                    names=["bucket", "words", "text_key", "start"])
+                ends = at[stops + length - 1] - 1
+                for start, i, j, bucket in zip(starts.tolist(), at[starts].tolist(), ends.tolist(),
+                                               hashes.view(np.int64).tolist()):
+                    runs.setdefault(joined[i:j], (bucket, []))[1].append({"text_key": key, "start": start})
+            rows = [(bucket, words, part) for words, (bucket, places) in runs.items()
+                    for part in (places[:1], places[1:]) if part]
+            if rows:
+                buckets, strings, places = zip(*rows)
+                yield _with_places({"bucket": pa.array(buckets, pa.int64()),
+                                    "words": pa.array(strings, pa.binary())}, places)
     return packed
 
 
@@ -90,57 +105,52 @@ def _windows(words: bytes, length: int) -> list[bytes]:
 
 
 def _repeated(length: int, limit: int):
-    """Spans of repeated windows in every bucket; strings of buckets over ``limit`` are passed on."""
+    """Places of repeated spans, with their lengths; strings of buckets over ``limit`` are passed on."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts, whole in key_runs(batches, "bucket", limit):
-            table = pa.Table.from_batches(parts)
             if not whole:
-                none = pa.nulls(len(table), pa.int64())
-                yield from (table.select(["text_key", "start"]).append_column("stop", none)
-                            .append_column("words", table["words"]).to_batches())
+                for part in parts:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.nulls(len(part), pa.int64()), part["words"], part["places"]],
+                        names=["size", "words", "places"])
                 continue
-            places = zip(table["text_key"].to_pylist(), table["start"].to_pylist())
+            table = pa.Table.from_batches(parts)
             by_words: dict[bytes, list] = {}
-            for words, place in zip(table["words"].to_pylist(), places):
-                by_words.setdefault(words, []).append(place)
-            repeated = {(w, i) for w, own in by_words.items() if len(own) > 1
+            for words, places in zip(table["words"].to_pylist(), table["places"].to_pylist()):
+                by_words.setdefault(words, []).extend(places)
+            repeated = {(w, i) for w, places in by_words.items() if len(places) > 1
                         for i in range(len(_windows(w, length)))}
             if len(by_words) > 1:
-                sorted_windows = sorted((window, w, i) for w in by_words
-                                        for i, window in enumerate(_windows(w, length)))
-                for _, same in groupby(sorted_windows, key=lambda x: x[0]):
+                windows = sorted((window, w, i) for w in by_words
+                                 for i, window in enumerate(_windows(w, length)))
+                for _, same in groupby(windows, key=lambda x: x[0]):
                     same = list(same)
                     if len(same) > 1:
                         repeated.update((w, i) for _, w, i in same)
-            rows = []
-            for words, i in repeated:
-                if (words, i - 1) in repeated:
+            sizes, spans = [], []
+            for words, first in repeated:
+                if (words, first - 1) in repeated:
                     continue  # inside a span that begins earlier
-                stop = i + 1
-                while (words, stop) in repeated:
-                    stop += 1
-                rows += [(key, start + i, start + stop - 1 + length) for key, start in by_words[words]]
-            if rows:
-                keys, starts, stops = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.binary()), pa.array(starts, pa.int64()),
-                     pa.array(stops, pa.int64()), pa.nulls(len(rows), pa.binary())],
-                    names=["text_key", "start", "stop", "words"])
+                last = first
+                while (words, last + 1) in repeated:
+                    last += 1
+                sizes.append(last - first + length)
+                spans.append([p | {"start": p["start"] + first} for p in by_words[words]])
+            if sizes:
+                yield _with_places({"size": pa.array(sizes, pa.int64()),
+                                    "words": pa.nulls(len(sizes), pa.binary())}, spans)
     return found
 
 
 def _single_windows(length: int):
-    """Every window of packed strings by a 128-bit hash."""
+    """Every window of packed strings, by a 128-bit hash, with its places."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1_000_000):
-            rows = [(key, start + i, xxhash.xxh3_128_digest(window))
-                    for key, start, words in zip(*(batch.column(c).to_pylist()
-                                                   for c in ("text_key", "start", "words")))
+            rows = [(xxhash.xxh3_128_digest(window), [p | {"start": p["start"] + i} for p in places])
+                    for words, places in zip(batch["words"].to_pylist(), batch["places"].to_pylist())
                     for i, window in enumerate(_windows(words, length))]
-            keys, starts, windows = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(starts, pa.int64()), pa.array(windows, pa.binary())],
-                names=["text_key", "start", "window"])
+            windows, places = zip(*rows)
+            yield _with_places({"window": pa.array(windows, pa.binary())}, places)
     return cut
 
 
@@ -150,19 +160,29 @@ def repeated_spans(texts: DataFrame, length: int, limit: int = BUCKET_LIMIT) ->
     ``texts`` has a binary ``text_key`` and ``text``.  Spans may overlap.
     """
     packed = texts.select("text_key", "text").mapInArrow(
-        _pack(length), "bucket long, words binary, text_key binary, start long")
+        _pack(length), f"bucket long, words binary, places {_PLACES}")
     out = materialize(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _repeated(length, limit), "text_key binary, start long, stop long, words binary"),
-        "repeated-spans")
-    spans = out.where("words IS NULL").drop("words")
+        _repeated(length, limit), f"size long, words binary, places {_PLACES}"), "repeated-spans")
+    spans = out.where("words IS NULL").select("size", F.explode("places").alias("place"))
     large = out.where("words IS NOT NULL")
-    if large.isEmpty():
-        return spans
-    single = materialize(large.select("text_key", "start", "words").mapInArrow(
-        _single_windows(length), "text_key binary, start long, window binary"), "single-windows")
-    twice = single.groupBy("window").count().where("count > 1").select("window")
-    more = single.join(twice, "window", "left_semi")
-    return spans.union(more.select("text_key", "start", F.col("start") + length))
+    if not large.isEmpty():
+        single = materialize(large.select("words", "places").mapInArrow(
+            _single_windows(length), f"window binary, places {_PLACES}"), "single-windows")
+        twice = single.groupBy("window").agg(F.sum(F.size("places")).alias("n")).where("n > 1")
+        more = single.join(twice.select("window"), "window", "left_semi")
+        spans = spans.union(more.select(F.lit(length), F.explode("places")))
+    return spans.select("place.text_key", "place.start", (F.col("place.start") + F.col("size")).alias("stop"))
+
+
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """The union of each text's spans as an array ``spans`` of disjoint ones, in order."""
+    ordered = Window.partitionBy("text_key").orderBy("start")
+    reached = F.max("stop").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    parts = (spans.withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("start")).cast("int"))
+             .withColumn("part", F.sum("new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("text_key", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
+    return parts.groupBy("text_key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, length: int = 35,
@@ -185,8 +205,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, length
     copied = (rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
               .where("copies > 1").checkpoint())
     searched = rows.join(small(copied), "text_key", "left").where("copies IS NULL OR id <=> first")
-    spans = (repeated_spans(searched, length, limit).groupBy("text_key")
-             .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")).checkpoint())
+    spans = merge_spans(repeated_spans(searched, length, limit)).checkpoint()
     joined = (rows.join(small(copied.select("text_key", "copies")), "text_key", "left")
               .join(small(spans, 1 + F.size("spans")), "text_key", "left")
               .select("id", "text", F.col("copies").isNotNull().alias("copied"),
