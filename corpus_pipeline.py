@@ -56,7 +56,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Token ids of every document, and whether decoding them returns its text."""
     vocabulary = jobs.default_vocabulary(spark)
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_key"), "text")
-    tokens = bpe.decode(bpe.encode(keyed, "_key", "text", vocabulary), vocabulary)
+    tokens = bpe.round_trip(keyed, "_key", "text", vocabulary)
     return tokens.select("id.doc_id", "ids", (F.xxhash64("decoded") == F.col("id.text_hash"))
                          .alias("lossless"))
 

@@ -20,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from linkstat.llm.tables import text_slices
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Words and token pairs that a Python worker remembers.
-MEMORY = 400_000
+#: Words that a Python worker remembers, in each of two halves, and half of the token pairs.
+MEMORY = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -100,50 +101,59 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.vocabulary = vocabulary
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
+        self.ids = {vocabulary.tokens[i].decode("latin-1"): i for i in vocabulary.reachable}
+        self.longest = max(map(len, self.ids))
         self.automaton = ahocorasick.Automaton()
-        for i in vocabulary.reachable:
-            token = vocabulary.tokens[i]
-            self.automaton.add_word(token.decode("latin-1"), (len(token), i))
+        for token, i in self.ids.items():
+            self.automaton.add_word(token, (len(token), i))
         self.automaton.make_automaton()
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging keeps the two tokens apart and whole."""
-        known = self.compatible.get((left, right))
+        pair = left << 32 | right
+        known = self.compatible.get(pair)
         if known is None:
-            if len(self.compatible) >= MEMORY:
+            if len(self.compatible) >= 2 * MEMORY:
                 self.compatible.clear()
             tokens = self.vocabulary.tokens
             known = self.vocabulary.merge(tokens[left] + tokens[right]) == [left, right]
-            self.compatible[left, right] = known
+            self.compatible[pair] = known
         return known
 
     def word(self, word: str) -> list[int]:
         """Token ids of one word."""
         data = word.encode().decode("latin-1")
-        options = [[] for _ in range(len(data) + 1)]  # by start, longest last
-        for end, found in self.automaton.iter(data):
-            options[end + 1 - found[0]].append(found)
         at, taken, dead = 0, [], set()
+        tried: dict[int, int] = {}  # length of the token last tried at each place
         while at < len(data):
-            while options[at]:
-                length, token = options[at].pop()
-                if at + length not in dead and (not taken or self.fits(taken[-1][1], token)):
-                    taken.append((length, token))
-                    at += length
-                    break
+            size = tried.get(at)
+            if size is None:
+                _, (size, token) = next(self.automaton.iter_long(data[at:at + self.longest]))
             else:
-                dead.add(at)
-                at -= taken.pop()[0]
+                token = None
+                while token is None and size > 1:
+                    size -= 1
+                    token = self.ids.get(data[at:at + size])
+                if token is None:
+                    dead.add(at)
+                    at -= taken.pop()[0]
+                    continue
+            tried[at] = size
+            if at + size not in dead and (not taken or self.fits(taken[-1][1], token)):
+                taken.append((size, token))
+                at += size
         return [token for _, token in taken]
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.word(word), np.int32).tobytes()
+        packed = self.older.get(word) or np.array(self.word(word), np.int32).tobytes()
         if len(word) < 100:
-            if len(self) >= MEMORY:
+            if len(self) >= MEMORY:  # words in use come back from the older half
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed
@@ -163,42 +173,21 @@ class Encoder(dict):
 _ENCODERS: dict[str, Encoder] = {}
 
 
-def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: Vocabulary) -> DataFrame:
-    """``id`` and ``ids``, the token ids of the whole text, of every row of ``docs``.
-
-    Special tokens are recognised where their text occurs; none is added.
-    A null or empty text has no tokens.  Repeated rows stay; an empty table
-    gives no rows; further columns are ignored.
-    """
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
+def _encode_batches(vocabulary: Broadcast):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        encoder = _ENCODERS.get(vocabulary.name)
-        if encoder is None:
-            encoder = _ENCODERS[vocabulary.name] = Encoder(vocabulary)
+        name = vocabulary.value.name
+        encoder = _ENCODERS.get(name) or _ENCODERS.setdefault(name, Encoder(vocabulary.value))
         for batch in text_slices(batches, 4_000_000):
             ids = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "ids"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"id {kind}, ids array<int>")
+    return encoded
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of the token ids ``ids``, to every row of ``encoded``.
-
-    Bytes that are no valid UTF-8 become replacement characters.  Null ids
-    give an empty text; a token id outside the vocabulary is an error.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(
-        (b"".join(vocabulary.tokens), np.cumsum([0, *map(len, vocabulary.tokens)])))
-
+def _decode_batches(table: Broadcast):
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, offsets = shared.value
+        data, offsets = table.value
         data = np.frombuffer(data, np.uint8)
         lengths = np.diff(offsets)
         for batch in text_slices(batches, 4_000_000):
@@ -213,6 +202,45 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 texts.append(data[source].tobytes().decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "decoded"])
+    return decoded
+
+
+def _offset_table(vocabulary: Vocabulary) -> tuple[bytes, np.ndarray]:
+    """All tokens in one byte string, and where each begins."""
+    return b"".join(vocabulary.tokens), np.cumsum([0, *map(len, vocabulary.tokens)])
+
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    return rows, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"
+
+
+def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: Vocabulary) -> DataFrame:
+    """``id`` and ``ids``, the token ids of the whole text, of every row of ``docs``.
+
+    Special tokens are recognised where their text occurs; none is added.
+    A null or empty text has no tokens.  Repeated rows stay; an empty table
+    gives no rows; further columns are ignored.
+    """
+    rows, schema = _texts(docs, id_col, text_col)
+    return rows.mapInArrow(_encode_batches(rows.sparkSession.sparkContext.broadcast(vocabulary)), schema)
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the text of the token ids ``ids``, to every row of ``encoded``.
+
+    Bytes that are no valid UTF-8 become replacement characters.  Null ids
+    give an empty text; a token id outside the vocabulary is an error.
+    """
+    table = encoded.sparkSession.sparkContext.broadcast(_offset_table(vocabulary))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decoded, f"{schema}, decoded string")
+    return encoded.mapInArrow(_decode_batches(table), f"{schema}, decoded string")
+
+
+def round_trip(docs: DataFrame, id_col: str, text_col: str, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass through the same Python workers."""
+    rows, schema = _texts(docs, id_col, text_col)
+    context = rows.sparkSession.sparkContext
+    encoded = _encode_batches(context.broadcast(vocabulary))
+    decoded = _decode_batches(context.broadcast(_offset_table(vocabulary)))
+    return rows.mapInArrow(lambda batches: decoded(encoded(batches)), f"{schema}, decoded string")

@@ -100,7 +100,7 @@ def default_vocabulary(spark: SparkSession) -> bpe.Vocabulary:
 
 def token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Token count and digests of the token ids and of the decoded text of every document."""
-    tokens = bpe.decode(bpe.encode(docs, "doc_id", "text", vocabulary), vocabulary)
+    tokens = bpe.round_trip(docs, "doc_id", "text", vocabulary)
     return tokens.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

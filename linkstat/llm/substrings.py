@@ -9,6 +9,7 @@ sorting puts them side by side.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -53,14 +54,8 @@ def minimiser_runs(words: list[bytes], length: int, group: int) -> tuple[np.ndar
     return starts, np.concatenate((starts[1:], [len(place)])), groups[place[starts]]
 
 
-_PLACE = pa.struct([("text_key", pa.binary()), ("start", pa.int64())])
-_PLACES = "array<struct<text_key: binary, start: long>>"
-
-
-def _with_places(names: dict[str, pa.Array], places: list[list[dict]]) -> pa.RecordBatch:
-    """A batch of the given columns and of lists of places."""
-    return pa.RecordBatch.from_arrays([*names.values(), pa.array(places, pa.list_(_PLACE))],
-                                      names=[*names, "places"])
+#: A place in a text: its key and a word number, packed without gaps.
+PLACE = np.dtype([("text_key", "V16"), ("start", "<u4")])
 
 
 def _pack(length: int):
@@ -74,7 +69,7 @@ def _pack(length: int):
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4_000_000):
-            runs: dict[bytes, tuple[int, list[dict]]] = {}
+            runs: dict[bytes, tuple[int, list[bytes]]] = {}
             for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
                 words = (text.as_py() or "").encode().split()
                 if len(words) < length:
@@ -85,13 +80,15 @@ def _pack(length: int):
                 ends = at[stops + length - 1] - 1
                 for start, i, j, bucket in zip(starts.tolist(), at[starts].tolist(), ends.tolist(),
                                                hashes.view(np.int64).tolist()):
-                    runs.setdefault(joined[i:j], (bucket, []))[1].append({"text_key": key, "start": start})
-            rows = [(bucket, words, part) for words, (bucket, places) in runs.items()
+                    runs.setdefault(joined[i:j], (bucket, []))[1].append(
+                        key + start.to_bytes(4, "little"))
+            rows = [(bucket, words, b"".join(part)) for words, (bucket, places) in runs.items()
                     for part in (places[:1], places[1:]) if part]
             if rows:
                 buckets, strings, places = zip(*rows)
-                yield _with_places({"bucket": pa.array(buckets, pa.int64()),
-                                    "words": pa.array(strings, pa.binary())}, places)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(buckets, pa.int64()), pa.array(strings, pa.binary()),
+                     pa.array(places, pa.binary())], names=["bucket", "words", "places"])
     return packed
 
 
@@ -104,21 +101,33 @@ def _windows(words: bytes, length: int) -> list[bytes]:
     return [words[at[i]:at[i + length] - 1] for i in range(len(parts) - length + 1)]
 
 
+def _spans(places: list[bytes], firsts: list[int], sizes: list[int]) -> list[pa.Array]:
+    """Text keys, starts and ends of the spans that begin some words after packed places."""
+    at = np.frombuffer(b"".join(places), PLACE)
+    counts = [len(p) // PLACE.itemsize for p in places]
+    starts = at["start"].astype(np.int64) + np.repeat(firsts, counts)
+    keys = pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(16), len(at), [None, pa.py_buffer(np.ascontiguousarray(at["text_key"]))])
+    return [keys.cast(pa.binary()), pa.array(starts), pa.array(starts + np.repeat(sizes, counts))]
+
+
 def _repeated(length: int, limit: int):
-    """Places of repeated spans, with their lengths; strings of buckets over ``limit`` are passed on."""
+    """Repeated spans of every bucket; strings of buckets over ``limit`` are passed on."""
+    names = ["text_key", "start", "stop", "words", "places"]
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts, whole in key_runs(batches, "bucket", limit):
             if not whole:
                 for part in parts:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.nulls(len(part), pa.int64()), part["words"], part["places"]],
-                        names=["size", "words", "places"])
+                    none = [pa.nulls(len(part), t) for t in (pa.binary(), pa.int64(), pa.int64())]
+                    yield pa.RecordBatch.from_arrays([*none, part["words"], part["places"]], names=names)
                 continue
-            table = pa.Table.from_batches(parts)
-            by_words: dict[bytes, list] = {}
-            for words, places in zip(table["words"].to_pylist(), table["places"].to_pylist()):
-                by_words.setdefault(words, []).extend(places)
-            repeated = {(w, i) for w, places in by_words.items() if len(places) > 1
+            rows = defaultdict(list)
+            for part in parts:
+                for words, places in zip(part["words"].to_pylist(), part["places"].to_pylist()):
+                    rows[words].append(places)
+            by_words = {words: b"".join(places) for words, places in rows.items()}
+            repeated = {(w, i) for w, places in by_words.items() if len(places) > PLACE.itemsize
                         for i in range(len(_windows(w, length)))}
             if len(by_words) > 1:
                 windows = sorted((window, w, i) for w in by_words
@@ -127,51 +136,67 @@ def _repeated(length: int, limit: int):
                     same = list(same)
                     if len(same) > 1:
                         repeated.update((w, i) for _, w, i in same)
-            sizes, spans = [], []
+            spans = []
             for words, first in repeated:
                 if (words, first - 1) in repeated:
                     continue  # inside a span that begins earlier
                 last = first
                 while (words, last + 1) in repeated:
                     last += 1
-                sizes.append(last - first + length)
-                spans.append([p | {"start": p["start"] + first} for p in by_words[words]])
-            if sizes:
-                yield _with_places({"size": pa.array(sizes, pa.int64()),
-                                    "words": pa.nulls(len(sizes), pa.binary())}, spans)
+                spans.append((by_words[words], first, last - first + length))
+            if spans:
+                columns = _spans(*map(list, zip(*spans)))
+                none = pa.nulls(len(columns[0]), pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, none, none], names=names)
     return found
 
 
 def _single_windows(length: int):
-    """Every window of packed strings, by a 128-bit hash, with its places."""
+    """Every window of packed strings, by a 128-bit hash, with its place in the string."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1_000_000):
-            rows = [(xxhash.xxh3_128_digest(window), [p | {"start": p["start"] + i} for p in places])
+            rows = [(xxhash.xxh3_128_digest(window), i, places)
                     for words, places in zip(batch["words"].to_pylist(), batch["places"].to_pylist())
                     for i, window in enumerate(_windows(words, length))]
-            windows, places = zip(*rows)
-            yield _with_places({"window": pa.array(windows, pa.binary())}, places)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in
+                 zip(zip(*rows), (pa.binary(), pa.int64(), pa.binary()))],
+                names=["window", "first", "places"])
     return cut
 
 
+def _unpack(length: int):
+    """Spans of single windows."""
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                firsts = batch["first"].to_pylist()
+                yield pa.RecordBatch.from_arrays(
+                    _spans(batch["places"].to_pylist(), firsts, [length] * len(firsts)),
+                    names=["text_key", "start", "stop"])
+    return unpacked
+
+
 def repeated_spans(texts: DataFrame, length: int, limit: int = BUCKET_LIMIT) -> DataFrame:
     """Word spans ``start`` to ``stop`` of ``texts`` that windows occurring twice or more cover.
 
-    ``texts`` has a binary ``text_key`` and ``text``.  Spans may overlap.
+    ``texts`` has a ``text_key`` of 16 bytes and ``text``.  Spans may overlap.
     """
+    span = "text_key binary, start long, stop long"
     packed = texts.select("text_key", "text").mapInArrow(
-        _pack(length), f"bucket long, words binary, places {_PLACES}")
+        _pack(length), "bucket long, words binary, places binary")
     out = materialize(packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _repeated(length, limit), f"size long, words binary, places {_PLACES}"), "repeated-spans")
-    spans = out.where("words IS NULL").select("size", F.explode("places").alias("place"))
+        _repeated(length, limit), f"{span}, words binary, places binary"), "repeated-spans")
+    spans = out.where("words IS NULL").select("text_key", "start", "stop")
     large = out.where("words IS NOT NULL")
-    if not large.isEmpty():
-        single = materialize(large.select("words", "places").mapInArrow(
-            _single_windows(length), f"window binary, places {_PLACES}"), "single-windows")
-        twice = single.groupBy("window").agg(F.sum(F.size("places")).alias("n")).where("n > 1")
-        more = single.join(twice.select("window"), "window", "left_semi")
-        spans = spans.union(more.select(F.lit(length), F.explode("places")))
-    return spans.select("place.text_key", "place.start", (F.col("place.start") + F.col("size")).alias("stop"))
+    if large.isEmpty():
+        return spans
+    single = materialize(large.select("words", "places").mapInArrow(
+        _single_windows(length), "window binary, first long, places binary"), "single-windows")
+    times = F.sum(F.octet_length("places")) / PLACE.itemsize
+    twice = single.groupBy("window").agg(times.alias("times")).where("times > 1").select("window")
+    more = single.join(twice, "window", "left_semi").select("first", "places")
+    return spans.union(more.mapInArrow(_unpack(length), span))
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
