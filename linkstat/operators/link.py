@@ -242,6 +242,10 @@ def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0
     # Exact pass: every pair that can beat the seed's score is a candidate.
     bounds = first.select("l_dep", "l_mun", (F.col("best.score") + TIE_SLACK).alias("bound"))
     final = _best(keep(_department_candidates(per_dep, bounds, ranked, mun_index, R, exact)))
+    # The seed stays a candidate, so every pair keeps a true score when the
+    # approximate search skips the names that could replace it.
+    final = (final.unionByName(first).groupBy("l_dep", "l_mun")
+             .agg(F.min("best").alias("best")))
     missing = L.join(final, ["l_dep", "l_mun"], "left_anti")
     return _finish(final.unionByName(_fallback_best(missing, right)))
 
@@ -432,6 +436,27 @@ def resolve_pairs(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombre
     return exact_rows.unionByName(fuzzy_rows)
 
 
+def _same_names(dep: str, mun: str):
+    """Equal name pairs; a null name equals a null name."""
+    return F.col(dep).eqNullSafe(F.col("_d")) & F.col(mun).eqNullSafe(F.col("_m"))
+
+
+def exact_matches(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
+                  mun: str = "muni_nombre",
+                  attributes: list[str] = DIMENSION_ATTRIBUTES) -> DataFrame:
+    """Fact rows whose name pair a dimension row has, with that row's attributes."""
+    d = dim.select(F.col("Departamento").alias("_d"), F.col("Municipio").alias("_m"), *attributes)
+    return (facts.join(d, _same_names(dep, mun)).drop("_d", "_m")
+            .withColumn("tCruce", F.lit("Exacto")))
+
+
+def unmatched_rows(facts: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
+                   mun: str = "muni_nombre") -> DataFrame:
+    """Fact rows whose name pair no dimension row has."""
+    names = dim.select(F.col("Departamento").alias("_d"), F.col("Municipio").alias("_m"))
+    return facts.join(names, _same_names(dep, mun), "left_anti")
+
+
 def attach_dimension(resolution: DataFrame, dim: DataFrame,
                      attributes: list[str] = DIMENSION_ATTRIBUTES) -> DataFrame:
     """One row per resolved pair and dimension row holding its target names.

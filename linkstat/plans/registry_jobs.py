@@ -122,18 +122,15 @@ def link_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider rows whose cleaned name pair equals a registry pair, with its attributes."""
-    linked = stages.linked_base(spark, tables_dir)
-    return linked.filter(F.col("tCruce") == "Exacto").select(
-        *PRESTADOR_COLUMNS, *link.DIMENSION_ATTRIBUTES, "tCruce")
+    matches = link.exact_matches(stages.clean_prestadores(spark, tables_dir),
+                                 stages.clean_municipios(spark, tables_dir))
+    return matches.select(*PRESTADOR_COLUMNS, *link.DIMENSION_ATTRIBUTES, "tCruce")
 
 
 def unmatched_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned provider rows whose name pair matches no registry pair exactly."""
-    facts = stages.clean_prestadores(spark, tables_dir)
-    res = stages.name_resolution(spark, tables_dir).filter(F.col("tCruce") == "Distancia")
-    cond = (facts["depa_nombre"].eqNullSafe(res["depa_nombre"])
-            & facts["muni_nombre"].eqNullSafe(res["muni_nombre"]))
-    return facts.join(res, cond, "left_semi")
+    return link.unmatched_rows(stages.clean_prestadores(spark, tables_dir),
+                               stages.clean_municipios(spark, tables_dir))
 
 
 def name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,16 +142,14 @@ def name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest registry pair of each unmatched provider pair, one-stage search."""
-    res = stages.name_resolution(spark, tables_dir).filter(F.col("tCruce") == "Distancia")
-    pairs = res.select("depa_nombre", "muni_nombre")
+    pairs = unmatched_providers(spark, tables_dir).select("depa_nombre", "muni_nombre").distinct()
     return link.name_crosswalk(pairs, stages.clean_municipios(spark, tables_dir), exact=False)
 
 
 def name_candidate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unmatched provider name pair, how many registry pairs the exact search scores."""
-    res = stages.name_resolution(spark, tables_dir).filter(F.col("tCruce") == "Distancia")
-    return link.candidate_counts(res.select("depa_nombre", "muni_nombre"),
-                                 stages.clean_municipios(spark, tables_dir))
+    pairs = unmatched_providers(spark, tables_dir).select("depa_nombre", "muni_nombre").distinct()
+    return link.candidate_counts(pairs, stages.clean_municipios(spark, tables_dir))
 
 
 def repaired_providers(spark: SparkSession, tables_dir: str) -> DataFrame:

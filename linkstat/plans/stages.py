@@ -29,28 +29,30 @@ _INPUTS = {
     "linked_base": ["municipios", "prestadores"],
     "municipality_table": ["municipios", "prestadores"],
     "municipality_segments": ["municipios", "prestadores"],
+    "provider_file_lines": ["archivo_prestadores"],
     "provider_file_rows": ["archivo_prestadores"],
+    "provider_file_rejects": ["archivo_prestadores"],
     "linked_delivered_files": ["archivo_prestadores", "municipios"],
 }
 
 
-def _signature(tables_dir: str, names: list[str]) -> tuple:
+def _signature(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
+    """Path, size and modification time of every file of the tables, on any Hadoop file system."""
     sig = []
     for n in names:
-        p = registry.table_path(tables_dir, n)
-        try:
-            st = os.stat(p)
-            sig.append((n, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((n, None, None))
-    return tuple(sig)
+        path = spark._jvm.org.apache.hadoop.fs.Path(registry.table_path(tables_dir, n))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            sig.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(sig))
 
 
 def staged(spark: SparkSession, tables_dir: str, stage: str,
            build: Callable[[], DataFrame]) -> DataFrame:
     """Return stage ``stage`` for ``tables_dir``, writing it on first use."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), stage,
-           _signature(tables_dir, _INPUTS.get(stage, [])))
+           _signature(spark, tables_dir, _INPUTS.get(stage, [])))
     path = _WRITTEN.get(key)
     if path is None:
         path = work_path(spark, stage)

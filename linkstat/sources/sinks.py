@@ -7,6 +7,7 @@ written table both survives executor loss and cuts a long lineage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -34,6 +35,14 @@ def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
     return os.path.join(shared_dir(spark), "linkstat", leaf)
 
 
+def input_tag(tables_dir: str) -> str:
+    """A folder name for one input folder, different for every full path."""
+    path = tables_dir.rstrip("/")
+    if "://" not in path:
+        path = os.path.abspath(path)
+    return f"{os.path.basename(path)}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, replacing whatever was at ``path``."""
     writer = df.write.mode("overwrite")

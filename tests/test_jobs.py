@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkstat.operators import clean, indicators, link, quality
-from linkstat.plans import duckdb_sql, file_jobs, registry_jobs, report_jobs, stages
+from linkstat.plans import (
+    duckdb_sql, file_jobs, registry_jobs, report_jobs, stages, stream_jobs)
+from linkstat.sources.delimited import PROVIDER_FILE_FIELDS
 from linkstat.streaming import region_indicator as stream_region
 
 REFERENCE_SQL = {
@@ -285,3 +287,41 @@ def test_delivered_site_changes_match_brute_force(spark, sf001):
     assert sum(want.values()) > 0
     assert got == want
     assert all(r["n_cambios"] == sum(r[f] for f in flags) for r in got_rows)
+
+
+def _delivered(spark, folder, bad_lines: int) -> str:
+    """A made-up delivered file with ``bad_lines`` lines of one field, as a folder of part files."""
+    header = ";".join(PROVIDER_FILE_FIELDS)
+    good = ";".join(f"v{i}" for i in range(len(PROVIDER_FILE_FIELDS)))
+    lines = [header, good, good, *["lonely"] * bad_lines]
+    df = spark.createDataFrame([("f.csv", i, bytearray(x.encode())) for i, x in enumerate(lines, 1)],
+                               "archivo string, linea bigint, contenido binary")
+    df.repartition(3, "linea").write.parquet(f"{folder}/archivo_prestadores.parquet")
+    return str(folder)
+
+
+def test_inputs_with_one_folder_name_stay_apart(spark, tmp_path):
+    first = _delivered(spark, tmp_path / "a" / "day", bad_lines=1)
+    second = _delivered(spark, tmp_path / "b" / "day", bad_lines=4)
+    counts = [file_jobs.provider_file_rejects(spark, d).count() for d in (first, second, first)]
+    assert counts == [1, 4, 1]
+    assert report_jobs.report_dir(spark, first) != report_jobs.report_dir(spark, second)
+
+
+def test_streamed_lines_equal_the_batch_load(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "FILES_PER_BATCH", 1)
+    folder = _delivered(spark, tmp_path / "parts", bad_lines=2)
+    for tables in (sf0001, folder):
+        streamed = stream_jobs.stream_provider_files(spark, tables)
+        batch = file_jobs.load_provider_files(spark, tables)
+        assert sorted(map(str, streamed.select(batch.columns).collect())) == sorted(
+            map(str, batch.collect()))
+
+
+def test_a_changed_input_is_read_again(spark, tmp_path):
+    folder = _delivered(spark, tmp_path / "x", bad_lines=1)
+    assert file_jobs.provider_file_rejects(spark, folder).count() == 1
+    more = spark.createDataFrame([("f.csv", 99, bytearray(b"lonely"))],
+                                 "archivo string, linea bigint, contenido binary")
+    more.write.mode("append").parquet(f"{folder}/archivo_prestadores.parquet")
+    assert file_jobs.provider_file_rejects(spark, folder).count() == 2

@@ -225,3 +225,12 @@ def test_candidate_stats_cover_every_unmatched_pair(spark, sf001):
     assert all(r["fraccion"] == pytest.approx(r["candidatos"] / total) for r in rows)
     # The pruning scores far fewer pairs than an all-pairs search.
     assert sum(r["candidatos"] for r in rows) < 0.5 * total * len(rows)
+
+
+def test_approximate_search_scores_names_without_a_common_character(spark):
+    # Made-up names: the municipality shares no letter with any registry name.
+    dim = spark.createDataFrame([("Antioquia", "Medellin", "05001"), ("Cauca", "Cali", "76001")],
+                                "Departamento string, Municipio string, Depmun string")
+    facts = spark.createDataFrame([("Antioquia", "Xyz")], "depa_nombre string, muni_nombre string")
+    row = link.name_crosswalk(facts, dim, exact=False).first()
+    assert (row["Departamento"], row["distProm"]) == ("Antioquia", 0.5)
