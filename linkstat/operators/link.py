@@ -8,27 +8,22 @@ Nearest pair search
 -------------------
 A fact pair ``(a_dep, a_mun)`` takes the dimension pair with the smallest
 ``score = (D(a_dep, b_dep) + D(a_mun, b_mun)) / 2``, where ``D`` is the
-Jaccard distance between the sets of distinct characters.  The search is
-exact without scoring all pairs: it uses *prefix filtering* (the idea of
-set-similarity joins).  If ``J(A, B) >= t`` then ``|A∩B| >= ceil(t|A|)``,
-so any fixed ordering of ``A``'s characters puts a character of ``B`` among
-its first ``|A| - ceil(t|A|) + 1``.  Characters are ordered rarest first
-(by their frequency on the dimension side), so these prefixes are short
-and select few candidates through an equi-join on the character.
-
-1. Seed: inside each fact pair's nearest dimension department(s), probe
-   the municipality prefix for a fixed similarity; a pair without a seed
-   candidate scans those departments whole.  The best seed score ``u`` is
-   an upper bound of the answer.
-2. Exact pass: a pair of department ``B`` can only score ``<= u`` when its
-   municipality distance is at most ``t = 2u - D(a_dep, B)``.  Departments
-   with ``t < 0`` are skipped; the others are probed with the prefix for
-   similarity ``1 - t`` (every name of the department when ``t >= 1``).
-   Every pair that can tie or beat the seed is therefore scored.
-
-The department vocabulary (distinct dimension department names) is
-attached to rows as a literal array after a size check; when it is too
-large a vocabulary-free two-stage search runs instead.
+Jaccard distance between the sets of distinct characters.  Only the sets
+matter, so both sides are searched as distinct pairs of sets, and the
+dimension pair with the smallest key stands for all pairs of equal sets.
+
+The search looks for every pair within a small score bound and widens the
+bound only for the fact pairs that found none (``SCORE_BOUNDS``).  Within a
+bound ``c`` a pair of department ``B`` needs a municipality distance of at
+most ``t = 2c - D(a_dep, B)``, so far departments drop out and near ones are
+searched as a set-similarity join: sets with ``J(A, B) >= 1 - t`` have
+similar sizes and share at least ``o`` characters, hence one among the
+``|A| - o + 1`` rarest of ``A`` and the ``|B| - o + 1`` rarest of ``B``.  That
+is an equi-join on department, set size and character.
+
+A fact pair beyond all bounds is at most as far as any name of its nearest
+department, which bounds the last pass.  Names that share no character with
+it all score alike, so the department's first name stands for them.
 
 Ties are broken after rounding the score to 12 places, by the smallest
 dimension key (``Depmun``), then by the names.
@@ -36,18 +31,23 @@ dimension key (``Depmun``), then by the names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstat.functions.text import char_set, jaccard_distance
+from linkstat.functions.text import char_set
 from linkstat.operators.aggregate import HOT_KEY_ROWS, join_counts_back
 from linkstat.sources.sinks import materialize
 
-# Slack added to a best score before deriving a search bound, so that
-# pairs tied with it after rounding to 12 places are always candidates.
+# Slack added to score bounds, so that pairs tied after rounding to 12
+# places are always candidates.
 TIE_SLACK = 1e-9
 # Precision at which two scores count as tied.
 TIE_DIGITS = 12
+# Score bounds searched in turn.  A bound below one half never reaches a
+# department without a common character.
+SCORE_BOUNDS = (0.07, 0.15, 0.25, 0.35, 0.48)
 
 # Largest name-pair resolution joined to the facts by broadcast.  A row is
 # the two name pairs, the branch, the distance and six attributes, about
@@ -58,295 +58,174 @@ MAX_BROADCAST_PAIRS = 250_000
 DIMENSION_ATTRIBUTES = ["Dep", "Depmun", "Superficie", "Poblacion", "Irural", "Region"]
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Join condition where null equals null on every ``(left, right)`` column pair."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 # ---------------------------------------------------------------------------
 # Nearest pair search
 # ---------------------------------------------------------------------------
 
-def _right_side(right: DataFrame) -> DataFrame:
-    """Dimension pairs with their character sets and tie-break key."""
-    return right.select(
-        "r_dep", "r_mun", "r_key",
-        char_set("r_dep").alias("rs_dep"), char_set("r_mun").alias("rs_mun"))
+_QUERY = ["ls_dep", "ls_mun"]
 
 
-def _left_side(left: DataFrame) -> DataFrame:
-    return left.select(
-        "l_dep", "l_mun",
-        char_set("l_dep").alias("ls_dep"), char_set("l_mun").alias("ls_mun"))
+def _set_key(name: str) -> Column:
+    """A name's distinct characters as one sorted string."""
+    return F.array_join(F.array_sort(char_set(name)), "")
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Hash-spread fact pairs over every core before the search writes them.
+def _characters(set_key: str) -> Column:
+    """Characters of a set; the empty set holds one empty character."""
+    chars = char_set(set_key)
+    return F.when(F.size(chars) == 0, F.array(F.lit(""))).otherwise(chars)
 
-    The search is CPU-bound per fact pair (set intersections of every
-    candidate), while its tables are small in bytes, so adaptive coalescing
-    would otherwise pack them into a few tasks.  An explicit partition
-    count keeps one task per core; the count follows the cluster, not the
-    data.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "l_dep", "l_mun")
 
+def _set_size(set_key: str) -> Column:
+    return F.greatest(F.length(set_key), F.lit(1))
 
-def _best(candidates: DataFrame) -> DataFrame:
-    """Best candidate per fact pair, with the tie-break order of the module."""
-    score = (jaccard_distance("ls_dep", "rs_dep") + jaccard_distance("ls_mun", "rs_mun")) / 2.0
-    scored = candidates.select(
-        "l_dep", "l_mun",
-        F.struct(
-            F.round(score, TIE_DIGITS).alias("rounded"),
-            F.col("r_key").isNull().alias("key_missing"),
-            F.col("r_key").alias("key"),
-            F.col("r_dep").alias("dep"),
-            F.col("r_mun").alias("mun"),
-            score.alias("score"),
-        ).alias("best"))
-    return scored.groupBy("l_dep", "l_mun").agg(F.min("best").alias("best"))
-
-
-def _prefix_len(set_col: str, tau: Column) -> Column:
-    """Length of the prefix that must share a character with any set of similarity >= tau."""
-    size = F.size(set_col)
-    need = F.greatest(F.ceil(tau * size - TIE_SLACK), F.lit(0))
-    return F.least(size - need + 1, size)
-
-
-def _ranked_tokens(left: DataFrame, freq: DataFrame, set_col: str) -> DataFrame:
-    """Each fact pair's characters ranked rarest first (``_rank``).
-
-    Characters that no dimension name holds can never produce a candidate,
-    so they rank last; the order is otherwise by dimension frequency.  The
-    frequency table has one row per distinct character (bounded by the
-    alphabet), so it is broadcast.
-    """
-    return (left.select("*", F.explode(set_col).alias("ch"))
-            .join(F.broadcast(freq), "ch", "left")
-            .withColumn("_rank", F.row_number().over(
-                Window.partitionBy("l_dep", "l_mun")
-                .orderBy(F.col("freq").isNull(), F.col("freq"), F.col("ch"))))
-            .drop("freq"))
 
+def _set_distance(a: str, b: str) -> Column:
+    """Jaccard distance of two sets given as strings of distinct characters."""
+    shared = F.length(a) - F.length(F.call_function("translate", F.col(a), F.col(b), F.lit("")))
+    union = F.length(a) + F.length(b) - shared
+    return F.when(F.col(a) == F.col(b), 0.0).otherwise(1.0 - F.try_divide(shared, union))
 
-def _prefix_tokens(left: DataFrame, freq: DataFrame, set_col: str, tau: Column) -> DataFrame:
-    """Explode each fact pair's rarest characters: the prefix for similarity ``tau``."""
-    tokens = _ranked_tokens(left, freq, set_col)
-    return tokens.filter(F.col("_rank") <= _prefix_len(set_col, tau)).drop("_rank")
 
+def _dimension_sets(right: DataFrame) -> DataFrame:
+    """Distinct pairs of character sets with the dimension pair that wins their ties."""
+    first = F.struct(F.col("r_key").isNull().alias("key_missing"), F.col("r_key").alias("key"),
+                     F.col("r_dep").alias("dep"), F.col("r_mun").alias("mun"))
+    return (right.groupBy(_set_key("r_dep").alias("rs_dep"), _set_key("r_mun").alias("rs_mun"))
+            .agg(F.min(first).alias("first")))
 
-def _inverted(right: DataFrame, set_col: str) -> DataFrame:
-    return right.select("*", F.explode(set_col).alias("ch"))
 
+def _ranked_characters(sets: DataFrame, set_key: str, freq: DataFrame) -> DataFrame:
+    """Characters ``ch`` of each distinct set with their ``place``, rarest in the dimension first.
 
-def _candidates(tokens: DataFrame, index: DataFrame) -> DataFrame:
-    return tokens.join(index, "ch").select(
-        "l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "r_mun", "r_key", "rs_dep", "rs_mun")
+    ``freq`` has one row per distinct character, a number that the alphabet
+    bounds, so it is broadcast.
+    """
+    w = Window.partitionBy(set_key).orderBy(F.coalesce("freq", F.lit(0)), "ch")
+    return (sets.select(set_key).distinct().select(set_key, F.explode(_characters(set_key)).alias("ch"))
+            .join(F.broadcast(freq), "ch", "left")
+            .select(set_key, "ch", F.row_number().over(w).alias("place")))
 
 
-def _fallback_best(pending: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs sharing no character score 1 against every dimension pair.
-
-    They all take the overall tie-break winner, a one-row aggregate that is
-    attached as literals.
-    """
-    g = right.agg(F.min(F.struct(
-        F.col("r_key").isNull().alias("key_missing"), F.col("r_key").alias("key"),
-        F.col("r_dep").alias("dep"), F.col("r_mun").alias("mun"))).alias("g")).first()["g"]
-    if g is None:
-        return pending.select("l_dep", "l_mun", F.lit(None).cast(
-            "struct<rounded:double,key_missing:boolean,key:string,dep:string,"
-            "mun:string,score:double>").alias("best")).limit(0)
-    return pending.select("l_dep", "l_mun", F.struct(
-        F.lit(1.0).alias("rounded"), F.lit(g["key_missing"]).alias("key_missing"),
-        F.lit(g["key"]).cast("string").alias("key"), F.lit(g["dep"]).alias("dep"),
-        F.lit(g["mun"]).alias("mun"), F.lit(1.0).alias("score")).alias("best"))
-
-
-def _finish(best: DataFrame) -> DataFrame:
-    return best.select(
-        "l_dep", "l_mun",
-        F.col("best.dep").alias("r_dep"), F.col("best.mun").alias("r_mun"),
-        F.col("best.score").alias("score"))
-
-
-def _recorder(scored: list | None):
-    """Pass candidate frames through, keeping them in ``scored`` when it is a list."""
-    def keep(candidates: DataFrame) -> DataFrame:
-        if scored is not None:
-            scored.append(candidates.select("l_dep", "l_mun", "r_dep", "r_mun"))
-        return candidates
-    return keep
+def _department_distances(queries: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Distance ``d`` of every two distinct department names that share a character."""
+    left = queries.select("ls_dep").distinct().select("ls_dep", F.explode(_characters("ls_dep")).alias("ch"))
+    right = dimension.select("rs_dep").distinct().select(
+        "rs_dep", F.explode(_characters("rs_dep")).alias("ch"))
+    return (left.join(right, "ch").select("ls_dep", "rs_dep").distinct()
+            .withColumn("d", _set_distance("ls_dep", "rs_dep")))
 
 
-def nearest_pairs(left: DataFrame, right: DataFrame, first_similarity: float = 0.8,
-                  exact: bool = True, scored: list | None = None) -> DataFrame:
-    """Nearest dimension pair for every fact pair, by mean Jaccard distance.
+def _similar_names(limits: DataFrame, characters: DataFrame, index: DataFrame, longest: int,
+                   within: list[str]) -> DataFrame:
+    """Dimension sets whose municipality distance can be at most ``t``.
 
-    ``left`` has distinct non-null ``l_dep, l_mun``; ``right`` has distinct
-    non-null ``r_dep, r_mun`` and the tie-break key ``r_key``.  Returns
-    ``l_dep, l_mun, r_dep, r_mun, score`` with one row per fact pair.  With
-    ``exact=False`` the final stage skips candidates that share no
-    municipality character -- the one step whose cost can approach a whole
-    department per badly mangled name -- so such a pair may get a near-best
-    choice; every returned score is still the pair's true score.  When
-    ``scored`` is a list, the candidate frames the search scores
-    (``l_dep, l_mun, r_dep, r_mun``) are appended to it.
-    """
-    keep = _recorder(scored)
-    # Both sides are read by several joins below; writing them once keeps
-    # the planner from re-deriving them (and their upstream joins) each
-    # time, and a lost executor re-reads files instead of recomputing.
-    R = materialize(_right_side(right), "search_right")
-    L = materialize(_spread(_left_side(left)), "search_left")
-    freq = (R.select(F.explode("rs_mun").alias("ch")).groupBy("ch")
-            .agg(F.count("*").alias("freq")))
-    mun_index = _inverted(R, "rs_mun")
-    departments = _department_vocabulary(R)
-    if departments == []:
-        # No complete dimension pair: nothing can be chosen.
-        return L.select("l_dep", "l_mun", F.lit(None).cast("string").alias("r_dep"),
-                        F.lit(None).cast("string").alias("r_mun"),
-                        F.lit(None).cast("double").alias("score"))
-    if departments is None:
-        return _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity,
-                                           exact, keep)
-
-    # Spread by fact pair: the window, the joins on the pair and the
-    # per-pair minimum below then reuse this partitioning.
-    per_dep = _spread(_department_distances(L, departments))
-    ranked = _ranked_tokens(L.select("l_dep", "l_mun", "ls_mun"), freq, "ls_mun") \
-        .select("l_dep", "l_mun", "ch", "_rank")
-    ranked = materialize(_spread(ranked), "search_tokens")
-
-    # Seed: the prefix probe inside the nearest department(s) of each pair;
-    # a pair without a seed candidate scans its nearest departments whole.
-    w = Window.partitionBy("l_dep", "l_mun")
-    nearest = (per_dep.withColumn("_dmin", F.min("_d").over(w))
-               .filter(F.col("_d") <= F.col("_dmin") + TIE_SLACK)
-               .select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep"))
-    probe = (nearest.join(ranked, ["l_dep", "l_mun"])
-             .filter(F.col("_rank") <= _prefix_len("ls_mun", F.lit(first_similarity)))
-             .drop("_rank"))
-    seeded = materialize(_best(keep(_probe_candidates(probe, mun_index))), "search_seeds")
-    unseeded = nearest.join(seeded.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
-    whole = _best(keep(_department_members(unseeded, R)))
-    first = materialize(seeded.unionByName(whole), "search_bounds")
-
-    # Exact pass: every pair that can beat the seed's score is a candidate.
-    bounds = first.select("l_dep", "l_mun", (F.col("best.score") + TIE_SLACK).alias("bound"))
-    final = _best(keep(_department_candidates(per_dep, bounds, ranked, mun_index, R, exact)))
-    # The seed stays a candidate, so every pair keeps a true score when the
-    # approximate search skips the names that could replace it.
-    final = (final.unionByName(first).groupBy("l_dep", "l_mun")
-             .agg(F.min("best").alias("best")))
-    missing = L.join(final, ["l_dep", "l_mun"], "left_anti")
-    return _finish(final.unionByName(_fallback_best(missing, right)))
-
-
-def _nearest_without_vocabulary(L, R, right, freq, mun_index, first_similarity, exact,
-                                keep=_recorder(None)):
-    """Two-stage search used when the department vocabulary is too large to attach."""
-    first = materialize(_best(keep(_candidates(
-        _prefix_tokens(L, freq, "ls_mun", F.lit(first_similarity)), mun_index))),
-        "search_first")
-    done_bound = (1.0 - first_similarity) / 2.0 - TIE_SLACK
-    settled = first.filter(F.col("best.score") <= done_bound)
-    pending = (L.join(settled.select("l_dep", "l_mun"), ["l_dep", "l_mun"], "left_anti")
-               .join(first, ["l_dep", "l_mun"], "left")
-               # Without a candidate the bound is the largest possible score.
-               .withColumn("bound", F.coalesce(F.col("best.score"), F.lit(1.0)) + TIE_SLACK)
-               .drop("best"))
-    second = _best(keep(_wide_candidates(pending, freq, mun_index, R, exact)))
-    orphans = pending.join(second, ["l_dep", "l_mun"], "left_anti")
-    return _finish(settled.unionByName(second).unionByName(_fallback_best(orphans, right)))
-
-
-# Largest department vocabulary that is attached to rows as a literal array.
-MAX_DEPARTMENTS = 5_000
-
-
-def _department_vocabulary(R: DataFrame) -> list[tuple[str, list[str]]] | None:
-    """Distinct dimension department names with their character sets, if few enough."""
-    rows = R.select("r_dep", "rs_dep").distinct().limit(MAX_DEPARTMENTS + 1).collect()
-    if len(rows) > MAX_DEPARTMENTS:
-        return None
-    return [(r["r_dep"], list(r["rs_dep"])) for r in rows]
-
-
-def _department_distances(L: DataFrame, departments) -> DataFrame:
-    """Each fact pair against every dimension department name: ``r_dep, _d``.
-
-    The vocabulary is a small, size-checked list attached as a literal array.
+    ``within`` names the columns that must be equal besides the size and the
+    character: the department, or none to search all departments.  ``longest``
+    is the size of the largest dimension set.
     """
-    vocab = F.array(*[F.struct(F.lit(d).alias("d"),
-                               F.array(*[F.lit(c) for c in cs]).cast("array<string>")
-                               .alias("ds")) for d, cs in departments])
-    return (L.select("l_dep", "l_mun", "ls_dep", "ls_mun", F.explode(vocab).alias("_dv"))
-            .select("l_dep", "l_mun", "ls_dep", "ls_mun", F.col("_dv.d").alias("r_dep"),
-                    jaccard_distance("ls_dep", "_dv.ds").alias("_d")))
+    size = _set_size("ls_mun")
+    similarity = F.greatest(1.0 - F.col("t"), F.lit(0.0))
+    # ``least`` skips the null quotient of similarity 0: every size qualifies.
+    sizes = limits.withColumn("similarity", similarity).withColumn("size", F.explode(F.sequence(
+        F.greatest(F.ceil(F.col("similarity") * size - TIE_SLACK), F.lit(1)).cast("int"),
+        F.greatest(F.least(F.floor(F.try_divide(size, F.col("similarity")) + TIE_SLACK), F.lit(longest)),
+                   F.ceil(F.col("similarity") * size - TIE_SLACK), F.lit(1)).cast("int"))))
+    common = F.ceil(F.col("similarity") / (1.0 + F.col("similarity")) * (size + F.col("size")) - TIE_SLACK)
+    probes = (sizes.withColumn("common", F.greatest(common, F.lit(1)))
+              .join(characters, "ls_mun").where(F.col("place") <= size - F.col("common") + 1)
+              .select(*_QUERY, *within, "size", "common", "ch"))
+    found = probes.join(index, [*within, "size", "ch"])
+    return (found.where(F.col("r_place") <= F.col("size") - F.col("common") + 1)
+            .select(*_QUERY, "rs_dep", "rs_mun", "first"))
 
 
-_CANDIDATE_COLUMNS = ["l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "r_mun", "r_key",
-                      "rs_dep", "rs_mun"]
-
+def _best(candidates: DataFrame) -> DataFrame:
+    """Best candidate per fact pair, with the tie-break order of the module."""
+    score = (_set_distance("ls_dep", "rs_dep") + _set_distance("ls_mun", "rs_mun")) / 2.0
+    return (candidates.withColumn("score", score).groupBy(*_QUERY)
+            .agg(F.min(F.struct(F.round("score", TIE_DIGITS).alias("rounded"), "first", "score"))
+                 .alias("best")))
 
-def _probe_candidates(probe: DataFrame, mun_index: DataFrame) -> DataFrame:
-    """Dimension pairs of the probed department holding one of the probed characters."""
-    return probe.join(mun_index, ["r_dep", "ch"]).select(*_CANDIDATE_COLUMNS)
 
+def _far_candidates(pending: DataFrame, near: DataFrame, dimension: DataFrame,
+                    characters: DataFrame, index: DataFrame, longest: int,
+                    exact: bool) -> DataFrame:
+    """Candidates of fact pairs beyond every fixed bound.
 
-def _department_members(rows: DataFrame, R: DataFrame) -> DataFrame:
-    """Every dimension pair of each row's department."""
-    return rows.select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep").join(R, "r_dep") \
-        .select(*_CANDIDATE_COLUMNS)
+    The first name of the nearest department scores at most
+    ``(1 + d) / 2``.  The exact search takes every pair within that bound, the
+    approximate one only those of the nearest department.
+    """
+    nearest = near.groupBy("ls_dep").agg(F.min("d").alias("d_min"))
+    pending = (pending.join(nearest, "ls_dep", "left")
+               .withColumn("d_min", F.coalesce("d_min", F.lit(1.0))))
+    first = F.min_by(F.struct("rs_dep", "rs_mun", "first"), "first").alias("f")
+    names = [*_QUERY, "f.rs_dep", "f.rs_mun", "f.first"]
+    members = dimension.groupBy("rs_dep").agg(first)
+    reachable = pending.join(near, "ls_dep")
+    nearest_only = reachable.where(F.col("d") <= F.col("d_min") + TIE_SLACK)
+    candidates = (nearest_only.join(members, "rs_dep").select(*names)
+                  .unionByName(pending.where("d_min = 1").select(
+                      *_QUERY, dimension.agg(first).scalar().alias("f")).select(*names)))
+    slack = 2 * TIE_SLACK
+    by_department = (reachable if exact else nearest_only).withColumn(
+        "t", 1.0 + F.col("d_min") - F.col("d") + slack)
+    candidates = candidates.unionByName(
+        _similar_names(by_department, characters, index, longest, ["rs_dep"]))
+    if not exact:
+        return candidates
+    anywhere = pending.withColumn("t", F.col("d_min") + slack)
+    return candidates.unionByName(_similar_names(anywhere, characters, index, longest, []))
 
 
-def _department_candidates(per_dep: DataFrame, bounds: DataFrame, ranked: DataFrame,
-                           mun_index: DataFrame, R: DataFrame, exact: bool) -> DataFrame:
-    """Every pair that can score ``<= bound``, one department at a time.
+def nearest_pairs(left: DataFrame, right: DataFrame, bounds: tuple[float, ...] = SCORE_BOUNDS,
+                  exact: bool = True, scored: list | None = None) -> DataFrame:
+    """Nearest dimension pair for every fact pair, by mean Jaccard distance.
 
-    A pair of department ``D`` can only score ``<= bound`` when its
-    municipality distance is at most ``t = 2 bound - D(a_dep, D)``.  A
-    department with ``t < 0`` is skipped; otherwise the municipality
-    prefix for similarity ``1 - t`` is probed against that department's
-    names only.  When ``t >= 1`` every name of the department qualifies.
-    """
-    limits = (per_dep.join(bounds, ["l_dep", "l_mun"])
-              .withColumn("_t", 2.0 * F.col("bound") - F.col("_d"))
-              .filter(F.col("_t") >= 0)
-              .select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "_t"))
-    narrow = limits.filter(F.col("_t") < 1.0)
-    probe = (narrow.join(ranked, ["l_dep", "l_mun"])
-             .filter(F.col("_rank") <= _prefix_len("ls_mun", 1.0 - F.col("_t")))
-             .select("l_dep", "l_mun", "ls_dep", "ls_mun", "r_dep", "ch"))
-    cands = _probe_candidates(probe, mun_index)
-    if exact:
-        cands = cands.unionByName(_department_members(limits.filter(F.col("_t") >= 1.0), R))
-    return cands
-
-
-def _wide_candidates(pending: DataFrame, freq: DataFrame, mun_index: DataFrame, R: DataFrame,
-                     exact: bool) -> DataFrame:
-    """Stage two without a department vocabulary: one prefix for ``1 - 2 bound``.
-
-    When that similarity reaches 0, pairs sharing no municipality character
-    can still win through the department name, so candidates also come
-    from shared department characters.
+    ``left`` has distinct non-null ``l_dep, l_mun``; ``right`` has distinct
+    non-null ``r_dep, r_mun`` and the tie-break key ``r_key``.  Returns
+    ``l_dep, l_mun, r_dep, r_mun, score`` with one row per fact pair; with an
+    empty ``right`` the last three are null.  ``bounds`` (each below one half)
+    steer the cost, not the result.  With ``exact=False`` a pair beyond them
+    is searched in its nearest department only; its score is still true.
+    When ``scored`` is a list, the candidate frames that the search scores
+    (``ls_dep, ls_mun, rs_dep, rs_mun``: sets as sorted strings) are appended.
     """
-    pending = pending.withColumn("tau", F.greatest(1.0 - 2.0 * F.col("bound"), F.lit(0.0)))
-    cands = _candidates(_prefix_tokens(pending, freq, "ls_mun", F.col("tau")), mun_index)
-    if exact:
-        wide = pending.filter(F.col("tau") <= 0.0)
-        cands = cands.unionByName(_candidates(
-            wide.select("*", F.explode("ls_dep").alias("ch")), _inverted(R, "rs_dep")))
-    return cands
+    def best(candidates: DataFrame) -> DataFrame:
+        if scored is not None:
+            scored.append(candidates.select(*_QUERY, "rs_dep", "rs_mun"))
+        return _best(candidates)
+
+    # Every pass reads these tables: written once, they are neither derived
+    # again nor lost with an executor.
+    names = materialize(left.select("l_dep", "l_mun", _set_key("l_dep").alias("ls_dep"),
+                                    _set_key("l_mun").alias("ls_mun")), "search_names")
+    dimension = materialize(_dimension_sets(right), "search_dimension")
+    freq = (dimension.select(F.explode(_characters("rs_mun")).alias("ch"))
+            .groupBy("ch").agg(F.count("*").alias("freq")))
+    index = materialize(
+        dimension.join(_ranked_characters(dimension, "rs_mun", freq), "rs_mun")
+        .withColumn("size", _set_size("rs_mun")).withColumnRenamed("place", "r_place"), "search_index")
+    longest = index.agg(F.max("size")).first()[0] or 1
+    pending = names.select(*_QUERY).distinct()
+    characters = materialize(_ranked_characters(pending, "ls_mun", freq), "search_characters")
+    near = materialize(_department_distances(pending, dimension), "search_departments")
+
+    found = None
+    for bound in bounds:
+        limits = (pending.join(near, "ls_dep")
+                  .withColumn("t", 2.0 * (bound + TIE_SLACK) - F.col("d")).where("t >= 0"))
+        within = materialize(
+            best(_similar_names(limits, characters, index, longest, ["rs_dep"]))
+            .where(F.col("best.score") <= bound), "search_found")
+        found = within if found is None else found.unionByName(within)
+        pending = pending.join(within, _QUERY, "left_anti")
+    far = best(_far_candidates(pending, near, dimension, characters, index, longest, exact))
+    found = far if found is None else found.unionByName(far)
+    return names.join(found, _QUERY, "left").select(
+        "l_dep", "l_mun", F.col("best.first.dep").alias("r_dep"),
+        F.col("best.first.mun").alias("r_mun"), F.col("best.score").alias("score"))
 
 
 def dimension_pairs(dim: DataFrame, dep: str = "Departamento", mun: str = "Municipio",
@@ -358,8 +237,7 @@ def dimension_pairs(dim: DataFrame, dep: str = "Departamento", mun: str = "Munic
 
 
 def name_crosswalk(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
-                   mun: str = "muni_nombre", exact: bool = True,
-                   first_similarity: float = 0.8) -> DataFrame:
+                   mun: str = "muni_nombre", exact: bool = True) -> DataFrame:
     """Nearest dimension name pair for each distinct fact pair.
 
     ``fact_pairs`` holds distinct ``dep, mun`` values.  Returns ``dep, mun,
@@ -368,7 +246,7 @@ def name_crosswalk(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombr
     """
     complete = fact_pairs.filter(F.col(dep).isNotNull() & F.col(mun).isNotNull())
     left = complete.select(F.col(dep).alias("l_dep"), F.col(mun).alias("l_mun"))
-    best = nearest_pairs(left, dimension_pairs(dim), first_similarity, exact)
+    best = nearest_pairs(left, dimension_pairs(dim), exact=exact)
     chosen = best.select(
         F.col("l_dep").alias(dep), F.col("l_mun").alias(mun),
         F.col("r_dep").alias("Departamento"), F.col("r_mun").alias("Municipio"),
@@ -381,28 +259,25 @@ def name_crosswalk(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombr
 
 
 def candidate_counts(fact_pairs: DataFrame, dim: DataFrame, dep: str = "depa_nombre",
-                     mun: str = "muni_nombre", first_similarity: float = 0.8) -> DataFrame:
+                     mun: str = "muni_nombre") -> DataFrame:
     """How many registry name pairs the exact search scores for each fact pair.
 
     ``fact_pairs`` holds distinct ``dep, mun`` values (pairs with a null
     name are not searched).  Returns ``dep, mun``, ``candidatos`` (distinct
-    registry pairs scored over all passes; 0 for a pair that shares no
-    character and takes the overall tie-break), ``pares_registro`` (all
-    registry pairs) and ``fraccion`` = their ratio: the share of an
-    all-pairs search that the pruning still pays for.
+    registry pairs scored over all passes, pairs of equal character sets
+    counted once), ``pares_registro`` (all registry pairs) and ``fraccion`` =
+    their ratio: the share of an all-pairs search that the search pays for.
     """
     complete = fact_pairs.filter(F.col(dep).isNotNull() & F.col(mun).isNotNull())
     left = complete.select(F.col(dep).alias("l_dep"), F.col(mun).alias("l_mun"))
     right = dimension_pairs(dim)
     total = right.count()
     scored: list[DataFrame] = []
-    nearest_pairs(left, right, first_similarity, True, scored=scored)
-    cands = scored[0]
-    for more in scored[1:]:
-        cands = cands.unionByName(more)
-    per_pair = cands.distinct().groupBy("l_dep", "l_mun").agg(
+    nearest_pairs(left, right, scored=scored)
+    per_pair = reduce(DataFrame.unionByName, scored).distinct().groupBy(*_QUERY).agg(
         F.count("*").alias("candidatos"))
-    out = left.join(per_pair, ["l_dep", "l_mun"], "left")
+    out = left.withColumns({"ls_dep": _set_key("l_dep"), "ls_mun": _set_key("l_mun")}) \
+        .join(per_pair, _QUERY, "left")
     n = F.coalesce(F.col("candidatos"), F.lit(0)).cast("bigint")
     return out.select(
         F.col("l_dep").alias(dep), F.col("l_mun").alias(mun), n.alias("candidatos"),

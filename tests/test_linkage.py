@@ -80,11 +80,11 @@ def test_null_keys_match_exactly(spark):
     assert got["2"] == ("Distancia", None, None, None)
 
 
-def _check_against_brute_force(spark, left_rows, right_rows, first_similarity=0.8):
+def _check_against_brute_force(spark, left_rows, right_rows, bounds=link.SCORE_BOUNDS):
     left = spark.createDataFrame(left_rows, "l_dep string, l_mun string")
     right = spark.createDataFrame(right_rows, "r_dep string, r_mun string, r_key string")
     got = {(r["l_dep"], r["l_mun"]): (r["r_dep"], r["r_mun"], r["score"])
-           for r in link.nearest_pairs(left, right, first_similarity).collect()}
+           for r in link.nearest_pairs(left, right, bounds).collect()}
     want = nearest(left_rows, right_rows)
     assert set(got) == set(want)
     for k, (d, m, s) in want.items():
@@ -103,8 +103,9 @@ def test_pruned_search_equals_all_pairs_on_random_names(spark):
     right.append(("qqq", "zzz", None))
     left = list({(word(rng.randint(1, 9)), word(rng.randint(1, 12))) for _ in range(80)})
     left += [("XYZ", "WVU"), ("q", "Q")]  # share no character, or only a department one
-    for sim in (0.9, 0.5):
-        _check_against_brute_force(spark, left, right, sim)
+    left += [("", "abc"), ("abc", "")]
+    for bounds in (link.SCORE_BOUNDS, (0.3,), ()):
+        _check_against_brute_force(spark, left, right, bounds)
 
 
 def test_ties_go_to_the_smallest_key(spark):
@@ -161,8 +162,8 @@ def test_link_keeps_every_provider_row(spark, request, folder):
     assert per_entity.filter("c != s").count() == 0
 
 
-def test_search_without_department_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(link, "MAX_DEPARTMENTS", 1)
+def test_search_with_many_departments(spark):
+    # Made-up names: every registry pair has a department of its own.
     rng = random.Random(11)
 
     def word(n):
@@ -197,18 +198,17 @@ def test_scored_candidates_hold_every_best_pair(spark):
     left = spark.createDataFrame(left_rows, "l_dep string, l_mun string")
     right = spark.createDataFrame(right_rows, "r_dep string, r_mun string, r_key string")
     scored = []
-    link.nearest_pairs(left, right, 0.8, scored=scored)
+    link.nearest_pairs(left, right, scored=scored)
     seen = set()
     for frame in scored:
-        seen |= {tuple(r) for r in frame.collect()}
+        seen |= {tuple(map(frozenset, r)) for r in frame.collect()}
     for ld, lm in left_rows:
         scores = {(rd, rm): (jaccard(ld, rd) + jaccard(lm, rm)) / 2 for rd, rm, _ in right_rows}
         best = min(scores.values())
-        if best == 1.0:
-            continue
         for (rd, rm), s in scores.items():
-            if round(s, 12) == round(best, 12):
-                assert (ld, lm, rd, rm) in seen, (ld, lm, rd, rm)
+            # One name stands for all that share no character with the searched one.
+            if round(s, 12) == round(best, 12) and set(lm) & set(rm):
+                assert tuple(map(frozenset, (ld, lm, rd, rm))) in seen, (ld, lm, rd, rm)
 
 
 def test_candidate_stats_cover_every_unmatched_pair(spark, sf001):
