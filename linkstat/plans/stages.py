@@ -32,6 +32,8 @@ _INPUTS = {
     "provider_file_lines": ["archivo_prestadores"],
     "provider_file_rows": ["archivo_prestadores"],
     "provider_file_rejects": ["archivo_prestadores"],
+    "updated_registry": ["archivo_prestadores", "prestadores"],
+    "deliveries_without_code": ["archivo_prestadores"],
     "linked_delivered_files": ["archivo_prestadores", "municipios"],
 }
 
