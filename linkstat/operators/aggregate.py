@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 # Key under which a null category is counted.
 NULL_CATEGORY = "NA"
-# Category columns become map keys; a category column with more distinct
-# values than this is almost certainly not a category, so we stop there.
-MAX_CATEGORIES = 10_000
 
 
 def strict_sum(c: str | Column) -> Column:
@@ -46,25 +43,27 @@ def category_key(c: str) -> Column:
 def category_values(df: DataFrame, c: str) -> list[str]:
     """Sorted distinct map keys of a category column (code-point order, ``NA`` last).
 
-    Only the distinct values reach the driver; they are needed to give
-    every group the same map keys.
+    For models, which take one regressor per value and so need the values on
+    the driver; :func:`category_counts` counts without them.
     """
-    rows = (df.select(category_key(c).alias("k")).distinct()
-            .limit(MAX_CATEGORIES + 1).collect())
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{c} has more than {MAX_CATEGORIES} distinct values")
-    keys = sorted(r["k"] for r in rows)
-    if NULL_CATEGORY in keys:
-        keys = [k for k in keys if k != NULL_CATEGORY] + [NULL_CATEGORY]
-    return keys
-
-
-def category_count_map(c: str, keys: list[str]) -> Column:
-    """Aggregate: map from every key to the group's count of rows with it (0 when absent)."""
-    k = category_key(c)
-    counts = [F.count_if(k == F.lit(v)) for v in keys]
-    return F.map_from_arrays(F.array(*[F.lit(v) for v in keys]),
-                             F.array(*counts) if counts else F.array().cast("array<bigint>"))
+    keys = sorted(r["k"] for r in df.select(category_key(c).alias("k")).distinct().collect())
+    return sorted(keys, key=lambda k: k == NULL_CATEGORY)
+
+
+def category_counts(df: DataFrame, keys: list[str], c: str, name: str) -> DataFrame:
+    """Per group of ``keys``, a map from every value of ``c`` in ``df`` to the group's rows with it.
+
+    Values that a group lacks count 0 and null counts under ``NA``.  Rows are
+    counted by group and value, and the maps are put together from those counts.
+    """
+    values = df.select(category_key(c).alias("_v")).agg(
+        F.array_sort(F.collect_set("_v")).alias("_v")).scalar()
+    counts = df.groupBy(*keys, category_key(c).alias("_v")).agg(F.count("*").alias("_n"))
+    present = counts.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("_v", "_n"))).alias("_present"))
+    return present.withColumn("_values", values).select(*keys, F.map_from_arrays(
+        "_values", F.transform("_values", lambda v: F.coalesce(
+            F.try_element_at("_present", v), F.lit(0).cast("bigint")))).alias(name))
 
 
 # A key holding more rows than this is joined through a broadcast of the

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from linkstat.functions.numbers import ratio
 from linkstat.operators.aggregate import (
-    category_count_map,
-    category_values,
+    category_counts,
     distinct_count_with_null,
     single_value,
     strict_avg,
@@ -110,18 +109,14 @@ def municipality_table(linked: DataFrame, with_classes: bool = True) -> DataFram
     found in the linked base to the municipality's count.  A municipality
     whose population, rurality or area is not single-valued fails the job.
     """
-    nat_keys = category_values(linked, "naju_nombre")
-    aggs = [
+    t = linked.groupBy(*PLACE_KEYS).agg(
         single_value("Poblacion").alias("Poblacion"),
         single_value("Irural").alias("Irural"),
         single_value("Superficie").alias("Superficie"),
-        category_count_map("naju_nombre", nat_keys).alias("naturaleza"),
-        F.count("*").alias("Prestadores"),
-    ]
+        F.count("*").alias("Prestadores"))
+    t = _join_on(t, category_counts(linked, PLACE_KEYS, "naju_nombre", "naturaleza"), PLACE_KEYS)
     if with_classes:
-        cls_keys = category_values(linked, "clpr_nombre")
-        aggs.append(category_count_map("clpr_nombre", cls_keys).alias("clase"))
-    t = linked.groupBy(*PLACE_KEYS).agg(*aggs)
+        t = _join_on(t, category_counts(linked, PLACE_KEYS, "clpr_nombre", "clase"), PLACE_KEYS)
     return t.withColumn("Indicador", ratio("Poblacion", "Prestadores"))
 
 
@@ -218,21 +213,25 @@ def top_per_band(segments: DataFrame, k: int = 2) -> DataFrame:
         "cat_tam", "rango", *PLACE_KEYS, "Indicador", "indOutlier")
 
 
-def segment_profile(segments: DataFrame, nat_keys: list[str], cls_keys: list[str]) -> DataFrame:
+def segment_profile(segments: DataFrame) -> DataFrame:
     """Per band and outlier flag: municipality count and rounded means."""
     def m(c):
         return F.bround(strict_avg(c), 1).alias(c)
 
-    def map_mean(col, keys):
-        vals = [F.bround(strict_avg(F.col(col)[k]), 1) for k in keys]
-        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                                 F.array(*vals) if vals else F.array().cast("array<double>"))
+    segment = ["cat_tam", "indOutlier"]
 
-    return segments.groupBy("cat_tam", "indOutlier").agg(
+    def map_means(col):
+        means = segments.select(*segment, F.explode(col).alias("_k", "_v")).groupBy(
+            *segment, "_k").agg(F.bround(F.avg("_v"), 1).alias("_v"))
+        return means.groupBy(*segment).agg(
+            F.map_from_entries(F.array_sort(F.collect_list(F.struct("_k", "_v")))).alias(col))
+
+    out = segments.groupBy(*segment).agg(
         F.count("*").alias("no_municipios"),
-        m("Indicador"), m("Poblacion"), m("Irural"), m("Superficie"),
-        map_mean("naturaleza", nat_keys).alias("naturaleza"),
-        map_mean("clase", cls_keys).alias("clase"))
+        m("Indicador"), m("Poblacion"), m("Irural"), m("Superficie"))
+    for col in ("naturaleza", "clase"):
+        out = _join_on(out, map_means(col), segment, "left")
+    return out
 
 
 def segment_means_long(segments: DataFrame) -> DataFrame:

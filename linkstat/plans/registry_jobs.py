@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstat.operators import clean, indicators, link, quality
-from linkstat.operators.aggregate import category_values
 from linkstat.plans import stages
 from linkstat.sources import registry
 from linkstat.sources.registry import PRESTADOR_COLUMNS
@@ -226,7 +225,9 @@ def band_quartile_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_band_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and upper fence per size band."""
-    return indicators.band_fences(stages.municipality_segments(spark, tables_dir), exact=False)
+    table = stages.municipality_table(spark, tables_dir)
+    banded = table.select("Indicador", indicators.size_band("Poblacion").alias("cat_tam"))
+    return indicators.band_fences(banded, exact=False)
 
 
 def region_box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,10 +249,7 @@ def top_indicator_per_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band and outlier flag: municipality count and means to one decimal."""
-    linked = stages.linked_base(spark, tables_dir)
-    return indicators.segment_profile(stages.municipality_segments(spark, tables_dir),
-                                      category_values(linked, "naju_nombre"),
-                                      category_values(linked, "clpr_nombre"))
+    return indicators.segment_profile(stages.municipality_segments(spark, tables_dir))
 
 
 def segment_means_long(spark: SparkSession, tables_dir: str) -> DataFrame:
