@@ -223,9 +223,10 @@ def nearest_pairs(left: DataFrame, right: DataFrame, bounds: tuple[float, ...] =
         pending = pending.join(within, _QUERY, "left_anti")
     far = best(_far_candidates(pending, near, dimension, characters, index, longest, exact))
     found = far if found is None else found.unionByName(far)
-    return names.join(found, _QUERY, "left").select(
+    # Written, so that callers that read the result often do not repeat the last pass.
+    return materialize(names.join(found, _QUERY, "left").select(
         "l_dep", "l_mun", F.col("best.first.dep").alias("r_dep"),
-        F.col("best.first.mun").alias("r_mun"), F.col("best.score").alias("score"))
+        F.col("best.first.mun").alias("r_mun"), F.col("best.score").alias("score")), "search_result")
 
 
 def dimension_pairs(dim: DataFrame, dep: str = "Departamento", mun: str = "Municipio",
