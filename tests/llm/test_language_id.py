@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from linkstat.llm import jobs, language_id
 
 
@@ -24,6 +26,20 @@ def test_unknown_words_fall_back_to_letter_groups(spark):
     assert out[6].lang == "de" and out[6].score == 0.5
 
 
+def test_language_with_little_text(spark):
+    """Made-up words: 120,000 that English has twice each, and 40 that another language has once."""
+    letters = "translate(id, '0123456789', 'abcdefghij')"
+    english = spark.range(120_000).selectExpr("id % 1000 AS doc", f"concat({letters}, ' ', {letters}) AS word")
+    english = english.groupBy("doc").agg(F.array_join(F.collect_list("word"), " ").alias("text"))
+    rare = [f"{a}{b}" for a in ("zu", "zo", "xu", "xo") for b in "klmnpqrstv"]
+    labelled = english.selectExpr("text", "'en' AS lang").union(
+        spark.createDataFrame([(" ".join(rare), "xx")], "text string, lang string"))
+    model = language_id.fit(labelled, "text", "lang")
+    texts = [(0, " ".join(rare[::3])), (1, rare[0]), (2, "bcd"), (3, "bcd cde bbbbb jihg"), (4, "zulm")]
+    out = language_id.identify(spark.createDataFrame(texts, "id long, text string"), "id", "text", model)
+    assert {r.id: r.lang for r in out.collect()} == {0: "xx", 1: "xx", 2: "en", 3: "en", 4: "xx"}
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.fit(empty, "text", "lang")
