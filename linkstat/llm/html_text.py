@@ -6,7 +6,8 @@ others and hold little.  Text length and punctuation are averaged over all
 nodes of a path, smoothed along the page and fused to one score.  Paths over
 a share of the page's mean score are content, and the smallest element that
 holds most of it is the article.  Elements that say what they are, such as
-``nav`` or ``class="cookie-notice"``, are left out beforehand.
+``nav`` or ``class="cookie-notice"``, are left out beforehand, unless most of
+the page's text is marked so.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
              "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold the text of an article.
-BOILERPLATE = set("nav footer aside form button select textarea dialog head iframe object svg menu".split())
-#: Words in the class, id or role of an element that mark it as no part of an article.
+CONTROLS = set("button select textarea iframe object svg".split())
+#: Elements that rarely hold the text of an article.
+BOILERPLATE = set("nav footer aside form dialog head menu".split())
+#: Words in the class, id or role of an element that mark it as probably no part of an article.
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr login menu "
@@ -60,12 +63,17 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
 @dataclass
 class Element:
-    """An open element: its tag path, the containers around it, and whether it is left out."""
+    """An open element: its tag path, the containers around it, and how it is marked.
+
+    ``marks`` are the words that mark it or an element around it as
+    boilerplate, each with the number of elements further out that have it.
+    """
 
     tag: str
     path: str
     around: tuple[int, ...]
     left_out: bool
+    marks: frozenset[tuple[str, int]] = frozenset()
     article: int = 0  # the innermost article or main element around it
 
 
@@ -84,20 +92,59 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _is_boilerplate(tag: str, more: str, inside_article: bool) -> bool:
-    if tag in ARTICLE:
-        return False
-    if tag in BOILERPLATE or tag == "header" and not inside_article:
-        return True
+def _boilerplate_marks(tag: str, more: str, inside_article: bool) -> set[str]:
+    """The tag and the words in class, id and role that mark an element as boilerplate."""
     names = {part for m in _NAMES.finditer(more) for group in m.groups() if group
              for part in _NAME_PARTS.findall(group.lower())} if more else set()
-    return not names.isdisjoint(BOILERPLATE_NAMES) or "header" in names and not inside_article
+    marks = names & BOILERPLATE_NAMES
+    if tag in BOILERPLATE:
+        marks.add(tag)
+    if not inside_article and (tag == "header" or "header" in names):
+        marks.add("header")
+    return marks
+
+
+def _marks(tag: str, more: str, parent: Element) -> frozenset[tuple[str, int]]:
+    """Marks of a new element in ``parent``.
+
+    Body, main and article elements are not marked by their own words, and
+    are free of those around them; only an article with such a word, as
+    ``class="comment-body"``, keeps them.
+    """
+    if tag in ("html", "body", "main"):
+        return frozenset()
+    own = _boilerplate_marks(tag, more, parent.article > 0)
+    if tag == "article":
+        return parent.marks if own else frozenset()
+    if not own:
+        return parent.marks
+    return parent.marks | {(word, sum(word == w for w, _ in parent.marks)) for word in own}
+
+
+def _leave_out_marked(pieces: list[tuple]) -> None:
+    """Give each block its text without what is marked as boilerplate.
+
+    ``pieces`` are block, marks, text and whether it is a link's.  The
+    marks shared by the largest part of the text say nothing on this page,
+    as with a form or a ``widget`` around the whole article; only text with
+    further marks is left out.  Text in an article or main element counts
+    fourfold, so that long comments do not outweigh it.
+    """
+    sizes: dict[frozenset, int] = defaultdict(int)
+    for block, marks, text, linked in pieces:
+        sizes[marks] += 0 if linked else len(text.strip()) * (4 if block.article else 1)
+    main = max(sizes, key=lambda marks: (sizes[marks], -len(marks)), default=frozenset())
+    kept = {marks for marks in sizes if marks <= main}
+    for block, marks, text, linked in pieces:
+        if marks in kept:
+            block.parts.append(text)
+            block.linked += len(text) if linked else 0
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of text of a page, in order, without those of boilerplate elements."""
     root = Element("", "", (0,), False)
-    stack, blocks, block, made, links = [root], [], None, 0, 0
+    stack, blocks, pieces, block, made, links = [root], [], [], None, 0, 0
 
     def close(tags: set[str], within: set[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -116,8 +163,7 @@ def text_blocks(page: str) -> list[Block]:
                     place = next(e for e in reversed(stack) if e.tag not in INLINE)
                     block = Block(place.path, place.around, place.article)
                     blocks.append(block)
-                block.parts.append(text)
-                block.linked += len(text) if links else 0
+                pieces.append((block, top.marks, text, links))
             continue
         tag = (token["tag"] or "").lower()
         if not tag:
@@ -140,10 +186,12 @@ def text_blocks(page: str) -> list[Block]:
             close(*IMPLIED_ENDS[tag])
         top = stack[-1]
         made += 1
+        marks = _marks(tag, token["more"], top)
         stack.append(Element(
             tag, f"{top.path}/{tag}", (*top.around, made) if tag in CONTAINERS else top.around,
-            top.left_out or _is_boilerplate(tag, token["more"], top.article > 0),
-            made if tag in ("article", "main") else top.article))
+            top.left_out or tag in CONTROLS, marks,
+            made if tag in ("article", "main") and not marks else top.article))
+    _leave_out_marked(pieces)
     return [b for b in blocks if b.text]
 
 

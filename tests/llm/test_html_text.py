@@ -32,6 +32,26 @@ def test_surroundings_are_left_out(around, wrap):
     assert html_text.main_text(page.format("", wrap.format(BODY), around)) == WANT
 
 
+@pytest.mark.parametrize("wrap", [
+    '<div class="elementor-widget-container">{}</div>', '<div class="content has-sidebar">{}</div>',
+    '<form id="aspnetForm">{}</form>', '<form><div class="page has-sidebar">{}</div></form>',
+    '<div class="widget"><article>{}</article></div>'])
+def test_marked_element_around_the_article(wrap):
+    inside = f'<nav><a href="/">Home</a></nav>{BODY}<div class="sidebar">Also read: ten rivers, ranked.</div>'
+    assert html_text.main_text(f"<body>{wrap.format(inside)}<footer>The Daily, 1900.</footer></body>") == WANT
+
+
+def test_article_in_marked_parts():
+    parts = "".join(f'<div class="text-widget"><p>{p}</p></div>' for p in PARAGRAPHS)
+    assert html_text.main_text(f"<body><div>{parts}</div></body>") == WANT
+
+
+def test_long_comments_stay_out():
+    comments = "".join(f'<article class="comment-body"><p>Reply {i}: great, thanks.</p></article>' for i in range(15))
+    page = f'<body><article>{BODY}</article><div id="comments">{comments}</div></body>'
+    assert html_text.main_text(page) == WANT
+
+
 def test_blocks_and_references():
     page = "<article><h1>A &amp; B</h1><p>one\n <b>t</b>wo<br>three&nbsp;four<p>5 < 6 &lt;i&gt; &#233;</article>"
     assert html_text.main_text(page) == "A & B one two three four 5 < 6 <i> é"
