@@ -5,7 +5,7 @@ and hold much text and punctuation each; menus and lists of links share
 others and hold little.  Text length and punctuation are averaged over all
 nodes of a path, smoothed along the page and fused to one score.  Paths over
 a share of the page's mean score are content, and the smallest element that
-holds most of it is the article.  Elements that say what they are, such as
+holds it is the article.  Elements that say what they are, such as
 ``nav`` or ``class="cookie-notice"``, are left out beforehand, unless most of
 the page's text is marked so.
 """
@@ -207,10 +207,10 @@ def select_content(blocks: list[Block], share: float = 0.5, most: float = 0.8) -
     """The blocks of the article.
 
     A path whose mean score is at least ``share`` of the mean over all
-    blocks is content.  The smallest container with at least ``most`` of the
-    content's text is the article, or lies in an ``article`` or ``main``
-    element that is.  All blocks of such an element belong to the article;
-    of another container, those of other paths that are mostly links do not.
+    blocks is content.  An ``article`` or ``main`` element with at least
+    ``most`` of the content's text is the article, with all its blocks.
+    Without one, all content belongs to the article, and so do the other
+    blocks of the smallest container around it that are not mostly links.
     """
     if not blocks:
         return []
@@ -229,12 +229,11 @@ def select_content(blocks: list[Block], share: float = 0.5, most: float = 0.8) -
         if b.path in content:
             for element in b.around:
                 held[element] += n
-    found = max(e for e, n in held.items() if n >= most * held[0])
-    named = max(b.article for b in blocks if found in b.around and b.path in content)
-    if named and held[named] >= most * held[0]:
+    named = max((b.article for b in blocks if held[b.article] >= most * held[0]), default=0)
+    if named:
         return [b for b in blocks if named in b.around]
-    return [b for b in blocks if found in b.around
-            and (b.path in content or 2 * b.linked < len(b.text))]
+    around = max(e for e, n in held.items() if n == held[0])
+    return [b for b in blocks if b.path in content or around in b.around and 2 * b.linked < len(b.text)]
 
 
 def main_text(page: str | None) -> str:

@@ -46,6 +46,14 @@ def test_article_in_marked_parts():
     assert html_text.main_text(f"<body><div>{parts}</div></body>") == WANT
 
 
+def test_article_split_over_containers():
+    first, *others = PARAGRAPHS
+    body = "".join(f"<p>{p}</p>" for p in others * 4)
+    page = (f"<body><div><h1>The flood</h1><div><p>{first}</p></div><div>{body}</div>"
+            f"<div><p>{first}</p></div></div><footer>The Daily, 1900.</footer></body>")
+    assert html_text.main_text(page) == " ".join(["The flood", first, *others * 4, first])
+
+
 def test_long_comments_stay_out():
     comments = "".join(f'<article class="comment-body"><p>Reply {i}: great, thanks.</p></article>' for i in range(15))
     page = f'<body><article>{BODY}</article><div id="comments">{comments}</div></body>'
