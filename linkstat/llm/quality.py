@@ -18,6 +18,10 @@ from linkstat.sources.sinks import materialize
 
 SPACES = r"\x20\x09-\x0D"
 SYMBOLS = r"#*$%&|<>"
+#: Scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
+    "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan Yi Javanese Balinese "
+    "Tai_Le New_Tai_Lue Tai_Tham").split())
 #: Documents on which the rules are timed, in expectation.
 SAMPLE_ROWS = 5_000
 
@@ -72,13 +76,14 @@ def default_rules(text: Column) -> dict[str, Column]:
     chars = word_chars(text)
     letters = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{L}+", ""))
     capitals = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{Lu}+", ""))
+    unspaced = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), rf"[\P{{L}}[^{UNSPACED}]]+", ""))
     lines = F.size(F.split(F.coalesce(text, F.lit("")), "\n"))
     return {
         "few_words": n_words < 50,
         "repeated_words": 100 * repeated_words(text) > 50 * n_words,
         "repeated_lines": 2 * repeated_lines(text) > lines,
         "many_symbols": 10 * symbol_count(text) > n_words,
-        "word_length": (chars < 2 * n_words) | (chars > 20 * n_words),
+        "word_length": (chars < 2 * n_words) | (chars > 20 * n_words) & (2 * unspaced <= letters),
         "few_letters": 2 * letters < chars,
         "mostly_capitals": 2 * capitals > letters,
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -55,6 +56,21 @@ def test_odd_texts(spark):
     assert quality.apply_rules(df.limit(0), "text").count() == 0
 
 
+def test_long_words_of_scripts_without_spaces(spark):
+    """Made-up articles of 60 paragraphs without spaces; only the Latin one is junk."""
+    rng = random.Random(1)
+
+    def article(first, letters, stop):
+        return "\n".join("".join(chr(first + rng.randrange(letters)) for _ in range(99)) + stop
+                         for _ in range(60))
+
+    texts = [("zh", article(0x4E00, 5_000, "。")), ("ja", article(0x3042, 80, "。")),
+             ("th", article(0x0E01, 46, " ")), ("latin", article(ord("a"), 26, "."))]
+    out = quality.apply_rules(spark.createDataFrame(texts, "id string, text string"), "text")
+    assert {r.id: r.rejected_by for r in out.collect()} == {
+        "zh": None, "ja": None, "th": None, "latin": "word_length"}
+
+
 def test_rules_that_reject_most_come_first(spark):
     df = spark.range(20_000).withColumn("text", F.lit("x"))
     rules = {"none": F.col("id") < 0, "half": F.col("id") % 2 == 0, "unknown": F.lit(None).cast("boolean")}
