@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkstat.llm import (
     bpe, decontamination, html_text, language_id, language_model, quality,
-    sharding, simhash, substrings, url_filter)
+    sharding, simhash, substrings, token_store, url_filter)
 from linkstat.llm.tables import read_table
 
 #: Decisions that hold whatever the list of repeated addresses says.
@@ -154,3 +154,10 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
     return html_text.extract(pages, "page", "html").select(
         "id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of every document to binary files, and check what is read back by its id."""
+    docs = read_table(spark, tables_dir, "documents")
+    store = token_store.write(docs, "doc_id", "text", f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1)
+    return token_store.checksums(docs, "doc_id", store).withColumnRenamed("id", "doc_id")

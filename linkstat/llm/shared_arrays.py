@@ -44,12 +44,20 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
 
 
 class MappedArrays(dict):
-    """The arrays of a folder by name, each mapped when first asked for."""
+    """The arrays of a folder by file name, each mapped when first asked for."""
 
-    def __init__(self, folder: str):
+    #: Files that are mapped at once.
+    MOST = 1_000
+
+    def __init__(self, folder: str, kind: str | None = None):
+        """``kind`` is that of files without a header, which end in ``.bin``."""
         super().__init__()
-        self.folder = folder
+        self.folder, self.kind = folder, kind
 
     def __missing__(self, name: str) -> np.ndarray:
-        self[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+        if len(self) >= self.MOST:
+            self.clear()
+        path = os.path.join(self.folder, name)
+        self[name] = (np.memmap(path, self.kind, mode="r") if name.endswith(".bin")
+                      else np.load(f"{path}.npy", mmap_mode="r"))
         return self[name]
