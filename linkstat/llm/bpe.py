@@ -33,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 MEMORY = 200_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a vocabulary file, reversed.
 
     Printable Latin-1 characters stand for themselves, the other bytes take
@@ -67,7 +67,7 @@ class Vocabulary:
             with open(path, encoding="utf-8") as file:
                 text = file.read()
         content = json.loads(text)
-        letters = _byte_letters()
+        letters = byte_letters()
         ids = content["model"]["vocab"]
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         tokens = [b""] * (max([*ids.values(), *special.values()]) + 1)

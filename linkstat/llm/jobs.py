@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from linkstat.llm import (
     bpe, decontamination, html_text, language_id, language_model, quality,
-    sharding, simhash, substrings, token_store, url_filter)
+    sharding, simhash, substrings, token_alignment, token_store, url_filter)
 from linkstat.llm.tables import read_table
+from linkstat.sources.sinks import materialize
 
 #: Decisions that hold whatever the list of repeated addresses says.
 ADDRESS_RULES = [
@@ -161,3 +162,13 @@ def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     store = token_store.write(docs, "doc_id", "text", f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1)
     return token_store.checksums(docs, "doc_id", store).withColumnRenamed("id", "doc_id")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned tokens of two tokenizers for every document, and how usual their links are."""
+    files = [f"{os.environ['TOKENIZER_DIR']}/{name}" for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align(read_table(spark, tables_dir, "documents"), "doc_id", "text", *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    digests = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return token_alignment.rate_links(digests, token_alignment.count_links(digests, *files)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
