@@ -16,6 +16,7 @@ and remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -56,6 +57,10 @@ class Word(NamedTuple):
     links: bytes
 
 
+def _joined(ids: list[int], first: int, last: int) -> str:
+    return str(ids[first]) if first == last else ",".join(map(str, ids[first:last + 1]))
+
+
 class Aligner:
     """Aligns words with both tokenizers."""
 
@@ -79,45 +84,52 @@ class Aligner:
         if word.isascii():
             return [end for _, end in spans]
         at = [0, *accumulate(len(c.encode()) for c in word)]
-        ends: list[int] = []
-        for i, (_, end) in enumerate(spans):
-            shared = i + 1 < len(spans) and spans[i + 1][0] < end
-            ends.append((ends[-1] if ends else 0) + len(self.bytes_a[ids[i]]) if shared else at[end])
+        starts = [start for start, _ in spans[1:]] + [len(word)]
+        ends, last = [], 0
+        for i, (_, end), start in zip(ids, spans, starts):
+            last = last + len(self.bytes_a[i]) if start < end else at[end]  # shares a character, or not
+            ends.append(last)
         return ends
 
-    def _ends_b(self, pieces: Any) -> list[int]:
-        """Where each token of B ends, in bytes; its spans do not count the space before the text."""
-        ends: list[int] = []
+    def _ends_b(self, pieces: Any) -> tuple[list[int], list[int]]:
+        """Tokens of B and where each ends, in bytes; its spans do not count the space before the text."""
+        ids, ends, last = [], [], 0
         for piece in pieces:
-            ends.append((ends[-1] if ends else 0) + 1 if piece.id in self.byte_pieces else piece.end + 1)
-        return ends
+            i = piece.id
+            last = last + 1 if i in self.byte_pieces else piece.end + 1
+            ids.append(i)
+            ends.append(last)
+        return ids, ends
 
     def _align_words(self, words: list[str]) -> Iterator[Word | None]:
         """Every word, which begins with a space, aligned; None if a tokenizer changes its bytes."""
         encodings = self.a.encode_batch(words, add_special_tokens=False)
-        for word, encoding in zip(words, encodings):
+        protos = self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1)
+        for word, encoding, proto in zip(words, encodings, protos):
             a = encoding.ids
-            pieces = self.b.encode(word[1:], return_type="proto").pieces
-            b = [piece.id for piece in pieces]
+            b, ends_b = self._ends_b(proto.pieces)
             data = word.encode()
-            if (b"".join(map(self.bytes_a.__getitem__, a)) != data
-                    or b"".join(map(self.bytes_b.__getitem__, b)) != data):
+            if (b"".join([self.bytes_a[i] for i in a]) != data
+                    or b"".join([self.bytes_b[i] for i in b]) != data):
                 yield None
                 continue
-            place_b = {end: i for i, end in enumerate(self._ends_b(pieces))}
-            groups, links, from_a, from_b = [], [], 0, 0
-            for i, end in enumerate(self._ends_a(word, a, encoding.offsets)):
-                j = place_b.get(end)
-                if j is not None:
-                    groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j + 1]))}")
-                    links.append(b[j] * self.size_a + a[i])
-                    from_a, from_b = i + 1, j + 1
-            yield Word(len(a), len(b), len(groups), ";".join(groups), np.array(links, self.kind).tobytes())
+            groups, links = [], array("Q")
+            from_a = from_b = at_b = 0
+            for at_a, end in enumerate(self._ends_a(word, a, encoding.offsets)):
+                while ends_b[at_b] < end:
+                    at_b += 1
+                if ends_b[at_b] == end:
+                    links.append(b[at_b] * self.size_a + a[at_a])
+                    groups.append(f"{_joined(a, from_a, at_a)}|{_joined(b, from_b, at_b)}")
+                    from_a, from_b = at_a + 1, at_b + 1
+            if self.kind == "<u4":
+                links = array("I", links)
+            yield Word(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
 
     def align(self, texts: list[str | None]) -> Iterator[Word]:
         """Every text aligned as if it were one word; without tokens if a tokenizer changes its bytes."""
         words = [(WORD_START.split(f" {t}") if self.by_word else [f" {t}"]) if t else [] for t in texts]
-        self.memory.learn(w for text in words for w in text)
+        self.memory.learn(words)
         for text in words:
             found = [*map(self.memory.__getitem__, text)]
             if not found or None in found:

@@ -15,7 +15,9 @@ slot is the number of set bits before its own.
 from __future__ import annotations
 
 import json
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -26,7 +28,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,7 @@ from linkstat.sources.sinks import materialize
 #: Keys in a bucket of the index, on average.
 BUCKET_KEYS = 1_000_000
 #: Words that a Python worker remembers, and as many older ones.
-MEMORY = 300_000
-#: Words that are encoded as one text.
-WORDS_AT_ONCE = 2_000
+MEMORY = 500_000
 #: Between the bits of a level and the keys that are left for it.
 ROOM = 2
 
@@ -51,51 +50,41 @@ ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("row", "<u8"), ("do
 
 
 class WordEncoder:
-    """Encodes texts, one word at a time if the tokenizer drops white space.
+    """Encodes texts, one word at a time if the tokenizer drops case and white space.
 
-    Such a tokenizer never joins what white space parts, so the ids of a
-    text are those of its words.  New words are encoded together, divided by
-    a special token.
+    Such a tokenizer never joins what white space parts, nor a word and the
+    mark after it, so the ids of a text are those of its words and marks.
+    Texts with special tokens in them are encoded whole.
     """
 
     def __init__(self, definition: str, kind: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [t for t in json.loads(definition)["added_tokens"] if t["special"]]
-        self.divider = special[0]["content"] if special else None
-        self.divider_id = special[0]["id"] if special else None
-        self.kind = kind
-        self.memory = WordMemory(self._encode_words, MEMORY)
-        first, second, both = self._encode_whole(["a", "b", " a\n b "])
-        self.by_word = first + second == both
+        self.code = "H" if kind == "<u2" else "I"
+        self.special = [t["content"].encode().lower() for t in json.loads(definition)["added_tokens"]]
+        self.memory = WordMemory(lambda words: self._encode_whole([w.decode() for w in words]), MEMORY)
+        whole, *words = self._encode_whole([" Ab,\nc. ", "ab", ",", "c", "."])
+        self.by_word = whole == b"".join(words)
 
     def _encode_whole(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, self.kind).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word, packed."""
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            part = words[start:start + WORDS_AT_ONCE]
-            if self.divider and not any(self.divider in w for w in part):
-                ids = np.array(self.tokenizer.encode(self.divider.join(part), add_special_tokens=False).ids,
-                               np.int64)
-                cuts = [-1, *np.flatnonzero(ids == self.divider_id).tolist(), len(ids)]
-                packed, width = ids.astype(self.kind).tobytes(), np.dtype(self.kind).itemsize
-                yield from (packed[(a + 1) * width:b * width] for a, b in zip(cuts, cuts[1:]))
-            else:
-                yield from self._encode_whole(part)
+        """Packed ids of each text, from the tokenizer."""
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array(self.code, encoding.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Packed ids of each text."""
-        if not self.by_word:
-            return self._encode_whole([t or "" for t in texts])
-        words = [SPACE.split(t) if t else [] for t in texts]
-        self.memory.learn(w for text in words for w in text)
-        return (b"".join(map(self.memory.__getitem__, text)) for text in words)
-
-
-#: White space on which words are parted; every tokenizer counts these characters as such.
-SPACE = regex.compile(r"[ \t\n\r]+")
+        words: list[list[bytes] | None] = []
+        for text in texts:
+            data = (text or "").encode().lower()
+            by_word = self.by_word and not any(s in data for s in self.special)
+            words.append(MARK.sub(rb" \1", data).split() if by_word else None)
+        self.memory.learn(parts for parts in words if parts)
+        others = self._encode_whole([text or "" for text, parts in zip(texts, words) if parts is None])
+        for parts in words:
+            yield next(others) if parts is None else b"".join(map(self.memory.__getitem__, parts))
+
+
+#: A full stop or comma that ends a word.
+MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
 
 
 @lru_cache(maxsize=2)

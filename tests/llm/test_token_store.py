@@ -30,7 +30,7 @@ def test_words_encode_like_whole_texts(path, library):
     rng = random.Random(7)
     alphabets = ["ab's ", " \t\n\r\x0b\x0c\x1c\x85\xa0 ​xy", "ΣσςİIıÉé ", "日本 12½", "#!'t ve"]
     texts = ["".join(rng.choices(a, k=rng.randint(0, 40))) for a in alphabets for _ in range(200)]
-    texts += ["a<|startoftext|>b", "<|endoftext|> <|startoftext|>", "<|startoftext|", "x" * 5_000, " ́a"]
+    texts += ["a<|startoftext|>b", " \n", "<|STARTOFTEXT|> it's. A, b,. c.\td.e, ", "<|endoftext|> <|startoftext|>", "<|startoftext|", "x" * 5_000, " ́a"]
     with open(path, encoding="utf-8") as file:
         encoder = token_store.WordEncoder(file.read(), "<u4")
     for text, packed in zip(texts, encoder.encode(texts)):
