@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkstat.sources.sinks import materialize
+
 # Key under which a null category is counted.
 NULL_CATEGORY = "NA"
 
@@ -50,20 +52,27 @@ def category_values(df: DataFrame, c: str) -> list[str]:
     return sorted(keys, key=lambda k: k == NULL_CATEGORY)
 
 
-def category_counts(df: DataFrame, keys: list[str], c: str, name: str) -> DataFrame:
-    """Per group of ``keys``, a map from every value of ``c`` in ``df`` to the group's rows with it.
+def category_counts(df: DataFrame, keys: list[str], maps: dict[str, str]) -> DataFrame:
+    """Per group of ``keys``, a map from every value of a column in ``df`` to the group's rows with it.
 
-    Values that a group lacks count 0 and null counts under ``NA``.  Rows are
-    counted by group and value, and the maps are put together from those counts.
+    ``maps`` names the map of each column.  Values that a group lacks count
+    0 and null counts under ``NA``.  ``df`` is read once: its rows are
+    counted by group, column and value, and both the lists of values and the
+    maps come from these counts, which are written.
     """
-    values = df.select(category_key(c).alias("_v")).agg(
-        F.array_sort(F.collect_set("_v")).alias("_v")).scalar()
-    counts = df.groupBy(*keys, category_key(c).alias("_v")).agg(F.count("*").alias("_n"))
-    present = counts.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_v", "_n"))).alias("_present"))
-    return present.withColumn("_values", values).select(*keys, F.map_from_arrays(
-        "_values", F.transform("_values", lambda v: F.coalesce(
-            F.try_element_at("_present", v), F.lit(0).cast("bigint")))).alias(name))
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("map"), category_key(c).alias("value"))
+                                for c, name in maps.items()])).alias("_c")
+    counts = materialize(
+        df.select(*keys, pairs).groupBy(*keys, "_c").agg(F.count("*").alias("_n")), "category-counts")
+    entry = F.struct("_c.value", "_n")
+    present = counts.groupBy(*keys).agg(*[
+        F.map_from_entries(F.collect_list(F.when(F.col("_c.map") == name, entry))).alias(name)
+        for name in maps.values()])
+    values = {f"_{name}": counts.where(F.col("_c.map") == name).agg(
+        F.array_sort(F.collect_set("_c.value"))).scalar() for name in maps.values()}
+    return present.withColumns(values).select(*keys, *[F.map_from_arrays(f"_{name}", F.transform(
+        f"_{name}", lambda v: F.coalesce(
+            F.try_element_at(name, v), F.lit(0).cast("bigint")))).alias(name) for name in maps.values()])
 
 
 # A key holding more rows than this is joined through a broadcast of the

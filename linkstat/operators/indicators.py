@@ -114,9 +114,8 @@ def municipality_table(linked: DataFrame, with_classes: bool = True) -> DataFram
         single_value("Irural").alias("Irural"),
         single_value("Superficie").alias("Superficie"),
         F.count("*").alias("Prestadores"))
-    t = _join_on(t, category_counts(linked, PLACE_KEYS, "naju_nombre", "naturaleza"), PLACE_KEYS)
-    if with_classes:
-        t = _join_on(t, category_counts(linked, PLACE_KEYS, "clpr_nombre", "clase"), PLACE_KEYS)
+    maps = {"naju_nombre": "naturaleza"} | ({"clpr_nombre": "clase"} if with_classes else {})
+    t = _join_on(t, category_counts(linked, PLACE_KEYS, maps), PLACE_KEYS)
     return t.withColumn("Indicador", ratio("Poblacion", "Prestadores"))
 
 

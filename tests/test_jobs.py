@@ -196,6 +196,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     assert results[0] == results[1]
 
 
+def test_indicator_plans_do_not_repeat_their_input(spark, sf0001):
+    linked = stages.linked_base(spark, sf0001)
+
+    def scans(df):
+        plan = df._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+        return plan.count("tCruce")
+
+    assert scans(linked) == 1
+    table = indicators.municipality_table(linked)
+    assert scans(table) == 1
+    segments = indicators.municipality_segments(table)
+    assert scans(segments) == 1
+    assert scans(indicators.band_fences(segments)) <= 2
+
+
 def test_delivered_file_summary_adds_up(spark, sf001):
     rows = file_jobs.delivered_file_summary(spark, sf001).collect()
     assert rows and all(r["filas"] + r["rechazadas"] == r["lineas"] for r in rows)
