@@ -14,12 +14,15 @@ dimension pair with the smallest key stands for all pairs of equal sets.
 
 The search looks for every pair within a small score bound and widens the
 bound only for the fact pairs that found none (``SCORE_BOUNDS``).  Within a
-bound ``c`` a pair of department ``B`` needs a municipality distance of at
-most ``t = 2c - D(a_dep, B)``, so far departments drop out and near ones are
-searched as a set-similarity join: sets with ``J(A, B) >= 1 - t`` have
+bound ``c`` only departments at most ``2c`` away can hold a match, and a pair
+of department ``B`` needs a municipality distance of at most
+``t = 2c - D(a_dep, B)``.  Both departments and their municipalities are
+found by a set-similarity join: sets with ``J(A, B) >= 1 - t`` have
 similar sizes and share at least ``o`` characters, hence one among the
 ``|A| - o + 1`` rarest of ``A`` and the ``|B| - o + 1`` rarest of ``B``.  That
-is an equi-join on department, set size and character.
+is an equi-join on set size and character, and on the department for
+municipalities.  Departments that must share two characters meet on two at
+once (among one more of the rarest), as single letters are common.
 
 A fact pair beyond all bounds is at most as far as any name of its nearest
 department, which bounds the last pass.  Names that share no character with
@@ -107,37 +110,73 @@ def _ranked_characters(sets: DataFrame, set_key: str, freq: DataFrame) -> DataFr
             .select(set_key, "ch", F.row_number().over(w).alias("place")))
 
 
-def _department_distances(queries: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Distance ``d`` of every two distinct department names that share a character."""
-    left = queries.select("ls_dep").distinct().select("ls_dep", F.explode(_characters("ls_dep")).alias("ch"))
-    right = dimension.select("rs_dep").distinct().select(
-        "rs_dep", F.explode(_characters("rs_dep")).alias("ch"))
-    return (left.join(right, "ch").select("ls_dep", "rs_dep").distinct()
-            .withColumn("d", _set_distance("ls_dep", "rs_dep")))
+def _with_pairs(ranked: DataFrame, set_key: str) -> DataFrame:
+    """Ranked characters, and every two characters of a set with the place of the commoner one."""
+    second = ranked.select(F.col(set_key).alias("_set"), F.col("ch").alias("_ch"), F.col("place").alias("_place"))
+    pairs = ranked.join(second, (F.col(set_key) == F.col("_set")) & (F.col("place") < F.col("_place")))
+    return ranked.unionByName(pairs.select(set_key, F.concat("ch", "_ch").alias("ch"), F.col("_place").alias("place")))
 
 
-def _similar_names(limits: DataFrame, characters: DataFrame, index: DataFrame, longest: int,
-                   within: list[str]) -> DataFrame:
-    """Dimension sets whose municipality distance can be at most ``t``.
+def _character_index(dimension: DataFrame, set_key: str, characters: DataFrame) -> DataFrame:
+    """Every row of ``dimension`` under the size and the ``characters`` of its set."""
+    return (dimension.join(characters, set_key)
+            .withColumn("size", _set_size(set_key)).withColumnRenamed("place", "r_place"))
+
+
+def _similar_sets(queries: DataFrame, query: str, characters: DataFrame, index: DataFrame,
+                  longest: int, within: tuple[str, ...] = (), together: int = 1) -> DataFrame:
+    """Rows of ``index`` whose set can lie within distance ``t`` of the set in ``query``.
 
-    ``within`` names the columns that must be equal besides the size and the
-    character: the department, or none to search all departments.  ``longest``
-    is the size of the largest dimension set.
+    ``within`` names further columns that must be equal.  ``longest`` is the
+    size of the largest set in the index.  With ``together=2``, sets that
+    must share two characters meet on two at once.
     """
-    size = _set_size("ls_mun")
+    size = _set_size(query)
     similarity = F.greatest(1.0 - F.col("t"), F.lit(0.0))
     # ``least`` skips the null quotient of similarity 0: every size qualifies.
-    sizes = limits.withColumn("similarity", similarity).withColumn("size", F.explode(F.sequence(
+    sizes = queries.withColumn("similarity", similarity).withColumn("size", F.explode(F.sequence(
         F.greatest(F.ceil(F.col("similarity") * size - TIE_SLACK), F.lit(1)).cast("int"),
         F.greatest(F.least(F.floor(F.try_divide(size, F.col("similarity")) + TIE_SLACK), F.lit(longest)),
                    F.ceil(F.col("similarity") * size - TIE_SLACK), F.lit(1)).cast("int"))))
     common = F.ceil(F.col("similarity") / (1.0 + F.col("similarity")) * (size + F.col("size")) - TIE_SLACK)
+    at_once = F.least(F.greatest("common", F.lit(1)), F.lit(together))
     probes = (sizes.withColumn("common", F.greatest(common, F.lit(1)))
-              .join(characters, "ls_mun").where(F.col("place") <= size - F.col("common") + 1)
-              .select(*_QUERY, *within, "size", "common", "ch"))
-    found = probes.join(index, [*within, "size", "ch"])
-    return (found.where(F.col("r_place") <= F.col("size") - F.col("common") + 1)
-            .select(*_QUERY, "rs_dep", "rs_mun", "first"))
+              .join(characters, query).where(F.greatest(F.length("ch"), F.lit(1)) == at_once)
+              .where(F.col("place") <= size - F.col("common") + at_once)
+              .drop("t", "similarity", "place"))
+    return (probes.join(index, [*within, "size", "ch"])
+            .where(F.col("r_place") <= F.col("size") - F.col("common") + at_once))
+
+
+def _similar_names(limits: DataFrame, characters: DataFrame, index: DataFrame, longest: int,
+                   within: tuple[str, ...] = ("rs_dep",)) -> DataFrame:
+    """Dimension sets whose municipality distance can be at most ``t``.
+
+    They are of the department ``rs_dep``, or of any with an empty ``within``.
+    """
+    return _similar_sets(limits.select(*_QUERY, *within, "t"), "ls_mun", characters, index, longest,
+                         within).select(*_QUERY, "rs_dep", "rs_mun", "first")
+
+
+class _Departments:
+    """An index of department names, to find those near the departments of fact pairs."""
+
+    def __init__(self, queries: DataFrame, dimension: DataFrame):
+        names = dimension.select("rs_dep").distinct()
+        freq = (names.select(F.explode(_characters("rs_dep")).alias("ch"))
+                .groupBy("ch").agg(F.count("*").alias("freq")))
+        self.index = materialize(_character_index(names, "rs_dep", _with_pairs(
+            _ranked_characters(names, "rs_dep", freq), "rs_dep")), "search_department_index")
+        self.characters = materialize(_with_pairs(
+            _ranked_characters(queries, "ls_dep", freq), "ls_dep"), "search_department_characters")
+        self.longest = self.index.agg(F.max("size")).first()[0] or 1
+
+    def near(self, pairs: DataFrame, limit: float) -> DataFrame:
+        """``ls_dep, rs_dep, d`` for every department at distance ``d <= limit`` of those of ``pairs``."""
+        queries = pairs.select("ls_dep").distinct().withColumn("t", F.lit(limit))
+        found = _similar_sets(queries, "ls_dep", self.characters, self.index, self.longest, together=2)
+        return (found.select("ls_dep", "rs_dep").distinct()
+                .withColumn("d", _set_distance("ls_dep", "rs_dep")).where(F.col("d") <= limit))
 
 
 def _best(candidates: DataFrame) -> DataFrame:
@@ -172,11 +211,11 @@ def _far_candidates(pending: DataFrame, near: DataFrame, dimension: DataFrame,
     by_department = (reachable if exact else nearest_only).withColumn(
         "t", 1.0 + F.col("d_min") - F.col("d") + slack)
     candidates = candidates.unionByName(
-        _similar_names(by_department, characters, index, longest, ["rs_dep"]))
+        _similar_names(by_department, characters, index, longest))
     if not exact:
         return candidates
     anywhere = pending.withColumn("t", F.col("d_min") + slack)
-    return candidates.unionByName(_similar_names(anywhere, characters, index, longest, []))
+    return candidates.unionByName(_similar_names(anywhere, characters, index, longest, ()))
 
 
 def nearest_pairs(left: DataFrame, right: DataFrame, bounds: tuple[float, ...] = SCORE_BOUNDS,
@@ -204,23 +243,24 @@ def nearest_pairs(left: DataFrame, right: DataFrame, bounds: tuple[float, ...] =
     dimension = materialize(_dimension_sets(right), "search_dimension")
     freq = (dimension.select(F.explode(_characters("rs_mun")).alias("ch"))
             .groupBy("ch").agg(F.count("*").alias("freq")))
-    index = materialize(
-        dimension.join(_ranked_characters(dimension, "rs_mun", freq), "rs_mun")
-        .withColumn("size", _set_size("rs_mun")).withColumnRenamed("place", "r_place"), "search_index")
+    index = materialize(_character_index(
+        dimension, "rs_mun", _ranked_characters(dimension, "rs_mun", freq)), "search_index")
     longest = index.agg(F.max("size")).first()[0] or 1
     pending = names.select(*_QUERY).distinct()
     characters = materialize(_ranked_characters(pending, "ls_mun", freq), "search_characters")
-    near = materialize(_department_distances(pending, dimension), "search_departments")
+    departments = _Departments(pending, dimension)
 
     found = None
     for bound in bounds:
-        limits = (pending.join(near, "ls_dep")
-                  .withColumn("t", 2.0 * (bound + TIE_SLACK) - F.col("d")).where("t >= 0"))
+        reach = 2.0 * (bound + TIE_SLACK)
+        limits = pending.join(departments.near(pending, reach), "ls_dep").withColumn("t", reach - F.col("d"))
         within = materialize(
-            best(_similar_names(limits, characters, index, longest, ["rs_dep"]))
+            best(_similar_names(limits, characters, index, longest))
             .where(F.col("best.score") <= bound), "search_found")
         found = within if found is None else found.unionByName(within)
         pending = pending.join(within, _QUERY, "left_anti")
+    # Whatever is left may lie in any department that shares a character.
+    near = materialize(departments.near(pending, 1.0 - TIE_SLACK), "search_departments")
     far = best(_far_candidates(pending, near, dimension, characters, index, longest, exact))
     found = far if found is None else found.unionByName(far)
     # Written, so that callers that read the result often do not repeat the last pass.

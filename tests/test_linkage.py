@@ -234,3 +234,19 @@ def test_approximate_search_scores_names_without_a_common_character(spark):
     facts = spark.createDataFrame([("Antioquia", "Xyz")], "depa_nombre string, muni_nombre string")
     row = link.name_crosswalk(facts, dim, exact=False).first()
     assert (row["Departamento"], row["distProm"]) == ("Antioquia", 0.5)
+
+
+def test_few_departments_meet_beyond_the_bound(spark):
+    # Made-up names of six letters.
+    rng = random.Random(11)
+    sets = sorted({"".join(sorted(rng.sample("abcdefghijklmnopqrstuvwxyz", 6))) for _ in range(600)})
+    dimension = spark.createDataFrame([(s,) for s in sets], "rs_dep string")
+    queries = spark.createDataFrame([(s,) for s in sets[::3]], "ls_dep string")
+    departments = link._Departments(queries, dimension)
+    asked = queries.withColumn("t", F.lit(0.3))
+    met = link._similar_sets(asked, "ls_dep", departments.characters, departments.index,
+                             departments.longest, together=2).select("ls_dep", "rs_dep").distinct().count()
+    assert met < 0.1 * len(sets) * len(sets[::3])
+    near = {(r.ls_dep, r.rs_dep) for r in departments.near(queries, 0.3).collect()}
+    assert near == {(a, b) for a in sets[::3] for b in sets
+                    if 1 - len({*a} & {*b}) / len({*a} | {*b}) <= 0.3}
