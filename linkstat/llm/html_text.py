@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +28,7 @@ from linkstat.llm.tables import text_slices
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that do not interrupt the text around them.
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
+INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s "
              "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold the text of an article.
 CONTROLS = set("button select textarea iframe object svg".split())
@@ -41,6 +41,10 @@ BOILERPLATE_NAMES = set(
     "modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget widgets".split())
+#: Elements of running text; inside an article only whole class names mark them.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption td th dd dt".split()) | INLINE
+#: Marks of elements that are no article, however much text they hold.
+NEVER_MAIN = {"footer", "nav"}
 #: Elements that may hold a whole article, whatever their class says.
 ARTICLE = {"html", "body", "main", "article"}
 #: Elements that hold blocks of text, among which the article is sought.
@@ -57,33 +61,42 @@ _TOKEN = re.compile(
     r"|<[a-z/!?][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_NAME_PARTS = re.compile(r"[a-z]+")
+_NAME_PARTS, _WHOLE_NAMES = re.compile(r"[a-z]+"), re.compile(r"\S+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
 
+@dataclass(eq=False)
+class Container:
+    """An element that holds blocks of text, numbered in page order."""
+
+    number: int
+    around: Container | None
+    size: float = 0.0
+
+
 @dataclass
 class Element:
-    """An open element: its tag path, the containers around it, and how it is marked.
+    """An open element: its tag path, the container it lies in, and how it is marked.
 
     ``marks`` are the words that mark it or an element around it as
     boilerplate, each with the number of elements further out that have it.
     """
 
     tag: str
-    path: str
-    around: tuple[int, ...]
+    path: int
+    container: Container
     left_out: bool
     marks: frozenset[tuple[str, int]] = frozenset()
-    article: int = 0  # the innermost article or main element around it
+    article: Container | None = None  # the innermost article or main element around it
 
 
 @dataclass
 class Block:
     """Text between two block boundaries."""
 
-    path: str
-    around: tuple[int, ...]
-    article: int
+    path: int
+    container: Container
+    article: Container | None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -94,8 +107,9 @@ class Block:
 
 def _boilerplate_marks(tag: str, more: str, inside_article: bool) -> set[str]:
     """The tag and the words in class, id and role that mark an element as boilerplate."""
+    parts = _WHOLE_NAMES if inside_article and tag in PROSE else _NAME_PARTS
     names = {part for m in _NAMES.finditer(more) for group in m.groups() if group
-             for part in _NAME_PARTS.findall(group.lower())} if more else set()
+             for part in parts.findall(group.lower())} if more else set()
     marks = names & BOILERPLATE_NAMES
     if tag in BOILERPLATE:
         marks.add(tag)
@@ -113,7 +127,7 @@ def _marks(tag: str, more: str, parent: Element) -> frozenset[tuple[str, int]]:
     """
     if tag in ("html", "body", "main"):
         return frozenset()
-    own = _boilerplate_marks(tag, more, parent.article > 0)
+    own = _boilerplate_marks(tag, more, parent.article is not None)
     if tag == "article":
         return parent.marks if own else frozenset()
     if not own:
@@ -124,16 +138,20 @@ def _marks(tag: str, more: str, parent: Element) -> frozenset[tuple[str, int]]:
 def _leave_out_marked(pieces: list[tuple]) -> None:
     """Give each block its text without what is marked as boilerplate.
 
-    ``pieces`` are block, marks, text and whether it is a link's.  The
-    marks shared by the largest part of the text say nothing on this page,
-    as with a form or a ``widget`` around the whole article; only text with
-    further marks is left out.  Text in an article or main element counts
+    ``pieces`` are block, marks, text and whether it is a link's.  If hardly
+    any text is free of marks, those shared by the largest part of it say
+    nothing on this page, as with a form or a ``widget`` around the whole
+    article, and only text with further marks is left out.  That is never so
+    of footers and navigation.  Text in an article or main element counts
     fourfold, so that long comments do not outweigh it.
     """
     sizes: dict[frozenset, int] = defaultdict(int)
     for block, marks, text, linked in pieces:
         sizes[marks] += 0 if linked else len(text.strip()) * (4 if block.article else 1)
-    main = max(sizes, key=lambda marks: (sizes[marks], -len(marks)), default=frozenset())
+    possible = [marks for marks in sizes if NEVER_MAIN.isdisjoint(word for word, _ in marks)]
+    main = max(possible, key=lambda marks: (sizes[marks], -len(marks)), default=frozenset())
+    if sizes.get(frozenset(), 0) > 0.2 * sum(sizes[marks] for marks in possible):
+        main = frozenset()
     kept = {marks for marks in sizes if marks <= main}
     for block, marks, text, linked in pieces:
         if marks in kept:
@@ -143,15 +161,22 @@ def _leave_out_marked(pieces: list[tuple]) -> None:
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of text of a page, in order, without those of boilerplate elements."""
-    root = Element("", "", (0,), False)
+    root = Element("", 0, Container(0, None), False)
     stack, blocks, pieces, block, made, links = [root], [], [], None, 0, 0
+    paths: dict[tuple[int, str], int] = {}
+    opened: Counter[str] = Counter()
 
-    def close(tags: set[str], within: set[str]) -> None:
+    def close(tags: set[str], within: set[str] | None = None) -> None:
+        """End the innermost open element of ``tags`` inside those of ``within``, by default any block."""
+        if not any(opened[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in tags:
+            tag = stack[i].tag
+            if tag in tags:
+                opened.subtract(e.tag for e in stack[i:])
                 del stack[i:]
                 return
-            if stack[i].tag in within:
+            if tag not in INLINE if within is None else tag in within:
                 return
 
     for token in _TOKEN.finditer(page):
@@ -161,7 +186,7 @@ def text_blocks(page: str) -> list[Block]:
             if not top.left_out:
                 if block is None:
                     place = next(e for e in reversed(stack) if e.tag not in INLINE)
-                    block = Block(place.path, place.around, place.article)
+                    block = Block(place.path, place.container, place.article)
                     blocks.append(block)
                 pieces.append((block, top.marks, text, links))
             continue
@@ -176,21 +201,23 @@ def text_blocks(page: str) -> list[Block]:
             if tag == "p" or tag not in INLINE:
                 close({tag}, ARTICLE - {tag} if tag not in ARTICLE else set())
             else:
-                close({tag}, {e.tag for e in stack if e.tag not in INLINE})
+                close({tag})
             continue
         if tag in VOID:
             continue
         if tag not in INLINE:  # a paragraph ends where another block begins
-            close({"p"}, {e.tag for e in stack if e.tag != "p" and e.tag not in INLINE})
+            close({"p"})
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag])
         top = stack[-1]
         made += 1
         marks = _marks(tag, token["more"], top)
+        container = Container(made, top.container) if tag in CONTAINERS else top.container
+        opened[tag] += 1
         stack.append(Element(
-            tag, f"{top.path}/{tag}", (*top.around, made) if tag in CONTAINERS else top.around,
+            tag, paths.setdefault((top.path, tag), len(paths) + 1), container,
             top.left_out or tag in CONTROLS, marks,
-            made if tag in ("article", "main") and not marks else top.article))
+            container if tag in ("article", "main") and not marks else top.article))
     _leave_out_marked(pieces)
     return [b for b in blocks if b.text]
 
@@ -203,6 +230,26 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return total / (1 + (weights[:-2] + weights[2:]) / 2)
 
 
+def _containers(blocks: list[Block]) -> list[Container]:
+    """The containers of all blocks and those around them, outer ones first."""
+    found: set[Container] = set()
+    for block in blocks:
+        container = block.container
+        while container and container not in found:
+            found.add(container)
+            container = container.around
+    return sorted(found, key=lambda c: c.number)
+
+
+def _inside(outer: Container, containers: list[Container]) -> set[Container]:
+    """``outer`` and every container in it."""
+    inside = {outer}
+    for container in containers:  # outer ones come first
+        if container.around in inside:
+            inside.add(container)
+    return inside
+
+
 def select_content(blocks: list[Block], share: float = 0.5, most: float = 0.8) -> list[Block]:
     """The blocks of the article.
 
@@ -224,16 +271,18 @@ def select_content(blocks: list[Block], share: float = 0.5, most: float = 0.8) -
         size[own], mark[own] = sizes[own].mean(), marks[own].mean()
     score = np.sqrt(smooth(size) * (1 + smooth(mark)))
     content = {path for path, own in by_path.items() if score[own].mean() >= share * score.mean()}
-    held: dict[int, float] = defaultdict(float)
+    containers = _containers(blocks)
     for b, n in zip(blocks, sizes):
-        if b.path in content:
-            for element in b.around:
-                held[element] += n
-    named = max((b.article for b in blocks if held[b.article] >= most * held[0]), default=0)
+        b.container.size += n if b.path in content else 0
+    for container in reversed(containers[1:]):
+        container.around.size += container.size
+    total = containers[0].size
+    named = [c for c in {b.article for b in blocks} if c and c.size >= most * total]
     if named:
-        return [b for b in blocks if named in b.around]
-    around = max(e for e, n in held.items() if n == held[0])
-    return [b for b in blocks if b.path in content or around in b.around and 2 * b.linked < len(b.text)]
+        inside = _inside(max(named, key=lambda c: c.number), containers)
+        return [b for b in blocks if b.container in inside]
+    inside = _inside(max((c for c in containers if c.size == total), key=lambda c: c.number), containers)
+    return [b for b in blocks if b.path in content or b.container in inside and 2 * b.linked < len(b.text)]
 
 
 def main_text(page: str | None) -> str:

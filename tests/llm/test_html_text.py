@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import html
 import re
 
@@ -91,3 +92,26 @@ def test_pages_equal_their_articles(spark, sf001):
         plain = re.sub(r"<[^>]*>", " ", re.sub("</?b>", "", article))
         assert r.text == " ".join(html.unescape(plain).split())
         assert r.n_chars == len(r.text) and r.url == pages[r.page_id].url
+
+
+def test_class_names_that_only_contain_a_boilerplate_word():
+    prose = "<p>The shares rose again today, and the market closed higher.</p>" * 4
+    page = (f'<article>{prose}<p class="share-price">It costs 12 euros, as before.</p>'
+            f'<p class="menu-item">Soup of the day, with bread.</p><div class="share-buttons">Post it</div></article>')
+    text = html_text.main_text(page)
+    assert "12 euros" in text and "Soup" in text and "Post it" not in text
+
+
+def test_long_footer_below_a_short_text():
+    footer = "<footer>" + "<p>All rights are reserved, by law, in every country of the world.</p>" * 9 + "</footer>"
+    assert html_text.main_text(f"<body><p>A short note, no more.</p>{footer}</body>") == "A short note, no more."
+
+
+def test_images_do_not_part_words():
+    assert html_text.main_text("<p>Hello<img src=a.png>!</p>") == "Hello!"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    began = time.process_time()
+    assert html_text.main_text("<div>" * 50_000 + "deep text" + "</section>" * 50_000) == "deep text"
+    assert time.process_time() - began < 20
