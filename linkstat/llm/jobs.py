@@ -49,23 +49,23 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality.word_chars(text).alias("word_chars"),
         quality.symbol_count(text).alias("n_symbols"),
         quality.repeated_lines(text).alias("n_dup_lines"),
-        quality.repeated_words(text).alias("n_repeat_words"), "rejected_by")
+        quality.repeated_words(text).alias("n_repeat_words"), F.col("rejected_by").isNull().alias("kept"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (judged.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & F.col("rejected_by").isNull()))
+            .withColumn("kept", ~failed & F.col("kept")))
 
 
 def judge_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to crawl the address of every page again.
 
-    A rule for the host and path decides first.  Otherwise an address that
-    the crawl delivered on several pages is blocked, as it leads to the
-    same place under several names, and any other is allowed.
+    A rule for the host and path decides first.  Otherwise an address, with
+    its query, that the crawl delivered more than once is blocked, and any
+    other is allowed.
     """
     url = F.col("url")
     pages = read_table(spark, tables_dir, "pages").select(
         "page_id", "url", url_filter.url_host(url).alias("host"), url_filter.url_path(url).alias("path"))
-    address = F.concat("host", "path")
+    address = url_filter.url_page(url)
     repeated = pages.groupBy(address.alias("key")).count().where("count > 1 AND key != ''").select("key")
     flagged = url_filter.flag_listed(pages, address, repeated)
     rule = url_filter.matching_rule(ADDRESS_RULES, F.col("host"), F.col("path"))

@@ -74,7 +74,8 @@ def default_rules(text: Column) -> dict[str, Column]:
     """Conditions, by name, that each reject a text; every text satisfies or breaks each."""
     n_words = F.size(words(text))
     chars = word_chars(text)
-    letters = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{L}+", ""))
+    # Many scripts write vowels as marks on other letters.
+    letters = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", ""))
     capitals = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{Lu}+", ""))
     unspaced = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), rf"[\P{{L}}[^{UNSPACED}]]+", ""))
     lines = F.size(F.split(F.coalesce(text, F.lit("")), "\n"))

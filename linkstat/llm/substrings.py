@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkstat.llm.tables import key_runs, small, text_slices
 from linkstat.sources.sinks import materialize
@@ -257,5 +258,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, length
                 [batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.string())], names=["id", "n_words", "n_removed", "text"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"id {kind}, n_words long, n_removed long, text string")
+    schema = (StructType().add("id", rows.schema["id"].dataType)
+              .add("n_words", "long").add("n_removed", "long").add("text", "string"))
+    return joined.mapInArrow(cut, schema)

@@ -15,6 +15,7 @@ and remembered.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -142,6 +143,7 @@ class Aligner:
 @lru_cache(maxsize=2)
 def _aligner(byte_level: str, pieces: bytes) -> Aligner:
     """One aligner for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     return Aligner(byte_level, pieces)
 
 

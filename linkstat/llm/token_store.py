@@ -15,6 +15,7 @@ slot is the number of set bits before its own.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from array import array
@@ -90,6 +91,7 @@ MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
 @lru_cache(maxsize=2)
 def _encoder(definition: str, kind: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     return WordEncoder(definition, kind)
 
 

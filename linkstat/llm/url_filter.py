@@ -44,6 +44,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_page(url: Column) -> Column:
+    """Host, path and query of an address, which together name a page; empty without ``://``."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.concat(url_host(url), F.coalesce(rest, F.lit("")))
+
+
 def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; else null."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -86,16 +92,18 @@ class BloomFilter:
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
     """Filters that tell the keys of ``listed`` from all other keys of ``universe``.
 
-    Both have one column ``key`` without repeats or nulls.
+    Both have one column ``key`` without repeats or nulls.  Only keys that
+    the first filter lets through are joined with the list.
     """
-    inside = listed
-    outside = universe.join(listed, "key", "left_anti")
+    inside, outside = listed, universe
     levels: list[BloomFilter] = []
     count = inside.count()
     while count:
         levels.append(BloomFilter(inside, len(levels), count))
-        passed = materialize(outside.where(levels[-1].may_hold(F.col("key"))), "bloom-passed")
-        inside, outside = passed, inside
+        passed = outside.where(levels[-1].may_hold(F.col("key")))
+        if len(levels) == 1:
+            passed = passed.join(listed, "key", "left_anti")
+        inside, outside = materialize(passed, "bloom-passed"), inside
         count = inside.count()
     return levels
 

@@ -46,3 +46,16 @@ def test_empty_table(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf0001)
         assert docs.count() == 0
+
+
+def test_further_columns_keep_their_values(spark, sf0001):
+    names = ["first", "rows", "_key", "key", "row", "a.b", "rejected_by", "id", "other"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").selectExpr(
+        "*", *[f"concat('{name}', doc_id) AS `{name}`" for name in names])
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001).checkpoint()
+        assert docs.columns == columns
+    rows = docs.collect()
+    assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert corpus_pipeline.encode_tokens(spark, docs, sf0001).count() == len(rows)

@@ -78,3 +78,15 @@ def test_rules_that_reject_most_come_first(spark):
     out = quality.apply_rules(df, "text", rules)
     assert {r.rejected_by: r["count"] for r in out.groupBy("rejected_by").count().collect()} == {
         "half": 10_000, None: 10_000}
+
+
+def test_texts_with_vowel_signs_stay(spark):
+    # Made-up sentences of common words, shuffled so that they do not repeat.
+    words = {"my": "မြန်မာ နိုင်ငံ တွင် ကျောင်းသား များ သည် စာအုပ် ဖတ် ကြ၏ မိုးရွာ နေသည် ရေကြည် သောက်ပါ",
+             "hi": "हिन्दी में लिखी हुई किताबें बच्चों को बहुत पसंद आती हैं और वे रोज़ पढ़ते हैं",
+             "ta": "தமிழ் மொழியில் எழுதிய புத்தகங்கள் குழந்தைகளுக்கு மிகவும் பிடிக்கும் அவர்கள் தினமும் படிக்கிறார்கள்"}
+    rng = random.Random(2)
+    rows = [(lang, " ".join(rng.choice(text.split()) for _ in range(120)) + "။") for lang, text in words.items()]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    out = quality.apply_rules(df, "text", order=[*quality.default_rules(F.col("text"))]).collect()
+    assert {r.lang: r.rejected_by for r in out} == dict.fromkeys(words)

@@ -57,3 +57,10 @@ def test_pages(spark, odd):
         assert (r.host, r.path) == plain_parts(page.url)
         if r.rule is None:
             assert r.verdict == ("block" if key and keys.count(key) > 1 else "allow")
+
+
+def test_pages_that_differ_in_their_query(spark):
+    urls = ["http://A.net/p?id=1", "http://a.net/p?id=2#top", "http://a.net/p?id=1#x", "none", None, "http://b.net?q/r"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in df.select(url_filter.url_page(F.col("url"))).collect()] == [
+        "a.net/p?id=1", "a.net/p?id=2", "a.net/p?id=1", "", "", "b.net?q/r"]
