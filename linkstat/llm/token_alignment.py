@@ -38,7 +38,7 @@ from linkstat.llm.tables import text_slices
 from linkstat.llm.word_memory import WordMemory
 
 #: Words that a Python worker remembers, and as many older ones.
-MEMORY = 200_000
+MEMORY = 300_000
 #: Links that are counted at once.
 LINKS_AT_ONCE = 4_000_000
 #: Parts of the table of linked pairs, which the two vocabularies bound.
@@ -58,10 +58,6 @@ class Word(NamedTuple):
     links: bytes
 
 
-def _joined(ids: list[int], first: int, last: int) -> str:
-    return str(ids[first]) if first == last else ",".join(map(str, ids[first:last + 1]))
-
-
 class Aligner:
     """Aligns words with both tokenizers."""
 
@@ -76,14 +72,12 @@ class Aligner:
         self.bytes_b = [bytes([int(name[3:5], 16)]) if i in self.byte_pieces
                         else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         self.size_a = max(self.bytes_a) + 1
-        self.kind = "<u4" if self.size_a * len(names) <= 1 << 32 else "<u8"
+        self.kind, self.code = ("<u4", "I") if self.size_a * len(names) <= 1 << 32 else ("<u8", "Q")
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names)
         self.memory = WordMemory(self._align_words, MEMORY)
 
     def _ends_a(self, word: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        """Where each token of A ends, in bytes."""
-        if word.isascii():
-            return [end for _, end in spans]
+        """Where each token of A ends, in bytes, in a word with longer characters."""
         at = [0, *accumulate(len(c.encode()) for c in word)]
         starts = [start for start, _ in spans[1:]] + [len(word)]
         ends, last = [], 0
@@ -114,18 +108,22 @@ class Aligner:
                     or b"".join([self.bytes_b[i] for i in b]) != data):
                 yield None
                 continue
-            groups, links = [], array("Q")
+            ends_a = ([end for _, end in encoding.offsets] if len(data) == len(word)
+                      else self._ends_a(word, a, encoding.offsets))
+            groups, links = [], []
             from_a = from_b = at_b = 0
-            for at_a, end in enumerate(self._ends_a(word, a, encoding.offsets)):
+            for at_a, end in enumerate(ends_a):
                 while ends_b[at_b] < end:
                     at_b += 1
                 if ends_b[at_b] == end:
                     links.append(b[at_b] * self.size_a + a[at_a])
-                    groups.append(f"{_joined(a, from_a, at_a)}|{_joined(b, from_b, at_b)}")
+                    if from_a == at_a and from_b == at_b:
+                        groups.append(f"{a[at_a]}|{b[at_b]}")
+                    else:
+                        both = a[from_a:at_a + 1], b[from_b:at_b + 1]
+                        groups.append("|".join([",".join(map(str, ids)) for ids in both]))
                     from_a, from_b = at_a + 1, at_b + 1
-            if self.kind == "<u4":
-                links = array("I", links)
-            yield Word(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
+            yield Word(len(a), len(b), len(groups), ";".join(groups), array(self.code, links).tobytes())
 
     def align(self, texts: list[str | None]) -> Iterator[Word]:
         """Every text aligned as if it were one word; without tokens if a tokenizer changes its bytes."""
