@@ -1,21 +1,19 @@
-"""Interpolated modified Kneser-Ney model of word pairs, counted over a corpus.
-
-Words are 64-bit hashes.  Tasks count word pairs and send them, packed as
-arrays, to the shard of their first word, where counts are merged; how many
-different words precede a word goes on to that word's shard.  Each shard
-writes sorted arrays of hashes and counts to the shared folder.  Scoring
-tasks map these files into memory and look up sorted queries, so the model
-is never loaded as a whole and its pages are shared by all workers of a
-machine.
+"""Interpolated modified Kneser-Ney model of word n-grams, counted over a corpus.
+
+Words are 64-bit hashes.  Tasks count n-grams of the highest order and deal
+them, packed as arrays, over shards by a hash of all their words, so that a
+frequent word or context is spread.  Each shard merges its counts and passes
+on, summed up, what it knows of their contexts and of the n-grams one word
+shorter, which the next exchange merges in the same way, down to single words.
+All levels are sorted arrays of hashes in the shared folder.  Scoring tasks
+map these files into memory and look up sorted queries, so the model is never
+loaded as a whole and its pages are shared by all workers of a machine.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +21,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkstat.llm.shared_arrays import MappedArrays, new_folder, save
 from linkstat.llm.tables import text_slices
-from linkstat.sources.sinks import materialize, shared_dir
+from linkstat.sources.sinks import materialize
 
-#: Stand for the beginning and the end of a text; the end counts as a token.
+#: Stand for what precedes a text and for its end; the end counts as a token.
 START, END = np.uint64(1), np.uint64(2)
 #: Tokens that a task counts before it sends the counts on.
 TOKENS_AT_ONCE = 4_000_000
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16_000_000
+#: What rows between tasks hold: n-grams, contexts, single words, or sums over a shard.
+NGRAMS, CONTEXTS, WORDS, SUMS = range(4)
 
 
 def hash_tokens(text: str | None) -> np.ndarray:
@@ -43,9 +44,21 @@ def hash_tokens(text: str | None) -> np.ndarray:
     return hashes
 
 
-def _contexts(tokens: np.ndarray) -> np.ndarray:
-    """The token before each one."""
-    return np.concatenate(([START], tokens[:-1]))
+def windows(texts: list[np.ndarray], order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each token of the texts, as one column per word."""
+    before = np.full(order - 1, START)
+    padded = np.concatenate([part for text in texts for part in (before, text)])
+    columns = [padded[i:len(padded) - order + 1 + i] for i in range(order)]
+    token = columns[-1] != START
+    return [c[token] for c in columns]
+
+
+def _keys(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each n-gram."""
+    key = words[0]
+    for word in words[1:]:
+        key = (key ^ (key >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) ^ word
+    return key
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -53,22 +66,16 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) * np.uint64(shards) >> np.uint64(24)).astype(np.int64)
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each word pair, in the range of the first word's shard."""
-    mixed = (first ^ (second >> np.uint64(17))) * np.uint64(0x9E3779B97F4A7C15) ^ second
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (first & np.uint64(0xFFFFFF0000000000)) | (mixed >> np.uint64(24))
-
-
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Distinct rows of ``keys``, sorted by the first column, with their summed ``counts``."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+def _merged(key: np.ndarray, words: list[np.ndarray],
+            counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Distinct keys in ascending order with their ``words`` and summed ``counts``."""
+    order = np.argsort(key)
+    key = key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
     starts = np.flatnonzero(new)
     sums = [np.add.reduceat(c[order], starts) if len(starts) else c for c in counts]
-    return [k[starts] for k in keys], sums
+    return key[starts], [w[order[starts]] for w in words], sums
 
 
 def _rows(shard_of: np.ndarray, kind: int, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -85,25 +92,27 @@ def _rows(shard_of: np.ndarray, kind: int, columns: list[np.ndarray]) -> Iterato
 _PACKED = "shard long, kind int, columns array<binary>"
 
 
-def _count_pairs(shards: int):
-    """Word pairs of texts with their counts, packed by the shard of the first word."""
-    def flush(tokens, before):
-        first, second = np.concatenate(before), np.concatenate(tokens)
-        (first, second), (count,) = _merged([first, second], [np.ones(len(first), np.int64)])
-        yield from _rows(_shard(first, shards), 0, [first, second, count.astype(np.uint32)])
+def _count(shards: int, order: int):
+    """N-grams and single words of texts with their counts, packed by shard."""
+    def flush(texts):
+        words = windows(texts, order)
+        once = np.ones(len(words[0]), np.int64)
+        key, grams, (count,) = _merged(_keys(words), words, [once])
+        yield from _rows(_shard(key, shards), NGRAMS, [*grams, count])
+        word, _, (count,) = _merged(words[-1], [], [once])
+        yield from _rows(_shard(word, shards), WORDS, [word, count])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, before, held = [], [], 0
+        texts, held = [], 0
         for batch in text_slices(batches):
             for text in batch.column("text"):
-                tokens.append(hash_tokens(text.as_py()))
-                before.append(_contexts(tokens[-1]))
-                held += len(tokens[-1])
+                texts.append(hash_tokens(text.as_py()))
+                held += len(texts[-1])
                 if held >= TOKENS_AT_ONCE:
-                    yield from flush(tokens, before)
-                    tokens, before, held = [], [], 0
+                    yield from flush(texts)
+                    texts, held = [], 0
         if held:
-            yield from flush(tokens, before)
+            yield from flush(texts)
     return counted
 
 
@@ -121,68 +130,61 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tup
         yield shard, rows
 
 
-def _column(rows: list, kind: int, at: int, dtype) -> np.ndarray:
-    parts = [np.frombuffer(columns[at], dtype) for k, columns in rows if k == kind]
-    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+def _columns(rows: list, kind: int, hashes: int, counts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The columns of all rows of a kind: first those of hashes, then those of counts."""
+    packed = [columns for k, columns in rows if k == kind]
+    found = [np.frombuffer(b"".join(c[i] for c in packed), np.uint64 if i < hashes else np.int64)
+             for i in range(hashes + counts)]
+    return found[:hashes], found[hashes:]
 
 
-def _save(folder: str, name: str, shard: int, values: np.ndarray) -> None:
-    """Write a file whole or not at all, so that a repeated task does no harm."""
-    part = os.path.join(folder, f"{uuid.uuid4().hex}.part")
-    with open(part, "wb") as file:
-        np.save(file, values)
-    os.replace(part, os.path.join(folder, f"{name}-{shard}.npy"))
+def _save(folder: str, name: str, shard: int, key: np.ndarray, counts: list[np.ndarray], kind=np.float32) -> None:
+    """Write sorted keys with their counts.  Most occur once, and of these the key says all."""
+    once = counts[0] == 1
+    save(folder, f"{name}-once-{shard}", key[once])
+    save(folder, f"{name}-{shard}", key[~once])
+    save(folder, f"{name}-counts-{shard}", np.stack([c[~once] for c in counts], axis=1).astype(kind))
 
 
-def _times(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return [int((counts == i).sum()) for i in range(1, 5)]
+def _merge_level(folder: str, shards: int, size: int, order: int):
+    """Write each shard's n-grams of ``size`` words and pass on their contexts and endings.
 
-
-def _merge_pairs(folder: str, shards: int):
-    """Write each shard's pairs; pass on what is known of first words (1) and second words (2).
-
-    A row of kind 3 holds how many pairs occur 1 to 4 times.
+    The count of an n-gram below the highest order is the number of words
+    that precede it.  Nothing precedes the start of a text, so n-grams from
+    there keep their own count.
     """
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _by_shard(batches):
-            keys = [_column(rows, 0, 0, np.uint64), _column(rows, 0, 1, np.uint64)]
-            (first, second), (count,) = _merged(keys, [_column(rows, 0, 2, np.uint32).astype(np.int64)])
-            pairs = _pair_keys(first, second)
-            order = np.argsort(pairs)
-            _save(folder, "pairs", shard, pairs[order])
-            _save(folder, "counts", shard, count[order].astype(np.uint32))
-            yield from _rows(np.array([shard]), 3, [np.array([_times(count)], np.int64)])
-            ones = [count, count == 1, count == 2, count > 2]
-            (word,), stats = _merged([first], [x.astype(np.int64) for x in ones])
-            yield from _rows(_shard(word, shards), 1, [word, *stats])
-            (word,), (before,) = _merged([second], [np.ones(len(second), np.int64)])
-            yield from _rows(_shard(word, shards), 2, [word, before])
+            def summed(level: int, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+                sums = [level, len(count), count.sum(), *((count == i).sum() for i in range(1, 5)), (count > 2).sum()]
+                return _rows(np.array([shard]), SUMS, [np.array([sums], np.int64)])
+
+            for kind, columns in rows:
+                if kind == SUMS:
+                    yield from _rows(np.array([shard]), SUMS, [np.frombuffer(columns[0], np.int64)[None]])
+            if size == order:
+                (word,), counts = _columns(rows, WORDS, 1, 1)
+                word, _, (count,) = _merged(word, [], counts)
+                _save(folder, "words", shard, word, [count], np.float64)
+                yield from summed(0, count)
+            else:
+                (context,), counts = _columns(rows, CONTEXTS, 1, 4)
+                context, _, counts = _merged(context, [], counts)
+                _save(folder, f"contexts-{size + 1}", shard, context, counts)
+            words, counts = _columns(rows, NGRAMS, size, 1)
+            key, words, (count,) = _merged(_keys(words), words, counts)
+            _save(folder, f"ngrams-{size}", shard, key, [count])
+            yield from summed(size, count)
+            if size > 1:
+                kinds = [count, *(x.astype(np.int64) for x in (count == 1, count == 2, count > 2))]
+                context, _, kinds = _merged(_keys(words[:-1]), [], kinds)
+                yield from _rows(_shard(context, shards), CONTEXTS, [context, *kinds])
+                before = np.where((words[1] == START), count, 1)
+                key, words, (before,) = _merged(_keys(words[1:]), words[1:], [before])
+                yield from _rows(_shard(key, shards), NGRAMS, [*words, before])
     return merged
 
 
-def _write_words(folder: str, discounts: np.ndarray):
-    """Write each shard's words; return, as kind 3, sums over the words that occur as tokens."""
-    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in _by_shard(batches):
-            first = [_column(rows, 1, 0, np.uint64), *(_column(rows, 1, i, np.int64) for i in range(1, 5))]
-            second = [_column(rows, 2, 0, np.uint64), _column(rows, 2, 1, np.int64)]
-            (word,), (count, one, two, more, before) = _merged(
-                [np.concatenate((first[0], second[0]))],
-                [np.concatenate((x, np.zeros(len(second[0]), np.int64))) for x in first[1:]]
-                + [np.concatenate((np.zeros(len(first[0]), np.int64), second[1]))])
-            freed = discounts[1] * one + discounts[2] * two + discounts[3] * more
-            _save(folder, "words", shard, word)
-            _save(folder, "word-stats", shard, np.rec.fromarrays(
-                [count.astype(np.uint32), before.astype(np.uint32),
-                 (freed / np.maximum(count, 1)).astype(np.float32)], names="count,before,freed"))
-            token = word != START
-            sums = [int(token.sum()), int(count[token].sum()), int(before.sum()),
-                    int((before > 2).sum()), *_times(before)]
-            yield from _rows(np.array([shard]), 3, [np.array([sums], np.int64)])
-    return written
-
-
 def _discounts(times: np.ndarray) -> np.ndarray:
     """What counts of 0, 1, 2 and at least 3 lose to unseen events, from how many are 1 to 4."""
     usual = np.array([0.0, 0.5, 1.0, 1.5])
@@ -194,111 +196,97 @@ def _discounts(times: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
+class NgramModel:
     """A fitted model: its folder and the few numbers that are not in files."""
 
     folder: str
     shards: int
+    order: int
     tokens: int  # training tokens
     types: int  # different training tokens
-    documents: int
-    pairs: int  # different training pairs
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    word_freed: float  # share of the word level that goes to all words alike
+    discounts: list[np.ndarray]  # for n-grams of one word, two words and so on
+    total: int  # sum of the counts of one-word n-grams
+    freed: float  # what these lose to unseen words
 
     def open(self) -> Lookup:
         return Lookup(self)
 
 
-def _sums(table: DataFrame) -> np.ndarray:
-    """Sum over shards of the numbers in rows of kind 3, one short row for each shard."""
-    rows = [np.frombuffer(r.columns[0], np.int64) for r in table.where("kind = 3").toLocalIterator()]
-    return np.sum(rows, axis=0) if rows else np.zeros(8, np.int64)
-
-
-def fit(spark: SparkSession, docs: DataFrame, text_col: str) -> PairModel:
-    """Count the word pairs of all texts of ``docs`` and write the model to the shared folder.
+def fit(spark: SparkSession, docs: DataFrame, text_col: str, order: int = 3) -> NgramModel:
+    """Count the n-grams of all texts of ``docs`` and write the model to the shared folder.
 
-    The folder must be mounted on every machine, as workers map its files.
-    A null or empty text has only its end.  An empty table gives a model
-    that knows no word.
+    ``order`` is the number of words in the longest n-grams, at least 2.  The
+    folder must be mounted on every machine, as workers map its files.  A null
+    or empty text has only its end.  An empty table gives a model that knows
+    no word.
     """
-    place = urlparse(shared_dir(spark))
-    if place.scheme not in ("", "file"):
-        raise ValueError(f"the model's files are mapped into memory; {place.scheme}: cannot be")
-    folder = os.path.join(place.path, f"language-model-{uuid.uuid4().hex}")
-    os.makedirs(folder)
+    if order < 2:
+        raise ValueError("the model needs n-grams of at least two words")
+    folder = new_folder(spark, "language-model")
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
-    size, documents = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    shards = (size or 0) // SHARD_BYTES + 1
-
-    def exchanged(packed: DataFrame) -> DataFrame:
-        return packed.repartition(shards, "shard").sortWithinPartitions("shard")
-
-    pairs = texts.mapInArrow(_count_pairs(shards), _PACKED)
-    merged = materialize(exchanged(pairs).mapInArrow(_merge_pairs(folder, shards), _PACKED), "word-pairs")
-    times = _sums(merged)[:4]
-    discounts = _discounts(times)
-    words = materialize(exchanged(merged.where("kind < 3")).mapInArrow(
-        _write_words(folder, discounts), _PACKED), "words")
-    types, tokens, pair_types, often, *word_times = _sums(words)
-    lower = _discounts(np.array(word_times))
-    freed = lower[1] * word_times[0] + lower[2] * word_times[1] + lower[3] * often
-    return PairModel(folder, shards, int(tokens) + documents, int(types), documents, int(pair_types),
-                     discounts, lower, float(freed / pair_types) if pair_types else 1.0)
+    shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
+    # Every shard gets a row, so that it writes its files even if they are empty.
+    packed = texts.mapInArrow(_count(shards, order), _PACKED).union(
+        spark.range(shards).select("id", F.lit(WORDS), F.expr("array(X'', X'')")))
+    for size in range(order, 0, -1):
+        packed = (packed.repartition(shards, "shard").sortWithinPartitions("shard")
+                  .mapInArrow(_merge_level(folder, shards, size, order), _PACKED))
+    sums = np.zeros((order + 1, 7), np.int64)
+    for row in materialize(packed, "language-model-sums").toLocalIterator():
+        level, *values = np.frombuffer(row["columns"][0], np.int64)
+        sums[level] += values
+    discounts = [_discounts(s[2:6]) for s in sums[1:]]
+    freed = discounts[0][1:] @ sums[1][[2, 3, 6]]
+    return NgramModel(folder, shards, order, int(sums[0][1]), int(sums[0][0]), discounts,
+                      int(sums[1][1]), float(freed))
 
 
 class Lookup:
     """Probabilities from the model's files, which are mapped into memory shard by shard."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: NgramModel):
         self.model = model
-        self.files: dict[tuple[str, int], np.ndarray | None] = {}
-
-    def _file(self, name: str, shard: int) -> np.ndarray | None:
-        if (name, shard) not in self.files:
-            path = os.path.join(self.model.folder, f"{name}-{shard}.npy")
-            self.files[name, shard] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self.files[name, shard]
+        self.files = MappedArrays(model.folder)
 
-    def find(self, keys: str, values: str, wanted: np.ndarray, kind) -> np.ndarray:
-        """Values of ``wanted`` hashes; zeros where the model has none."""
+    def find(self, name: str, wanted: np.ndarray, columns: int = 1) -> np.ndarray:
+        """Counts of ``wanted`` hashes, one row for each column; zeros where the model has none."""
         order = np.argsort(wanted)
         ordered = wanted[order]
-        found = np.zeros(len(wanted), kind)
+        found = np.zeros((len(wanted), columns))
         shard_of = _shard(ordered, self.model.shards)
         cuts = np.flatnonzero(np.diff(shard_of)) + 1
         for start, stop in zip([0, *cuts], [*cuts, len(ordered)]):
-            table = self._file(keys, int(shard_of[start]))
-            if table is None or not len(table):
-                continue
-            part = ordered[start:stop]
-            at = np.minimum(np.searchsorted(table, part), len(table) - 1)
-            known = table[at] == part
-            found[start:stop][known] = self._file(values, int(shard_of[start]))[at[known]]
+            shard, part = shard_of[start], ordered[start:stop]
+            for keys in (f"{name}-{shard}", f"{name}-once-{shard}"):
+                table = self.files[keys]
+                if not len(table):
+                    continue
+                at = np.minimum(np.searchsorted(table, part), len(table) - 1)
+                known = np.flatnonzero(table[at] == part)
+                found[start + known] = ([1, 1, 0, 0][:columns] if "-once-" in keys
+                                        else self.files[f"{name}-counts-{shard}"][at[known]])
         back = np.empty_like(found)
         back[order] = found
-        return back
+        return back.T
 
-    def score(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Training count and log10 probability of each token after the one before it."""
+    def score(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Training count and log10 probability of the last word of each n-gram after the others."""
         model = self.model
-        kind = np.dtype([("count", np.uint32), ("before", np.uint32), ("freed", np.float32)])
-        both, at = np.unique(np.concatenate((tokens, before)), return_inverse=True)
-        stats = self.find("words", "word-stats", both, kind)
-        own, context = stats[at[:len(tokens)]], stats[at[len(tokens):]]
-        count = np.where(tokens == END, model.documents, own["count"].astype(np.int64))
-        lower = own["before"].astype(np.float64)
-        lower = (lower - model.word_discounts[np.minimum(own["before"], 3)]) / max(model.pairs, 1)
-        lower += model.word_freed / (model.types + 1)
-        pairs = self.find("pairs", "counts", _pair_keys(before, tokens), np.uint32)
-        total = context["count"].astype(np.float64)
-        higher = (pairs - model.pair_discounts[np.minimum(pairs, 3)]) / np.maximum(total, 1)
-        return count, np.log10(np.where(total > 0, higher + context["freed"] * lower, lower))
-
-
-def score(docs: DataFrame, id_col: str, text_col: str, model: PairModel) -> DataFrame:
+        chance = np.full(len(words[-1]), 1 / (model.types + 1))
+        for size, discounts in enumerate(model.discounts, 1):
+            ngram = words[model.order - size:]
+            (count,) = self.find(f"ngrams-{size}", _keys(ngram))
+            if size == 1:
+                total, freed = np.array(model.total), model.freed
+            else:
+                total, *kinds = self.find(f"contexts-{size}", _keys(ngram[:-1]), 4)
+                freed = discounts[1:] @ np.array(kinds)
+            kept = count - discounts[np.minimum(count, 3).astype(np.int64)]
+            chance = np.where(total > 0, (kept + freed * chance) / np.maximum(total, 1), chance)
+        return self.find("words", words[-1])[0], np.log10(chance)
+
+
+def score(docs: DataFrame, id_col: str, text_col: str, model: NgramModel) -> DataFrame:
     """``id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
     ``score`` is the log10 probability of the whole text with its end, so
@@ -315,7 +303,7 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: PairModel) -> Data
         for batch in text_slices(batches):
             tokens = [hash_tokens(t.as_py()) for t in batch.column("text")]
             sizes = np.array([len(t) for t in tokens])
-            count, logs = lookup.score(np.concatenate(tokens), np.concatenate([*map(_contexts, tokens)]))
+            count, logs = lookup.score(windows(tokens, model.order))
             base = np.log10((count + 1) / (model.tokens + model.types + 1))
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, logs)]
