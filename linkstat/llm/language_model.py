@@ -1,13 +1,13 @@
 """Interpolated modified Kneser-Ney model of word n-grams, counted over a corpus.
 
-Words are 64-bit hashes.  Tasks count n-grams of the highest order and deal
-them, packed as arrays, over shards by a hash of all their words, so that a
-frequent word or context is spread.  Each shard merges its counts and passes
-on, summed up, what it knows of their contexts and of the n-grams one word
-shorter, which the next exchange merges in the same way, down to single words.
-All levels are sorted arrays of hashes in the shared folder.  Scoring tasks
-map these files into memory and look up sorted queries, so the model is never
-loaded as a whole and its pages are shared by all workers of a machine.
+A first pass counts words, by their 64-bit hashes, and numbers them.  A second
+one counts n-grams of these numbers.  They are dealt over shards by a hash of
+all their words, so that a frequent word or context is spread.  Each shard
+merges its counts and passes on, summed up, what it knows of the n-grams one
+word shorter, which the next exchange merges in the same way, down to single
+words.  All levels are sorted arrays of hashes in the shared folder.  Scoring
+tasks map these files into memory and look up sorted queries, so the model is
+never loaded as a whole and its pages are shared by all workers of a machine.
 """
 
 from __future__ import annotations
@@ -25,14 +25,17 @@ from linkstat.llm.shared_arrays import MappedArrays, new_folder, save
 from linkstat.llm.tables import text_slices
 from linkstat.sources.sinks import materialize
 
-#: Stand for what precedes a text and for its end; the end counts as a token.
-START, END = np.uint64(1), np.uint64(2)
+#: Hash of the end of a text, which counts as a token.
+END = np.uint64(2)
+#: Numbers of what precedes a text and of a word that the training texts lack; others follow.
+START, UNKNOWN, FIRST = np.arange(3, dtype=np.uint64)
 #: Tokens that a task counts before it sends the counts on.
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 2_000_000
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16_000_000
-#: What rows between tasks hold: n-grams, contexts, single words, or sums over a shard.
-NGRAMS, CONTEXTS, WORDS, SUMS = range(4)
+#: Columns of counts: of the n-gram itself, of n-grams that it is the context
+#: of, and how many different ones of these occur once, twice and more often.
+COUNTS = 5
 
 
 def hash_tokens(text: str | None) -> np.ndarray:
@@ -45,7 +48,7 @@ def hash_tokens(text: str | None) -> np.ndarray:
 
 
 def windows(texts: list[np.ndarray], order: int) -> list[np.ndarray]:
-    """The n-gram that ends at each token of the texts, as one column per word."""
+    """The n-gram that ends at each word number of the texts, as one column per word."""
     before = np.full(order - 1, START)
     padded = np.concatenate([part for text in texts for part in (before, text)])
     columns = [padded[i:len(padded) - order + 1 + i] for i in range(order)]
@@ -54,10 +57,10 @@ def windows(texts: list[np.ndarray], order: int) -> list[np.ndarray]:
 
 
 def _keys(words: list[np.ndarray]) -> np.ndarray:
-    """One hash for each n-gram."""
-    key = words[0]
-    for word in words[1:]:
-        key = (key ^ (key >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) ^ word
+    """One hash for each n-gram of word numbers."""
+    key = np.uint64(0)
+    for word in words:
+        key = (key ^ (key >> np.uint64(32)) ^ word) * np.uint64(0x9E3779B97F4A7C15)
     return key
 
 
@@ -78,45 +81,82 @@ def _merged(key: np.ndarray, words: list[np.ndarray],
     return key[starts], [w[order[starts]] for w in words], sums
 
 
-def _rows(shard_of: np.ndarray, kind: int, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row of packed columns per shard; ``shard_of`` ascends."""
+def _pack(column: np.ndarray) -> bytes:
+    """Compressed bytes of 64-bit numbers, the lowest of each first, as the high ones are mostly zero."""
+    planes = np.ascontiguousarray(column.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
+        planes = np.frombuffer(stream.read(), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _rows(shard_of: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row of packed columns per shard; ``shard_of`` ascends.
+
+    The first column is sorted and holds differences, which take little room.
+    """
     cuts = np.flatnonzero(np.diff(shard_of)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(shard_of)]):
         if stop > start:
+            order = start + np.argsort(columns[0][start:stop])
+            steps = np.diff(columns[0][order], prepend=np.uint64(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(shard_of[start])]), pa.array([kind], pa.int32()),
-                 pa.array([[c[start:stop].tobytes() for c in columns]], pa.list_(pa.binary()))],
-                names=["shard", "kind", "columns"])
+                [pa.array([int(shard_of[start])]), pa.array([None], pa.list_(pa.int64())),
+                 pa.array([[_pack(steps), *(_pack(c[order]) for c in columns[1:])]], pa.list_(pa.binary()))],
+                names=["shard", "sums", "columns"])
+
 
+def _sums(shard: int, level: int, count: np.ndarray) -> pa.RecordBatch:
+    """A row that says how many counts a shard has, their sum, and how many are 1 to 4 and above 2."""
+    sums = [level, len(count), count.sum(), *((count == i).sum() for i in range(1, 5)), (count > 2).sum()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([shard]), pa.array([[int(x) for x in sums]], pa.list_(pa.int64())),
+         pa.array([None], pa.list_(pa.binary()))], names=["shard", "sums", "columns"])
 
-_PACKED = "shard long, kind int, columns array<binary>"
 
+_PACKED = "shard long, sums array<long>, columns array<binary>"
 
-def _count(shards: int, order: int):
-    """N-grams and single words of texts with their counts, packed by shard."""
-    def flush(texts):
-        words = windows(texts, order)
-        once = np.ones(len(words[0]), np.int64)
-        key, grams, (count,) = _merged(_keys(words), words, [once])
-        yield from _rows(_shard(key, shards), NGRAMS, [*grams, count])
-        word, _, (count,) = _merged(words[-1], [], [once])
-        yield from _rows(_shard(word, shards), WORDS, [word, count])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(counted):
+    """Apply ``counted`` to the hashed texts of a task, many at once."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, held = [], 0
         for batch in text_slices(batches):
             for text in batch.column("text"):
                 texts.append(hash_tokens(text.as_py()))
                 held += len(texts[-1])
                 if held >= TOKENS_AT_ONCE:
-                    yield from flush(texts)
+                    yield from counted(texts)
                     texts, held = [], 0
         if held:
-            yield from flush(texts)
-    return counted
+            yield from counted(texts)
+    return count
+
+
+def _count_words(shards: int):
+    def counted(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        word, count = np.unique(np.concatenate(texts), return_counts=True)
+        yield from _rows(_shard(word, shards), [word, count])
+    return _count(counted)
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, list[bytes]]]]]:
+def _deal(shards: int, words: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Distinct n-grams with their summed counts, packed by shard."""
+    key, words, counts = _merged(_keys(words), words, counts)
+    return _rows(_shard(key, shards), [*words, *counts])
+
+
+def _count_ngrams(vocabulary: Vocabulary, order: int):
+    def counted(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words = windows(vocabulary.look_up(texts)[0], order)
+        return _deal(vocabulary.shards, words, [np.ones(len(words[0]), np.int64)])
+    return _count(counted)
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
     """Rows of each shard, from batches sorted by shard."""
     shard, rows = None, []
     for batch in batches:
@@ -125,63 +165,66 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tup
                 if rows:
                     yield shard, rows
                 shard, rows = row["shard"], []
-            rows.append((row["kind"], row["columns"]))
+            rows.append(row)
     if rows:
         yield shard, rows
 
 
-def _columns(rows: list, kind: int, hashes: int, counts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The columns of all rows of a kind: first those of hashes, then those of counts."""
-    packed = [columns for k, columns in rows if k == kind]
-    found = [np.frombuffer(b"".join(c[i] for c in packed), np.uint64 if i < hashes else np.int64)
-             for i in range(hashes + counts)]
-    return found[:hashes], found[hashes:]
+def _columns(rows: list[dict], width: int) -> list[np.ndarray]:
+    """The ``width`` columns of all rows that have them."""
+    parts = [[np.cumsum(_unpack(r["columns"][0]), dtype=np.uint64), *map(_unpack, r["columns"][1:])]
+             for r in rows if r["columns"]]
+    return [np.concatenate([np.zeros(0, np.uint64), *(p[i] for p in parts)]) for i in range(width)]
+
+
+def _merge_words(folder: str):
+    """Write each shard's words and their counts."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in _by_shard(batches):
+            word, count = _columns(rows, 2)
+            word, _, (count,) = _merged(word, [], [count])
+            save(folder, f"words-{shard}", word)
+            save(folder, f"words-counts-{shard}", count)
+            yield _sums(shard, 0, count)
+    return merged
 
 
-def _save(folder: str, name: str, shard: int, key: np.ndarray, counts: list[np.ndarray], kind=np.float32) -> None:
-    """Write sorted keys with their counts.  Most occur once, and of these the key says all."""
-    once = counts[0] == 1
-    save(folder, f"{name}-once-{shard}", key[once])
-    save(folder, f"{name}-{shard}", key[~once])
-    save(folder, f"{name}-counts-{shard}", np.stack([c[~once] for c in counts], axis=1).astype(kind))
+def _usual(size: int, order: int) -> list[int]:
+    """Counts of an n-gram that occurs once; the longest are not the context of others."""
+    return [1] if size == order else [1, 1, 1, 0, 0]
 
 
-def _merge_level(folder: str, shards: int, size: int, order: int):
-    """Write each shard's n-grams of ``size`` words and pass on their contexts and endings.
+def _merge_ngrams(folder: str, shards: int, size: int, order: int):
+    """Write each shard's n-grams of ``size`` words and pass on what they say of shorter ones.
 
     The count of an n-gram below the highest order is the number of words
     that precede it.  Nothing precedes the start of a text, so n-grams from
-    there keep their own count.
+    there keep their own count.  Most n-grams have the usual counts, and of
+    these only the hashes are written.
     """
+    usual = _usual(size, order)
+
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _by_shard(batches):
-            def summed(level: int, count: np.ndarray) -> Iterator[pa.RecordBatch]:
-                sums = [level, len(count), count.sum(), *((count == i).sum() for i in range(1, 5)), (count > 2).sum()]
-                return _rows(np.array([shard]), SUMS, [np.array([sums], np.int64)])
-
-            for kind, columns in rows:
-                if kind == SUMS:
-                    yield from _rows(np.array([shard]), SUMS, [np.frombuffer(columns[0], np.int64)[None]])
-            if size == order:
-                (word,), counts = _columns(rows, WORDS, 1, 1)
-                word, _, (count,) = _merged(word, [], counts)
-                _save(folder, "words", shard, word, [count], np.float64)
-                yield from summed(0, count)
-            else:
-                (context,), counts = _columns(rows, CONTEXTS, 1, 4)
-                context, _, counts = _merged(context, [], counts)
-                _save(folder, f"contexts-{size + 1}", shard, context, counts)
-            words, counts = _columns(rows, NGRAMS, size, 1)
-            key, words, (count,) = _merged(_keys(words), words, counts)
-            _save(folder, f"ngrams-{size}", shard, key, [count])
-            yield from summed(size, count)
+            for row in rows:
+                if row["sums"]:
+                    yield pa.RecordBatch.from_pylist([row], pa.schema([
+                        ("shard", pa.int64()), ("sums", pa.list_(pa.int64())), ("columns", pa.list_(pa.binary()))]))
+            columns = _columns(rows, size + len(usual))
+            key, words, counts = _merged(_keys(columns[:size]), columns[:size], columns[size:])
+            same = np.all([c == u for c, u in zip(counts, usual)], axis=0)
+            save(folder, f"{size}-usual-{shard}", key[same])
+            save(folder, f"{size}-{shard}", key[~same])
+            save(folder, f"{size}-counts-{shard}", np.stack([c[~same] for c in counts], axis=1).astype(np.float32))
+            own = counts[0] > 0  # else it is only a context
+            words, count = [w[own] for w in words], counts[0][own].astype(np.int64)
+            yield _sums(shard, size, count)
             if size > 1:
-                kinds = [count, *(x.astype(np.int64) for x in (count == 1, count == 2, count > 2))]
-                context, _, kinds = _merged(_keys(words[:-1]), [], kinds)
-                yield from _rows(_shard(context, shards), CONTEXTS, [context, *kinds])
-                before = np.where((words[1] == START), count, 1)
-                key, words, (before,) = _merged(_keys(words[1:]), words[1:], [before])
-                yield from _rows(_shard(key, shards), NGRAMS, [*words, before])
+                none = np.zeros(len(count), np.int64)
+                as_context = [none, count, count == 1, count == 2, count > 2]
+                as_ending = [np.where(words[1] == START, count, 1), *[none] * (COUNTS - 1)]
+                yield from _deal(shards, [np.concatenate(w) for w in zip(words[:-1], words[1:])],
+                                 [np.concatenate(c).astype(np.int64) for c in zip(as_context, as_ending)])
     return merged
 
 
@@ -195,12 +238,53 @@ def _discounts(times: np.ndarray) -> np.ndarray:
     return np.where((found > 0) | (usual == 0), found, usual)
 
 
+def _by_shards(ordered: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards of ascending hashes, each with its part of them."""
+    shard_of = _shard(ordered, shards)
+    cuts = np.flatnonzero(np.diff(shard_of)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(ordered)]):
+        if stop > start:
+            yield int(shard_of[start]), slice(start, stop)
+
+
+def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` hashes a sorted table has, and where."""
+    if not len(table):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    known = np.flatnonzero(table[at] == wanted)
+    return known, at[known]
+
+
+@dataclass
+class Vocabulary:
+    """The training words, whose numbers follow the order of their hashes."""
+
+    folder: str
+    offsets: np.ndarray  # how many words the shards before each one have
+
+    @property
+    def shards(self) -> int:
+        return len(self.offsets)
+
+    def look_up(self, texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Word numbers of hashed texts, and the training counts of all their words."""
+        files = MappedArrays(self.folder)
+        distinct, back = np.unique(np.concatenate(texts), return_inverse=True)
+        numbers, counts = np.full(len(distinct), UNKNOWN), np.zeros(len(distinct), np.int64)
+        for shard, part in _by_shards(distinct, self.shards):
+            known, at = _find(files[f"words-{shard}"], distinct[part])
+            numbers[part][known] = FIRST + self.offsets[shard] + at.astype(np.uint64)
+            counts[part][known] = files[f"words-counts-{shard}"][at]
+        return np.split(numbers[back], np.cumsum([len(t) for t in texts])[:-1]), counts[back]
+
+
 @dataclass
 class NgramModel:
     """A fitted model: its folder and the few numbers that are not in files."""
 
     folder: str
-    shards: int
+    vocabulary: Vocabulary
     order: int
     tokens: int  # training tokens
     types: int  # different training tokens
@@ -225,20 +309,29 @@ def fit(spark: SparkSession, docs: DataFrame, text_col: str, order: int = 3) ->
     folder = new_folder(spark, "language-model")
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
+
+    def exchanged(packed: DataFrame) -> DataFrame:
+        return packed.repartition(shards, "shard").sortWithinPartitions("shard")
+
     # Every shard gets a row, so that it writes its files even if they are empty.
-    packed = texts.mapInArrow(_count(shards, order), _PACKED).union(
-        spark.range(shards).select("id", F.lit(WORDS), F.expr("array(X'', X'')")))
+    every = spark.range(shards).selectExpr("id", "CAST(NULL AS array<long>)", "CAST(NULL AS array<binary>)")
+    words = texts.mapInArrow(_count_words(shards), _PACKED).union(every)
+    words = materialize(exchanged(words).mapInArrow(_merge_words(folder), _PACKED), "language-model-words")
+    sizes, tokens = np.zeros(shards, np.uint64), 0
+    for row in words.toLocalIterator():
+        sizes[row.shard] = row.sums[1]
+        tokens += row.sums[2]
+    vocabulary = Vocabulary(folder, np.cumsum(sizes) - sizes)
+
+    packed = texts.mapInArrow(_count_ngrams(vocabulary, order), _PACKED).union(every)
     for size in range(order, 0, -1):
-        packed = (packed.repartition(shards, "shard").sortWithinPartitions("shard")
-                  .mapInArrow(_merge_level(folder, shards, size, order), _PACKED))
-    sums = np.zeros((order + 1, 7), np.int64)
+        packed = exchanged(packed).mapInArrow(_merge_ngrams(folder, shards, size, order), _PACKED)
+    sums = np.zeros((order, 7), np.int64)
     for row in materialize(packed, "language-model-sums").toLocalIterator():
-        level, *values = np.frombuffer(row["columns"][0], np.int64)
-        sums[level] += values
-    discounts = [_discounts(s[2:6]) for s in sums[1:]]
-    freed = discounts[0][1:] @ sums[1][[2, 3, 6]]
-    return NgramModel(folder, shards, order, int(sums[0][1]), int(sums[0][0]), discounts,
-                      int(sums[1][1]), float(freed))
+        sums[row.sums[0] - 1] += row.sums[1:]
+    discounts = [_discounts(s[2:6]) for s in sums]
+    return NgramModel(folder, vocabulary, order, tokens, int(sizes.sum()), discounts,
+                      int(sums[0][1]), float(discounts[0][1:] @ sums[0][[2, 3, 6]]))
 
 
 class Lookup:
@@ -248,42 +341,37 @@ class Lookup:
         self.model = model
         self.files = MappedArrays(model.folder)
 
-    def find(self, name: str, wanted: np.ndarray, columns: int = 1) -> np.ndarray:
-        """Counts of ``wanted`` hashes, one row for each column; zeros where the model has none."""
+    def find(self, words: list[np.ndarray]) -> np.ndarray:
+        """Counts of n-grams, one row for each kind of count; zeros where the model has none."""
+        wanted, size = _keys(words), len(words)
+        usual = _usual(size, self.model.order)
         order = np.argsort(wanted)
         ordered = wanted[order]
-        found = np.zeros((len(wanted), columns))
-        shard_of = _shard(ordered, self.model.shards)
-        cuts = np.flatnonzero(np.diff(shard_of)) + 1
-        for start, stop in zip([0, *cuts], [*cuts, len(ordered)]):
-            shard, part = shard_of[start], ordered[start:stop]
-            for keys in (f"{name}-{shard}", f"{name}-once-{shard}"):
-                table = self.files[keys]
-                if not len(table):
-                    continue
-                at = np.minimum(np.searchsorted(table, part), len(table) - 1)
-                known = np.flatnonzero(table[at] == part)
-                found[start + known] = ([1, 1, 0, 0][:columns] if "-once-" in keys
-                                        else self.files[f"{name}-counts-{shard}"][at[known]])
+        found = np.zeros((len(wanted), len(usual)))
+        for shard, part in _by_shards(ordered, self.model.vocabulary.shards):
+            known, _ = _find(self.files[f"{size}-usual-{shard}"], ordered[part])
+            found[part.start + known] = usual
+            known, at = _find(self.files[f"{size}-{shard}"], ordered[part])
+            found[part.start + known] = self.files[f"{size}-counts-{shard}"][at]
         back = np.empty_like(found)
         back[order] = found
         return back.T
 
-    def score(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Training count and log10 probability of the last word of each n-gram after the others."""
+    def score(self, words: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of the last word of each n-gram of word numbers after the others."""
         model = self.model
         chance = np.full(len(words[-1]), 1 / (model.types + 1))
         for size, discounts in enumerate(model.discounts, 1):
             ngram = words[model.order - size:]
-            (count,) = self.find(f"ngrams-{size}", _keys(ngram))
+            count = self.find(ngram)[0]
             if size == 1:
                 total, freed = np.array(model.total), model.freed
             else:
-                total, *kinds = self.find(f"contexts-{size}", _keys(ngram[:-1]), 4)
+                _, total, *kinds = self.find(ngram[:-1])
                 freed = discounts[1:] @ np.array(kinds)
             kept = count - discounts[np.minimum(count, 3).astype(np.int64)]
             chance = np.where(total > 0, (kept + freed * chance) / np.maximum(total, 1), chance)
-        return self.find("words", words[-1])[0], np.log10(chance)
+        return np.log10(chance)
 
 
 def score(docs: DataFrame, id_col: str, text_col: str, model: NgramModel) -> DataFrame:
@@ -303,7 +391,8 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: NgramModel) -> Dat
         for batch in text_slices(batches):
             tokens = [hash_tokens(t.as_py()) for t in batch.column("text")]
             sizes = np.array([len(t) for t in tokens])
-            count, logs = lookup.score(windows(tokens, model.order))
+            numbers, count = model.vocabulary.look_up(tokens)
+            logs = lookup.score(windows(numbers, model.order))
             base = np.log10((count + 1) / (model.tokens + model.types + 1))
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, logs)]
