@@ -47,13 +47,15 @@ def hash_tokens(text: str | None) -> np.ndarray:
     return hashes
 
 
-def windows(texts: list[np.ndarray], order: int) -> list[np.ndarray]:
-    """The n-gram that ends at each word number of the texts, as one column per word."""
+def _joined(texts: list[np.ndarray], order: int) -> np.ndarray:
+    """The word numbers of all texts, with enough starts before each to fill its first n-gram."""
     before = np.full(order - 1, START)
-    padded = np.concatenate([part for text in texts for part in (before, text)])
-    columns = [padded[i:len(padded) - order + 1 + i] for i in range(order)]
-    token = columns[-1] != START
-    return [c[token] for c in columns]
+    return np.concatenate([part for text in texts for part in (before, text)])
+
+
+def _windows(words: np.ndarray, size: int) -> list[np.ndarray]:
+    """All n-grams of ``size`` consecutive words, as one column per word."""
+    return [words[i:len(words) - size + 1 + i] for i in range(size)]
 
 
 def _keys(words: list[np.ndarray]) -> np.ndarray:
@@ -151,7 +153,8 @@ def _deal(shards: int, words: list[np.ndarray], counts: list[np.ndarray]) -> Ite
 
 def _count_ngrams(vocabulary: Vocabulary, order: int):
     def counted(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = windows(vocabulary.look_up(texts)[0], order)
+        words = _windows(_joined(vocabulary.look_up(texts)[0], order), order)
+        words = [w[words[-1] != START] for w in words]
         return _deal(vocabulary.shards, words, [np.ones(len(words[0]), np.int64)])
     return _count(counted)
 
@@ -177,14 +180,21 @@ def _columns(rows: list[dict], width: int) -> list[np.ndarray]:
     return [np.concatenate([np.zeros(0, np.uint64), *(p[i] for p in parts)]) for i in range(width)]
 
 
-def _merge_words(folder: str):
-    """Write each shard's words and their counts."""
+def _merge_words(folder: str, shards: int):
+    """Write each shard's words, their counts and their numbers.
+
+    Frequent words get low numbers, which take less room in transit.
+    """
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _by_shard(batches):
             word, count = _columns(rows, 2)
             word, _, (count,) = _merged(word, [], [count])
             save(folder, f"words-{shard}", word)
             save(folder, f"words-counts-{shard}", count)
+            numbers = np.empty(len(word), np.uint64)
+            numbers[np.argsort(-count.astype(np.int64), kind="stable")] = (
+                FIRST + np.arange(len(word), dtype=np.uint64) * np.uint64(shards) + np.uint64(shard))
+            save(folder, f"words-numbers-{shard}", numbers)
             yield _sums(shard, 0, count)
     return merged
 
@@ -258,14 +268,10 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class Vocabulary:
-    """The training words, whose numbers follow the order of their hashes."""
+    """The numbers and counts of the training words, in files by shard."""
 
     folder: str
-    offsets: np.ndarray  # how many words the shards before each one have
-
-    @property
-    def shards(self) -> int:
-        return len(self.offsets)
+    shards: int
 
     def look_up(self, texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         """Word numbers of hashed texts, and the training counts of all their words."""
@@ -274,7 +280,7 @@ class Vocabulary:
         numbers, counts = np.full(len(distinct), UNKNOWN), np.zeros(len(distinct), np.int64)
         for shard, part in _by_shards(distinct, self.shards):
             known, at = _find(files[f"words-{shard}"], distinct[part])
-            numbers[part][known] = FIRST + self.offsets[shard] + at.astype(np.uint64)
+            numbers[part][known] = files[f"words-numbers-{shard}"][at]
             counts[part][known] = files[f"words-counts-{shard}"][at]
         return np.split(numbers[back], np.cumsum([len(t) for t in texts])[:-1]), counts[back]
 
@@ -316,12 +322,9 @@ def fit(spark: SparkSession, docs: DataFrame, text_col: str, order: int = 3) ->
     # Every shard gets a row, so that it writes its files even if they are empty.
     every = spark.range(shards).selectExpr("id", "CAST(NULL AS array<long>)", "CAST(NULL AS array<binary>)")
     words = texts.mapInArrow(_count_words(shards), _PACKED).union(every)
-    words = materialize(exchanged(words).mapInArrow(_merge_words(folder), _PACKED), "language-model-words")
-    sizes, tokens = np.zeros(shards, np.uint64), 0
-    for row in words.toLocalIterator():
-        sizes[row.shard] = row.sums[1]
-        tokens += row.sums[2]
-    vocabulary = Vocabulary(folder, np.cumsum(sizes) - sizes)
+    words = materialize(exchanged(words).mapInArrow(_merge_words(folder, shards), _PACKED), "language-model-words")
+    types, tokens = words.agg(F.sum(F.col("sums")[1]), F.sum(F.col("sums")[2])).first()
+    vocabulary = Vocabulary(folder, shards)
 
     packed = texts.mapInArrow(_count_ngrams(vocabulary, order), _PACKED).union(every)
     for size in range(order, 0, -1):
@@ -330,7 +333,7 @@ def fit(spark: SparkSession, docs: DataFrame, text_col: str, order: int = 3) ->
     for row in materialize(packed, "language-model-sums").toLocalIterator():
         sums[row.sums[0] - 1] += row.sums[1:]
     discounts = [_discounts(s[2:6]) for s in sums]
-    return NgramModel(folder, vocabulary, order, tokens, int(sizes.sum()), discounts,
+    return NgramModel(folder, vocabulary, order, tokens, types, discounts,
                       int(sums[0][1]), float(discounts[0][1:] @ sums[0][[2, 3, 6]]))
 
 
@@ -342,12 +345,12 @@ class Lookup:
         self.files = MappedArrays(model.folder)
 
     def find(self, words: list[np.ndarray]) -> np.ndarray:
-        """Counts of n-grams, one row for each kind of count; zeros where the model has none."""
+        """Counts of n-grams, one column for each kind of count; zeros where the model has none."""
         wanted, size = _keys(words), len(words)
         usual = _usual(size, self.model.order)
         order = np.argsort(wanted)
         ordered = wanted[order]
-        found = np.zeros((len(wanted), len(usual)))
+        found = np.zeros((len(wanted), len(usual)), np.float32)
         for shard, part in _by_shards(ordered, self.model.vocabulary.shards):
             known, _ = _find(self.files[f"{size}-usual-{shard}"], ordered[part])
             found[part.start + known] = usual
@@ -355,22 +358,23 @@ class Lookup:
             found[part.start + known] = self.files[f"{size}-counts-{shard}"][at]
         back = np.empty_like(found)
         back[order] = found
-        return back.T
+        return back
 
-    def score(self, words: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of the last word of each n-gram of word numbers after the others."""
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of every word of texts of word numbers after those before it."""
         model = self.model
-        chance = np.full(len(words[-1]), 1 / (model.types + 1))
+        words = _joined(texts, model.order)
+        at = np.flatnonzero(words != START)
+        chance = np.full(len(at), 1 / (model.types + 1))
+        total, freed = np.array(float(model.total)), model.freed
         for size, discounts in enumerate(model.discounts, 1):
-            ngram = words[model.order - size:]
-            count = self.find(ngram)[0]
-            if size == 1:
-                total, freed = np.array(model.total), model.freed
-            else:
-                _, total, *kinds = self.find(ngram[:-1])
-                freed = discounts[1:] @ np.array(kinds)
+            counts = self.find(_windows(words, size))
+            count = counts[at - size + 1, 0].astype(np.float64)
             kept = count - discounts[np.minimum(count, 3).astype(np.int64)]
             chance = np.where(total > 0, (kept + freed * chance) / np.maximum(total, 1), chance)
+            if size < model.order:  # what ends before a word is the context of the next longer n-gram
+                context = counts[at - size, 1:].astype(np.float64)
+                total, freed = context[:, 0], context[:, 1:] @ model.discounts[size][1:]
         return np.log10(chance)
 
 
@@ -392,7 +396,7 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: NgramModel) -> Dat
             tokens = [hash_tokens(t.as_py()) for t in batch.column("text")]
             sizes = np.array([len(t) for t in tokens])
             numbers, count = model.vocabulary.look_up(tokens)
-            logs = lookup.score(windows(numbers, model.order))
+            logs = lookup.score(numbers)
             base = np.log10((count + 1) / (model.tokens + model.types + 1))
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, logs)]
