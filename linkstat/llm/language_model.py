@@ -210,7 +210,7 @@ def _merge_ngrams(folder: str, shards: int, size: int, order: int):
     The count of an n-gram below the highest order is the number of words
     that precede it.  Nothing precedes the start of a text, so n-grams from
     there keep their own count.  Most n-grams have the usual counts, and of
-    these only the hashes are written.
+    these only the hashes are written; of the others, low counts take one byte.
     """
     usual = _usual(size, order)
 
@@ -223,9 +223,11 @@ def _merge_ngrams(folder: str, shards: int, size: int, order: int):
             columns = _columns(rows, size + len(usual))
             key, words, counts = _merged(_keys(columns[:size]), columns[:size], columns[size:])
             same = np.all([c == u for c, u in zip(counts, usual)], axis=0)
+            low = ~same & np.all([c < 256 for c in counts], axis=0)
             save(folder, f"{size}-usual-{shard}", key[same])
-            save(folder, f"{size}-{shard}", key[~same])
-            save(folder, f"{size}-counts-{shard}", np.stack([c[~same] for c in counts], axis=1).astype(np.float32))
+            for name, part, kind in ("low", low, np.uint8), ("high", ~same & ~low, np.float32):
+                save(folder, f"{size}-{name}-{shard}", key[part])
+                save(folder, f"{size}-{name}-counts-{shard}", np.stack([c[part] for c in counts], axis=1).astype(kind))
             own = counts[0] > 0  # else it is only a context
             words, count = [w[own] for w in words], counts[0][own].astype(np.int64)
             yield _sums(shard, size, count)
@@ -354,8 +356,9 @@ class Lookup:
         for shard, part in _by_shards(ordered, self.model.vocabulary.shards):
             known, _ = _find(self.files[f"{size}-usual-{shard}"], ordered[part])
             found[part.start + known] = usual
-            known, at = _find(self.files[f"{size}-{shard}"], ordered[part])
-            found[part.start + known] = self.files[f"{size}-counts-{shard}"][at]
+            for name in ("low", "high"):
+                known, at = _find(self.files[f"{size}-{name}-{shard}"], ordered[part])
+                found[part.start + known] = self.files[f"{size}-{name}-counts-{shard}"][at]
         back = np.empty_like(found)
         back[order] = found
         return back
