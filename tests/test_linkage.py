@@ -250,3 +250,18 @@ def test_few_departments_meet_beyond_the_bound(spark):
     near = {(r.ls_dep, r.rs_dep) for r in departments.near(queries, 0.3).collect()}
     assert near == {(a, b) for a in sets[::3] for b in sets
                     if 1 - len({*a} & {*b}) / len({*a} | {*b}) <= 0.3}
+
+
+def test_search_scores_few_names_of_a_large_department(spark):
+    # Made-up names of nine letters, all in one department, searched with one letter changed.
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = sorted({"".join(sorted(rng.sample(letters, 9))) for _ in range(3000)})
+    right = spark.createDataFrame([("Cauca", n, n) for n in names], "r_dep string, r_mun string, r_key string")
+    asked = [n[1:] + "Z" for n in names[::10]]
+    left = spark.createDataFrame([("Cauca", n) for n in asked], "l_dep string, l_mun string")
+    scored = []
+    found = link.nearest_pairs(left, right, scored=scored).collect()
+    assert all(r.score == pytest.approx(0.1) for r in found)
+    pairs = sum(frame.distinct().count() for frame in scored)
+    assert pairs < 0.01 * len(names) * len(asked)
