@@ -265,3 +265,30 @@ def test_search_scores_few_names_of_a_large_department(spark):
     assert all(r.score == pytest.approx(0.1) for r in found)
     pairs = sum(frame.distinct().count() for frame in scored)
     assert pairs < 0.01 * len(names) * len(asked)
+
+
+def test_far_names_score_only_the_nearest_of_their_department(spark):
+    # Made-up names of nine letters that have little in common.
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = sorted({"".join(sorted(rng.sample(letters, 9))) for _ in range(500)})
+    asked = sorted({"".join(sorted(rng.sample(letters, 9))) for _ in range(60)} - {*names})
+    right = spark.createDataFrame([("Cauca", n, n) for n in names], "r_dep string, r_mun string, r_key string")
+    left = spark.createDataFrame([("Cauca", n) for n in asked], "l_dep string, l_mun string")
+    scored = []
+    found = {r.l_mun: r.score for r in link.nearest_pairs(left, right, scored=scored).collect()}
+    assert found == {a: pytest.approx(min(jaccard(a, n) for n in names) / 2) for a in asked}
+    assert sum(frame.distinct().count() for frame in scored) < 0.025 * len(names) * len(asked)
+
+
+def test_small_blocks_find_the_same_names(spark, monkeypatch):
+    # Made-up names from more characters than a 64-bit word has bits.
+    monkeypatch.setattr(link, "BLOCK_SIZES", (3, 5))
+    rng = random.Random(9)
+    alphabet = [chr(0x4E00 + i) for i in range(90)] + list("aeiou") * 9
+
+    def word():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 7)))
+    right = [(rng.choice(["Cauca", "Cesar", "Huila"]), word(), f"{i:03d}") for i in range(40)] + [("Cauca", "", "900")]
+    left = [(rng.choice(["Cauca", "Cezar", "Xyz"]), word()) for _ in range(30)] + [("Cauca", "")]
+    _check_against_brute_force(spark, list(dict.fromkeys(left)), right, ())
