@@ -278,6 +278,15 @@ def test_field_changes_match_brute_force(spark):
     assert got == {i: (a, b, int(a) + int(b)) for i, (a, b) in want.items()}
 
 
+def test_field_changes_broadcast_nothing(spark):
+    # Known values grow with the registry, however small its files look to the planner.
+    old = spark.createDataFrame([("k1", "a")], "k string, f1 string")
+    new = spark.createDataFrame([(1, "k1", "b")], "id int, k string, f1 string")
+    changed = quality.field_changes(new, old, "k", {"f1": "c1"})
+    assert "Broadcast" not in changed._jdf.queryExecution().executedPlan().toString()
+    assert changed.first()["c1"]
+
+
 def test_delivered_site_changes_match_brute_force(spark, sf001):
     fields = list(file_jobs.SITE_CHANGE_FIELDS)
     delivered = file_jobs.link_delivered_files(spark, sf001)
