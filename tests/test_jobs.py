@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkstat.operators import clean, indicators, link, quality
+from linkstat.operators.aggregate import row_count_within
 from linkstat.plans import (
     duckdb_sql, file_jobs, registry_jobs, report_jobs, stages, stream_jobs)
 from linkstat.sources.delimited import PROVIDER_FILE_FIELDS
@@ -278,6 +279,17 @@ def test_field_changes_match_brute_force(spark):
     assert got == {i: (a, b, int(a) + int(b)) for i, (a, b) in want.items()}
 
 
+def test_row_counts_read_whole_rows_once(spark, tmp_path):
+    rows = [("a", "x"), ("a", "x"), ("b", "y"), (None, "z"), (None, "w")]
+    spark.createDataFrame(rows, "k string, payload string").write.parquet(str(tmp_path / "rows"))
+    for hot_rows in (1, 10):
+        counted = row_count_within(spark.read.parquet(str(tmp_path / "rows")), ["k"], hot_rows=hot_rows)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("payload:string") == 1
+        assert sorted((r["payload"], r["n"]) for r in counted.collect()) == [
+            ("w", 2), ("x", 2), ("x", 2), ("y", 1), ("z", 2)]
+
+
 def test_field_changes_broadcast_nothing(spark):
     # Known values grow with the registry, however small its files look to the planner.
     old = spark.createDataFrame([("k1", "a")], "k string, f1 string")
