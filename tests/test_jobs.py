@@ -290,9 +290,10 @@ def test_row_counts_read_whole_rows_once(spark, tmp_path):
             ("w", 2), ("x", 2), ("x", 2), ("y", 1), ("z", 2)]
 
 
-def test_field_changes_broadcast_nothing(spark):
+def test_field_changes_broadcast_nothing(spark, tmp_path):
     # Known values grow with the registry, however small its files look to the planner.
-    old = spark.createDataFrame([("k1", "a")], "k string, f1 string")
+    spark.createDataFrame([("k1", "a")], "k string, f1 string").write.parquet(str(tmp_path / "old"))
+    old = spark.read.parquet(str(tmp_path / "old"))
     new = spark.createDataFrame([(1, "k1", "b")], "id int, k string, f1 string")
     changed = quality.field_changes(new, old, "k", {"f1": "c1"})
     assert "Broadcast" not in changed._jdf.queryExecution().executedPlan().toString()
