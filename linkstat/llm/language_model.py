@@ -31,6 +31,8 @@ END = np.uint64(2)
 START, UNKNOWN, FIRST = np.arange(3, dtype=np.uint64)
 #: Tokens that a task counts before it sends the counts on.
 TOKENS_AT_ONCE = 2_000_000
+#: N-grams of a shard that are taken apart into shorter ones at once.
+NGRAMS_AT_ONCE = 500_000
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16_000_000
 #: Columns of counts: of the n-gram itself, of n-grams that it is the context
@@ -222,6 +224,7 @@ def _merge_ngrams(folder: str, shards: int, size: int, order: int):
                         ("shard", pa.int64()), ("sums", pa.list_(pa.int64())), ("columns", pa.list_(pa.binary()))]))
             columns = _columns(rows, size + len(usual))
             key, words, counts = _merged(_keys(columns[:size]), columns[:size], columns[size:])
+            del columns, rows  # as large as what was made of them
             same = np.all([c == u for c, u in zip(counts, usual)], axis=0)
             low = ~same & np.all([c < 256 for c in counts], axis=0)
             save(folder, f"{size}-usual-{shard}", key[same])
@@ -231,15 +234,29 @@ def _merge_ngrams(folder: str, shards: int, size: int, order: int):
             own = counts[0] > 0  # else it is only a context
             words, count = [w[own] for w in words], counts[0][own].astype(np.int64)
             yield _sums(shard, size, count)
+            del key, counts
             if size > 1:
-                none = np.zeros(len(count), np.int64)
-                as_context = [none, count, count == 1, count == 2, count > 2]
-                as_ending = [np.where(words[1] == START, count, 1), *[none] * (COUNTS - 1)]
-                yield from _deal(shards, [np.concatenate(w) for w in zip(words[:-1], words[1:])],
-                                 [np.concatenate(c).astype(np.int64) for c in zip(as_context, as_ending)])
+                yield from _shorter(shards, words, count)
     return merged
 
 
+def _shorter(shards: int, words: list[np.ndarray], count: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What n-grams say of those one word shorter, which they begin and end with.
+
+    The shorter ones are dealt into parts by their hash, so that equal ones
+    are summed up although only one part is held at a time.
+    """
+    parts = np.uint64(len(count) // NGRAMS_AT_ONCE + 1)
+    begin_in, end_in = _keys(words[:-1]) % parts, _keys(words[1:]) % parts
+    for part in range(int(parts)):
+        begins, ends = np.flatnonzero(begin_in == part), np.flatnonzero(end_in == part)
+        n = count[begins]
+        as_context = [np.zeros(len(n), np.int64), n, n == 1, n == 2, n > 2]
+        as_ending = [np.where(words[1][ends] == START, count[ends], 1), *[np.zeros(len(ends), np.int64)] * (COUNTS - 1)]
+        yield from _deal(shards, [np.concatenate((w[begins], v[ends])) for w, v in zip(words[:-1], words[1:])],
+                         [np.concatenate(c).astype(np.int64) for c in zip(as_context, as_ending)])
+
+
 def _discounts(times: np.ndarray) -> np.ndarray:
     """What counts of 0, 1, 2 and at least 3 lose to unseen events, from how many are 1 to 4."""
     usual = np.array([0.0, 0.5, 1.0, 1.5])
@@ -356,9 +373,11 @@ class Lookup:
         for shard, part in _by_shards(ordered, self.model.vocabulary.shards):
             known, _ = _find(self.files[f"{size}-usual-{shard}"], ordered[part])
             found[part.start + known] = usual
+            left = np.delete(np.arange(part.start, part.stop), known)
             for name in ("low", "high"):
-                known, at = _find(self.files[f"{size}-{name}-{shard}"], ordered[part])
-                found[part.start + known] = self.files[f"{size}-{name}-counts-{shard}"][at]
+                known, at = _find(self.files[f"{size}-{name}-{shard}"], ordered[left])
+                found[left[known]] = self.files[f"{size}-{name}-counts-{shard}"][at]
+                left = np.delete(left, known)
         back = np.empty_like(found)
         back[order] = found
         return back
